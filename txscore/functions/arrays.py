@@ -14,6 +14,11 @@ def text_array(values: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def even_shares(n_parts: int) -> Column:
+    """The constant array 1/n, 2/n, ..., (n-1)/n: the quantiles that cut values into n equal parts."""
+    return F.expr(f"array({', '.join(f'{part / n_parts}D' for part in range(1, n_parts))})")
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the order given."""
     names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))

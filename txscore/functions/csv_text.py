@@ -15,6 +15,7 @@ from txscore.functions.numeric import finite_or_null
 QUOTED = r'"(?:[^"]++|"")*+"'
 CELL_AFTER_COMMA = rf",({QUOTED}(?=,|\z)|[^,]*+)"
 DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+DECIMAL_CHARACTERS = r"\A[-+.\deE ]*+\z"
 INTEGER = r"\A *+[+-]?+\d++ *+\z"
 
 
@@ -38,6 +39,17 @@ def cell_number(cell: Column) -> Column:
     return let(F.when(cell.rlike(DECIMAL), cell.try_cast("double")), finite_or_null)
 
 
+def cell_numbers(cells: Column) -> Column:
+    """``cell_number`` of every element, at a fraction of the cost for the usual row.
+
+    Text made only of the characters of decimals is cast by Spark exactly when it is one, so such a row needs
+    one match in place of one per cell.
+    """
+    is_plain = F.array_join(cells, "").rlike(DECIMAL_CHARACTERS)
+    plain = F.transform(cells.try_cast("array<double>"), lambda number: finite_or_null(number))
+    return F.when(is_plain, plain).otherwise(F.transform(cells, cell_number))
+
+
 def cell_integer(cell: Column) -> Column:
     """A 64-bit integer in digits, perhaps signed or padded; otherwise null."""
     return F.when(cell.rlike(INTEGER), cell.try_cast("bigint"))

@@ -41,14 +41,20 @@ def predict_table(transactions: DataFrame, versions: DataFrame, folder: str) ->
     return store_parquet(scored.select(ID, *VERSION_KEY, "status", "probability", "label"), f"{folder}/scores")
 
 
-def predict_deliveries(spark: SparkSession, locations: Sequence[str], versions: DataFrame, folder: str) -> DataFrame:
-    """Score every delivery that is valid, with or without labels, and has a model; report why others are skipped."""
+def predict_deliveries(
+    spark: SparkSession, locations: Sequence[str], versions: DataFrame, folder: str, default_model: str | None = None
+) -> DataFrame:
+    """Score every delivery that is valid, with or without labels, and has a model; report why others are skipped.
+
+    ``default_model`` serves the deliveries that no catalog assigns to a portfolio.
+    """
     deliveries, scorer = in_parallel(
         spark, lambda: read_deliveries(spark, locations).parsed_once(), lambda: Scorer.for_stage(versions)
     )
     reasons = F.concat("errors", names_where({"no Production model": F.col("version_no").isNull()}))
     verdicts = materialize(
         delivery_verdicts(deliveries, FEATURE_FIELDS)
+        .withColumn("model_name", F.coalesce("model_name", F.lit(default_model)))
         .join(scorer.available, "model_name", "left")
         .select("file_id", "file_name", *VERSION_KEY, reasons.alias("reasons"), "missing_columns", "null_columns")
     )

@@ -23,6 +23,7 @@ from txscore.jobs.tune import load_trials, tune
 from txscore.jobs.workspace import Workspace
 from txscore.settings import Settings
 from txscore.sources import files
+from txscore.sources.scratch import checkpoint
 
 # Each stage, in running order, with what it reads and the count in its summary that measures its work.
 STAGES = {
@@ -108,7 +109,8 @@ class Retraining:
             case "ingest":
                 ingest(workspace, settings.ingest)
             case "preprocess":
-                preprocess(workspace, load_snapshot(workspace), settings.preprocess)
+                # The split goes over its input several times; parse the CSV only once.
+                preprocess(workspace, checkpoint(load_snapshot(workspace)), settings.preprocess)
             case "tune":
                 tune(workspace, settings.model_name, settings.tune)
             case "train":

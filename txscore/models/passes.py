@@ -16,9 +16,11 @@ from txscore.operators.features import feature_vector
 from txscore.operators.scaling import SCALED_AMOUNT, scaled_amount, scaler_statistics
 from txscore.schema import LABEL
 
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 2_000_000
+MIN_ROWS_PER_TASK = 16_000
 FAN_IN = 32
+SUMS_SCHEMA = "key bigint, value binary"
+
+Summarise = Callable[[Iterator[pa.RecordBatch]], Mapping[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,12 @@ def prior_margin(n_rows: int, n_fraud: int) -> float:
 
 
 def balanced(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Deal a modest table out over the cores, since it is passed over many times. A large one keeps its splits."""
+    """Give a modest table as many tasks as it can keep busy on every pass. A large one keeps its splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows > cores * MAX_ROWS_PER_TASK:
-        return rows
-    return rows.repartition(max(1, min(cores, n_rows // MIN_ROWS_PER_TASK)))
+    worthwhile = max(1, n_rows // MIN_ROWS_PER_TASK)
+    if rows.rdd.getNumPartitions() < min(cores, worthwhile):
+        return rows.repartition(min(cores, worthwhile))
+    return rows.coalesce(worthwhile) if worthwhile < cores else rows
 
 
 def rows_by_code(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -65,7 +68,11 @@ def rows_by_code(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class CachedRows:
-    """A table that is kept on the executors between passes. Spark recomputes any partition that is lost."""
+    """A table that is kept on the executors between passes. Spark recomputes any partition that is lost.
+
+    A pass adds up, key by key, the arrays that ``summarise`` makes of each partition. Partial sums are merged
+    in a tree, so nothing ever receives more than ``FAN_IN`` of them per key.
+    """
 
     def __init__(self, frame: DataFrame) -> None:
         self.frame = frame.persist()
@@ -74,34 +81,41 @@ class CachedRows:
     def close(self) -> None:
         self.frame.unpersist()
 
-    def sum(
-        self, summarise: Callable[[Iterator[pa.RecordBatch]], Mapping[int, np.ndarray]], dtype: type = np.float64
-    ) -> dict[int, np.ndarray]:
-        """Add up, key by key, the flat arrays that ``summarise`` makes of each partition.
+    def sum(self, summarise: Summarise) -> dict[int, np.ndarray]:
+        """The totals of a pass whose arrays are small."""
+        return _add_up(self._partial_sums(summarise, np.float64).toArrow(), np.float64)
+
+    def reduce(self, summarise: Summarise, dtype: type, finish: Callable[[int, np.ndarray], bytes]) -> dict[int, bytes]:
+        """What ``finish`` makes of each key's flat total. The totals, which may be large, stay on the executors."""
+
+        def conclude(parts: pa.Table) -> pa.Table:
+            ((key, total),) = _add_up(parts, dtype).items()
+            return pa.table({"key": [key], "value": [finish(key, total)]})
 
-        Partial sums are merged in a tree, so nothing ever receives more than ``FAN_IN`` of them per key.
-        """
-        schema = "key bigint, total binary"
+        results = self._partial_sums(summarise, dtype).groupBy("key").applyInArrow(conclude, SUMS_SCHEMA)
+        return dict(zip(*results.toArrow().to_pydict().values()))
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _partial_sums(self, summarise: Summarise, dtype: type) -> DataFrame:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if totals := summarise(batches):
                 packed = [total.astype(dtype).tobytes() for total in totals.values()]
-                yield pa.record_batch({"key": list(totals), "total": packed})
-
-        def add(parts: pa.Table) -> dict[int, np.ndarray]:
-            totals: dict[int, np.ndarray] = {}
-            for key, packed in zip(parts["key"].to_pylist(), parts["total"]):
-                totals[key] = totals.get(key, 0) + np.frombuffer(packed.as_buffer(), dtype)
-            return totals
+                yield pa.record_batch({"key": list(totals), "value": packed})
 
         def merge(parts: pa.Table) -> pa.Table:
-            ((key, total),) = add(parts).items()
-            return pa.table({"key": [key], "total": [total.tobytes()], "branch": parts["branch"][:1]})
+            ((key, total),) = _add_up(parts, dtype).items()
+            return pa.table({"key": [key], "value": [total.tobytes()], "branch": parts["branch"][:1]})
 
-        sums, n_branches = self.frame.mapInArrow(partial_sums, schema), self._n_partitions
-        branch = F.spark_partition_id()
+        sums = self.frame.mapInArrow(per_task, SUMS_SCHEMA)
+        branch, n_branches = F.spark_partition_id(), self._n_partitions
         while n_branches > FAN_IN:
-            sums = sums.withColumn("branch", F.floor(branch / FAN_IN)).groupBy("key", "branch")
-            sums = sums.applyInArrow(merge, f"{schema}, branch bigint")
+            branches = sums.withColumn("branch", F.floor(branch / FAN_IN)).groupBy("key", "branch")
+            sums = branches.applyInArrow(merge, f"{SUMS_SCHEMA}, branch bigint")
             branch, n_branches = F.col("branch"), math.ceil(n_branches / FAN_IN)
-        return add(sums.toArrow())
+        return sums
+
+
+def _add_up(parts: pa.Table, dtype: type) -> dict[int, np.ndarray]:
+    totals: dict[int, np.ndarray] = {}
+    for key, packed in zip(parts["key"].to_pylist(), parts["value"]):
+        totals[key] = totals.get(key, 0) + np.frombuffer(packed.as_buffer(), dtype)
+    return totals

@@ -17,6 +17,10 @@ from txscore.schema import CANONICAL_COLUMNS, FEATURES, ID, LABEL
 RANKED_COLUMNS = (ID, *FEATURES)
 STRONG_CORRELATION = 0.2
 RANKING_DECIMALS = 9
+MOMENTS_SCHEMA = (
+    "a bigint, b bigint, n double, product double, mean_a double, mean_b double, square_a double, "
+    "square_b double, low_a double, low_b double, high_a double, high_b double"
+)
 
 
 def label_correlations(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,12 +75,11 @@ def pairwise_correlations(transactions: DataFrame, columns: Sequence[str] = CANO
     Instead each task reduces its rows to one set of moments per pair with a few matrix products, and Spark
     pools those.
     """
-    present = (F.when(is_binary(LABEL), F.col(LABEL)) if name == LABEL else F.col(name) for name in columns)
-    partial = transactions.select([value.cast("double") for value in present]).toDF(*columns).mapInArrow(
-        _pair_moments,
-        "a bigint, b bigint, n double, product double, mean_a double, mean_b double, square_a double, "
-        "square_b double, low_a double, low_b double, high_a double, high_b double",
-    )
+    present = (F.when(is_binary(LABEL), F.col(LABEL)) if name == LABEL else name for name in columns)
+    rows = transactions.select(F.array(*present).cast("array<double>").alias("values"))
+    # One row of nulls changes no figure, but has every pair listed even when the table is empty.
+    blank = transactions.sparkSession.range(1, numPartitions=1).select(F.array_repeat(F.lit(None), len(columns)))
+    partial = rows.union(blank).mapInArrow(_pair_moments, MOMENTS_SCHEMA)
     pair = Window.partitionBy("a", "b")
     n = F.col("n")
 
@@ -106,8 +109,9 @@ def pairwise_correlations(transactions: DataFrame, columns: Sequence[str] = CANO
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     moments = None
     for batch in batches:
-        moments = moments or _PairMoments(batch.num_columns)
-        moments.add(np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns]))
+        values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        moments = moments or _PairMoments(values.shape[1])
+        moments.add(values)
     if moments:
         yield moments.upper_half()
 

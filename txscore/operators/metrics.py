@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.frames import MAX_BROADCAST_BYTES, broadcast_if_small, join_groups
-from txscore.functions.arrays import names_where
+from txscore.functions.arrays import even_shares, names_where
 from txscore.functions.numeric import finite_or_null, holds, is_binary, is_finite, ratio
 from txscore.operators.ordering import running_sums
 from txscore.schema import FAMILIES, LABEL, METRICS
@@ -92,8 +92,7 @@ def approximate_ranking_metrics(predictions: DataFrame, by: Sequence[str], band_
     """
     rows = scored_rows(predictions).select(*by, LABEL, "score")
     n_bands = 1 << band_bits
-    shares = F.expr(f"array({', '.join(f'{band / n_bands}D' for band in range(1, n_bands))})")
-    quantiles = F.array_distinct(F.percentile_approx("score", shares, 10 * n_bands))
+    quantiles = F.array_distinct(F.percentile_approx("score", even_shares(n_bands), 10 * n_bands))
     cuts = rows.where(F.col(LABEL) == 1).groupBy(*by).agg(quantiles.alias("cuts"))
     banded = join_groups(rows, broadcast_if_small(cuts, MAX_BROADCAST_BYTES // (8 * n_bands)), by, "left")
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from txscore.functions.numeric import holds
 from txscore.models.passes import rows_by_code
@@ -79,7 +80,7 @@ class Scorer:
     def _score_by_shuffle(self, rows: DataFrame) -> DataFrame:
         def score_share(share: pa.Table, model: pa.Table) -> pa.Table:
             keys, features = share["model_key"].combine_chunks(), share["features"].combine_chunks()
-            return share.append_column("probabilities", _Shelf(model).score(keys, features))
+            return share.append_column("probabilities", _Shelf(model).score(keys, features)).cast(to_arrow_schema(schema))
 
         share_key = ["model_key", "input_part"]
         keyed = checkpoint(rows.withColumns({"model_key": self._key, "input_part": F.spark_partition_id()}))

@@ -4,6 +4,3 @@ A query wires tables to operators or jobs. One that stores something also takes
 writes to a new folder under ``spark.checkpoint.dir``. Each ``*_sql`` module states the results of its
 neighbour in DuckDB SQL, as an independent check.
 """
-
-# The portfolio that the scheduled training jobs serve.
-HOUSE_MODEL = "house-cards"

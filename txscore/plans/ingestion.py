@@ -12,25 +12,16 @@ from txscore.frames import in_parallel, spread
 from txscore.jobs.ingest import ingest
 from txscore.jobs.workspace import Workspace
 from txscore.operators import validation
+from txscore.plans.inputs import read_archive, restore_landing
 from txscore.schema import ID, LABEL_FIELD
 from txscore.settings import IngestSettings
 from txscore.sources import deliveries, documents, snapshot
-from txscore.sources.archive import restore_deliveries
 from txscore.sources.scratch import materialize, new_folder
 from txscore.sources.tables import read_table, store_parquet
 
 log = logging.getLogger(__name__)
 
 
-def read_archive(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "csv_files"), read_table(spark, tables, "csv_lines")
-
-
-def restore_landing(spark: SparkSession, tables: str) -> str:
-    """Restore the archived deliveries as CSV files in a new landing folder."""
-    return restore_deliveries(*read_archive(spark, tables), new_folder(spark, "landing"))
-
-
 def ingest_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate every CSV delivery, store the valid ones as documents and a snapshot, and report on each."""
     workspace = Workspace(spark, output or new_folder(spark, "ingest"))

@@ -12,17 +12,13 @@ from txscore.jobs.workspace import Workspace
 from txscore.operators import sampling, scaling
 from txscore.operators.features import feature_vector
 from txscore.operators.sampling import SIDE, TICKET, TuningShares
-from txscore.operators.validation import usable_rows
 from txscore.operators.versions import latest_in_stage
+from txscore.plans.inputs import read_usable
 from txscore.schema import AMOUNT, CANONICAL_COLUMNS, DEFAULT_SEED, ID, LABEL
-from txscore.sources.scratch import new_folder
+from txscore.sources.scratch import checkpoint, new_folder
 from txscore.sources.tables import read_table, store_parquet
 
 
-def read_usable(spark: SparkSession, tables: str) -> DataFrame:
-    return usable_rows(read_table(spark, tables, "card_txns"))
-
-
 def preprocess_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine unusable rows, split 80/20 by class, scale the amount, and store both sides and the scaler."""
     workspace = Workspace(spark, output or new_folder(spark, "preprocess"))
@@ -60,7 +56,7 @@ def validation_split(spark: SparkSession, tables: str, output: str | None = None
 
 def split_summary(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Split each portfolio by class, store the sides, and measure each side as it is loaded back."""
-    ticketed = sampling.issue_tickets(read_usable(spark, tables), ["model_name", *CANONICAL_COLUMNS])
+    ticketed = sampling.issue_tickets(read_usable(spark, tables).select("model_name", *CANONICAL_COLUMNS))
     split = sampling.split_each_group(ticketed, ["model_name"]).select("model_name", ID, feature_vector(), LABEL, SIDE)
     stored = store_parquet(split, f"{output or new_folder(spark, 'portfolios')}/split", [SIDE])
 
@@ -93,4 +89,6 @@ def scaler_apply(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _ticketed(spark: SparkSession, tables: str, seed: int) -> DataFrame:
-    return sampling.issue_tickets(read_usable(spark, tables), [ID, LABEL, AMOUNT], seed)
+    """A draw reads its input three times, so the few columns that it reports are set aside in one wide scan."""
+    ticketed = sampling.issue_tickets(read_usable(spark, tables).select(*CANONICAL_COLUMNS), seed)
+    return checkpoint(ticketed.select(ID, LABEL, AMOUNT, TICKET))

@@ -9,7 +9,7 @@ from txscore.jobs.register import register_newest, register_winners
 from txscore.operators import promotion, versions
 from txscore.operators.manifests import nominees
 from txscore.operators.succession import replay_promotions
-from txscore.plans.tracking import read_manifests
+from txscore.plans.inputs import read_manifests
 from txscore.sources.registry import Registry
 from txscore.sources.scratch import new_folder
 from txscore.sources.tables import read_table

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txscore.jobs.predict import predict_deliveries, predict_requests, predict_table
 from txscore.operators import backtesting, requests
-from txscore.plans.ingestion import restore_landing
-from txscore.plans.preparation import read_usable
+from txscore.plans.inputs import read_usable, restore_landing
 from txscore.sources.scratch import new_folder
 from txscore.sources.tables import read_table, store_parquet
 

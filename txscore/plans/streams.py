@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.operators.scoring import Scorer
-from txscore.plans.ingestion import read_archive
-from txscore.plans.training import house_retraining
+from txscore.plans.inputs import house_retraining, read_archive
 from txscore.schema import LOGISTIC
 from txscore.settings import TuneSettings
 from txscore.sources.deliveries import read_catalog

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.operators import history, manifests, reports
+from txscore.plans.inputs import read_manifests
 from txscore.sources.scratch import materialize, new_folder
 from txscore.sources.tables import append_new, read_table, store_json
 
@@ -58,9 +59,5 @@ def candidate_lookup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def read_manifests(spark: SparkSession, tables: str) -> DataFrame:
-    return manifests.parse_manifests(read_table(spark, tables, "train_manifests"))
-
-
 def _tracking_tables(spark: SparkSession, tables: str) -> list[DataFrame]:
     return [read_table(spark, tables, name) for name in ("tracking_runs", "run_params", "run_metrics")]

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.frames import local_table, spread, with_column_once
-from txscore.functions.arrays import text_array
-from txscore.functions.csv_text import cell_integer, cell_label, cell_number, is_blank, split_cells
+from txscore.functions.arrays import let, text_array
+from txscore.functions.csv_text import cell_integer, cell_label, cell_numbers, is_blank, split_cells
 from txscore.schema import CANONICAL_FIELDS, FEATURE_FIELDS, FEATURES, ID, LABEL, LABEL_FIELD
 from txscore.sources import files
 from txscore.sources.scratch import materialize
@@ -150,7 +150,7 @@ def _bind(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     }
     values = F.struct(
         cell_integer(cell("id_at")).alias(ID),
-        F.transform("features_at", lambda at: cell_number(cell(at))).alias("features"),
+        let(F.transform("features_at", cell), cell_numbers).alias("features"),
         cell_label(cell("label_at")).alias(LABEL),
     )
     extra_cells = F.transform("extras_at", lambda at: F.when(cell(at) != "", cell(at)))

@@ -49,7 +49,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+    return read_as(spark, f"{tables}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Read any Parquet path that is laid out like one of the warehouse tables."""
+    return spark.read.schema(SCHEMAS[layout]).parquet(path)
 
 
 def store_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
