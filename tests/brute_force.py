@@ -22,6 +22,10 @@ def average_precision(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean(shares)) if shares else 0.0
 
 
+def log_loss(labels: Sequence[int], probabilities: Sequence[float] | float) -> float:
+    return float(-np.log(np.where(np.array(labels) == 1, probabilities, 1 - np.array(probabilities))).mean())
+
+
 def kernel_density(values: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
     values = np.array(values)
     bandwidth = values.std(ddof=1) * len(values) ** -0.2

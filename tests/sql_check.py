@@ -47,7 +47,12 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
 
     def key(row: dict) -> tuple:
         texts = [repr(row[name].timestamp() if isinstance(row[name], datetime) else row[name]) for name in exact]
-        numbers = [(1, 0) if row[name] is None else (2, 0) if math.isnan(row[name]) else (0, row[name]) for name in doubles]
-        return texts, numbers
+        return texts, [_orderable(row[name]) for name in doubles]
 
     return sorted(table.to_pylist(), key=key)
+
+
+def _orderable(number: float | None) -> tuple[int, float]:
+    if number is None:
+        return 1, 0
+    return (2, 0) if math.isnan(number) else (0, number)

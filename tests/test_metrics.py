@@ -33,7 +33,9 @@ def score_shapes(n_rows):
 
 
 def shapes_table(spark, shapes):
-    rows = [row for name, shape in shapes.items() for row in predictions(*(part.tolist() for part in shape), family=name)]
+    rows = []
+    for name, (labels, scores) in shapes.items():
+        rows += predictions(labels.tolist(), scores.tolist(), family=name)
     return table(spark, "holdout_scores", rows)
 
 

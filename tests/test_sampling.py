@@ -83,7 +83,8 @@ def test_nested_draws_share_out_each_quota_and_agree_with_separate_ones(spark, s
     train = np.subtract(sizes, test)
     tuning = brute_force.quotas(train, train.sum() // 5 if train.sum() > 5000 else train.sum())
     validation = brute_force.quotas(tuning, math.ceil(sum(tuning) / 4))
-    expected = {"test": test, "validation": validation, "fit": np.subtract(tuning, validation), "train_only": train - tuning}
+    fit = np.subtract(tuning, validation)
+    expected = {"test": test, "validation": validation, "fit": fit, "train_only": train - tuning}
 
     rows = issue_tickets(labelled(spark, *sizes))
     roles = sampling.tuning_roles(rows, test_share=0.2)
@@ -93,9 +94,11 @@ def test_nested_draws_share_out_each_quota_and_agree_with_separate_ones(spark, s
 
 
 def test_each_group_is_split_on_its_own(spark):
-    rows = labelled(spark, 40, 10, model_name=None).union(labelled(spark, 3)).union(labelled(spark, 9, 1, model_name="b"))
+    unsplittable = labelled(spark, 9, 1, model_name="b")
+    rows = labelled(spark, 40, 10, model_name=None).union(labelled(spark, 3)).union(unsplittable)
     split = sampling.split_each_group(issue_tickets(rows), ["model_name"])
-    assert values_of(split.groupBy("model_name", "side").agg(F.count("*").alias("n"), F.sum("class_label").alias("k"))) == [
+    sizes = split.groupBy("model_name", "side").agg(F.count("*").alias("rows"), F.sum("class_label").alias("fraud"))
+    assert values_of(sizes) == [
         (None, "test", 10, 2),
         (None, "train", 40, 8),
         ("a", "test", 1, 0),

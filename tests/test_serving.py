@@ -3,6 +3,9 @@
 import json
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
 from tests import brute_force
 from tests.builders import NAN, by_key, csv_text, random_txns, request, table, txn, values_of, version
@@ -140,6 +143,15 @@ def test_a_version_without_a_saved_model_is_unavailable(spark):
     assert scoring.score_transactions(table(spark, "card_txns", [txn(1)]), scorer).first().status == "unavailable"
 
 
+def test_mllib_models_score_with_or_without_probabilities(spark):
+    rows = table(spark, "card_txns", [txn(1, 0, v1=0), txn(2, 0, v1=1), txn(3, 1, v1=1)])
+    stages = [VectorAssembler(inputCols=["v1"], outputCol="features"), DecisionTreeClassifier(labelCol="class_label")]
+    undecided = Pipeline(stages=stages).fit(rows.where("v1 = 1"))
+    rule = SQLTransformer(statement="SELECT *, v1 AS prediction FROM __THIS__")
+    assert values_of(scoring.score_with_transformer(rows, undecided), "probability", "label") == [(0.5, 1)] * 3
+    assert values_of(scoring.score_with_transformer(rows, rule), "probability", "label") == [(0, 0), (1, 1), (1, 1)]
+
+
 def test_responses_keep_request_order_and_the_rest_is_quarantined(spark, tmp_path, model_transport):
     good = request(1, {"Amount": 1, "V1": 3}, {"Amount": 1, "V1": -3}, {"Amount": 1})
     calls = [good, good, request(2, {"Amount": -1}), request(3, {"Amount": 1}, model_name="unknown")]

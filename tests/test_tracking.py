@@ -80,7 +80,7 @@ def test_untuned_families_keep_their_first_position(spark):
 
 def test_training_takes_the_newest_report_that_covers_its_families(spark):
     both = {"best_params": {"logistic": {"C": 2}, "boosted_depth": None}}
-    rows = [report(9, both), report(1, both, hours=1), report(2, both, hours=1), report(3, {"best_params": {}}, hours=2)]
+    rows = [report(9, both), report(1, both, hours=1), report(2, both, hours=1), report(3, {}, hours=2)]
     frame = table(spark, "tuning_reports", rows)
     newest = reports.newest_parameters(frame, ["logistic", "boosted_depth"])
     assert newest == (2, {"logistic": {"C": 2}, "boosted_depth": {}})

@@ -146,7 +146,7 @@ def _register(spark: SparkSession, args: Namespace) -> DataFrame | None:
         return _run_stage(spark, args)
     workspace, manifests = Workspace(spark, args.work), read_as(spark, args.manifests, "train_manifests")
     logged = workspace.logged_metrics(_table(spark, args.run_metrics, "run_metrics"))
-    return register_newest(manifests, workspace.registry, logged, workspace.path("promotion_report"))
+    return register_newest(manifests, workspace.registry, logged, workspace.root)
 
 
 def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:

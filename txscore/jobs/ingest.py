@@ -34,7 +34,8 @@ def ingest(workspace: Workspace, settings: IngestSettings, arrivals: DataFrame |
     An invalid delivery writes nothing and stops no other. Given ``arrivals``, a catalog of new deliveries,
     only those are read and the output of all others is kept.
     """
-    spark, store, keep_others = workspace.spark, settings.document_store, arrivals is not None
+    spark, keep_others = workspace.spark, arrivals is not None
+    store = settings.document_store and f"{settings.document_store}/documents"
     deliveries = read_deliveries(spark, settings.locations, arrivals).parsed_once()
     verdicts = materialize(delivery_verdicts(deliveries))
     valid = verdicts.where("is_valid")
@@ -42,11 +43,11 @@ def ingest(workspace: Workspace, settings: IngestSettings, arrivals: DataFrame |
     def snapshot(layout: str) -> int:
         fitting = valid.where(F.array_contains("header", ID) == (ID in LAYOUTS[layout]))
         rows = as_transactions(deliveries.rows.join(fitting, "file_id", "left_semi"), "file_id")
-        path = workspace.path(STAGE, "snapshot", layout)
-        return write_snapshot(rows.select("file_id", *LAYOUTS[layout]), path, per_delivery=True, keep_others=keep_others)
+        laid_out, path = rows.select("file_id", *LAYOUTS[layout]), workspace.path(STAGE, "snapshot", layout)
+        return write_snapshot(laid_out, path, per_delivery=True, keep_others=keep_others)
 
     def documents() -> int:
-        if store is None:
+        if not store:
             log.warning("no document store is configured, so no documents are written")
             return 0
         return write_documents(delivery_documents(deliveries.rows, valid), store, keep_others=keep_others)
@@ -75,7 +76,7 @@ def _stored_snapshot(workspace: Workspace) -> DataFrame:
 def _report(workspace: Workspace, verdicts: DataFrame, store: str | None) -> DataFrame:
     """The verdicts, with what the stored output really holds of each delivery."""
     stored = _stored_snapshot(workspace).select("file_id", F.lit(False).alias("is_document"))
-    if store is not None:
+    if store:
         stored = stored.union(read_documents(workspace.spark, store, per_delivery=True).select("file_id", F.lit(True)))
     counts = stored.groupBy("file_id").agg(
         F.count_if("is_document").alias("n_documents"), F.count_if(~F.col("is_document")).alias("snapshot_rows")

@@ -11,10 +11,12 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txscore.frames import in_parallel
 from txscore.jobs.ingest import ingest, load_snapshot
 from txscore.jobs.preprocess import preprocess
 from txscore.jobs.register import load_decision, register
@@ -25,17 +27,26 @@ from txscore.settings import Settings
 from txscore.sources import files
 from txscore.sources.scratch import checkpoint
 
-# Each stage, in running order, with what it reads and the count in its summary that measures its work.
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Stage:
+    """Whose files a stage reads, and the count in its summary that measures its work."""
+
+    reads: tuple[str, ...]
+    size: str
+
+
+# The stages, in running order.
 STAGES = {
-    "ingest": (("deliveries",), "snapshot_rows"),
-    "preprocess": (("ingest",), "train_rows"),
-    "tune": (("preprocess",), "tuning_rows"),
-    "train": (("preprocess", "tune"), "test_rows"),
-    "register": (("train",), "decisions"),
+    "ingest": Stage(("deliveries",), "snapshot_rows"),
+    "preprocess": Stage(("ingest",), "train_rows"),
+    "tune": Stage(("preprocess",), "tuning_rows"),
+    "train": Stage(("preprocess", "tune"), "test_rows"),
+    "register": Stage(("train",), "decisions"),
 }
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StageResult:
@@ -56,7 +67,9 @@ class Retraining:
         """Bring the named stages up to date, in order. With ``force`` they run even if nothing has changed."""
         if unknown := [stage for stage in stages if stage not in STAGES]:
             raise ValueError(f"unknown stages {unknown}; choose from {list(STAGES)}")
-        fingerprints: dict[str, str | None] = {}
+        names = {name for stage in stages for name in (stage, *STAGES[stage].reads)}
+        listings = in_parallel(self.workspace.spark, *(partial(self._fingerprint, name) for name in names))
+        fingerprints = dict(zip(names, listings))
         return [self._bring_up_to_date(stage, fingerprints, force) for stage in STAGES if stage in stages]
 
     def outcome(self) -> DataFrame:
@@ -79,16 +92,15 @@ class Retraining:
         )
 
     def _bring_up_to_date(self, stage: str, fingerprints: dict[str, str | None], force: bool) -> StageResult:
-        spark, (upstream, size) = self.workspace.spark, STAGES[stage]
-        fingerprints |= {name: self._fingerprint(name) for name in (*upstream, stage) if name not in fingerprints}
+        spark, size = self.workspace.spark, STAGES[stage].size
         receipt = {
             "model_name": self.settings.model_name if stage == "register" else None,
             "settings": json.loads(json.dumps(asdict(getattr(self.settings, stage)))),
-            "read": {name: fingerprints[name] for name in upstream},
+            "read": {name: fingerprints[name] for name in STAGES[stage].reads},
             "wrote": fingerprints[stage],
         }
         path = self.workspace.path("receipts", f"{stage}.json")
-        is_current = not force and files.exists(spark, path) and files.read_json(spark, path) == receipt
+        is_current = not force and files.read_marker(spark, path) == receipt
         if not is_current:
             self._execute(stage)
             fingerprints[stage] = self._fingerprint(stage)

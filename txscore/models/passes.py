@@ -20,7 +20,8 @@ MIN_ROWS_PER_TASK = 16_000
 FAN_IN = 32
 SUMS_SCHEMA = "key bigint, value binary"
 
-Summarise = Callable[[Iterator[pa.RecordBatch]], Mapping[int, np.ndarray]]
+Batches = Iterator[pa.RecordBatch]
+Summarise = Callable[[Batches], Mapping[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,12 @@ class TrainingSet:
     @classmethod
     def of(cls, usable: DataFrame, scaler: Scaler | None = None) -> TrainingSet:
         """Take rows that hold the amount as ``scaler`` scaled it or, without a scaler, fit one to raw rows."""
-        n_rows, n_fraud, *fitted = usable.agg(F.count("*"), F.count_if(F.col(LABEL) == 1), *scaler_statistics()).first()
+        sizes = describe(usable).first()
         if scaler is None:
-            scaler = Scaler(*fitted)
+            scaler = Scaler(sizes.amount_mean, sizes.amount_scale)
             usable = usable.withColumn(SCALED_AMOUNT, scaled_amount(scaler.amount_mean, scaler.amount_scale))
-        return cls(usable.select(feature_vector(SCALED_AMOUNT), LABEL), scaler, n_rows, n_fraud)
+        rows = usable.select(feature_vector(SCALED_AMOUNT), LABEL)
+        return cls(balanced(rows, sizes.n_rows, sizes.n_splits), scaler, sizes.n_rows, sizes.n_fraud)
 
     @property
     def has_both_classes(self) -> bool:
@@ -51,13 +53,23 @@ def prior_margin(n_rows: int, n_fraud: int) -> float:
     return math.log((n_fraud + 0.5) / (n_rows - n_fraud + 0.5))
 
 
-def balanced(rows: DataFrame, n_rows: int) -> DataFrame:
+def describe(usable: DataFrame, *by: str) -> DataFrame:
+    """Per group: its rows, its fraud rows, the input splits that hold them, and a scaler for their amounts."""
+    return usable.withColumn("split", F.spark_partition_id()).groupBy(*by).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col(LABEL) == 1).alias("n_fraud"),
+        F.approx_count_distinct("split", 0.15).alias("n_splits"),
+        *scaler_statistics(),
+    )
+
+
+def balanced(rows: DataFrame, n_rows: int, n_splits: int) -> DataFrame:
     """Give a modest table as many tasks as it can keep busy on every pass. A large one keeps its splits."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = max(1, n_rows // MIN_ROWS_PER_TASK)
-    if rows.rdd.getNumPartitions() < min(cores, worthwhile):
-        return rows.repartition(min(cores, worthwhile))
-    return rows.coalesce(worthwhile) if worthwhile < cores else rows
+    n_tasks = max(1, min(cores, n_rows // MIN_ROWS_PER_TASK))
+    if 2 * n_splits <= n_tasks:
+        return rows.repartition(n_tasks)
+    return rows.coalesce(n_tasks) if n_tasks < cores else rows
 
 
 def rows_by_code(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -96,7 +108,7 @@ class CachedRows:
         return dict(zip(*results.toArrow().to_pydict().values()))
 
     def _partial_sums(self, summarise: Summarise, dtype: type) -> DataFrame:
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def per_task(batches: Batches) -> Batches:
             if totals := summarise(batches):
                 packed = [total.astype(dtype).tobytes() for total in totals.values()]
                 yield pa.record_batch({"key": list(totals), "value": packed})

@@ -81,7 +81,7 @@ def model_table(spark: SparkSession, models: Sequence[Model], **keys: Sequence)
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Save a model to a new folder. Registry versions point at such folders, so none is ever replaced."""
-    model_table(spark, [model]).write.parquet(path)
+    model_table(spark, [model], model_uri=[path]).write.parquet(path)
 
 
 def load_models(spark: SparkSession, *paths: str, keys: str = "") -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -80,7 +82,8 @@ class Scorer:
     def _score_by_shuffle(self, rows: DataFrame) -> DataFrame:
         def score_share(share: pa.Table, model: pa.Table) -> pa.Table:
             keys, features = share["model_key"].combine_chunks(), share["features"].combine_chunks()
-            return share.append_column("probabilities", _Shelf(model).score(keys, features)).cast(to_arrow_schema(schema))
+            scored = share.append_column("probabilities", _Shelf(model).score(keys, features))
+            return scored.cast(to_arrow_schema(schema))
 
         share_key = ["model_key", "input_part"]
         keyed = checkpoint(rows.withColumns({"model_key": self._key, "input_part": F.spark_partition_id()}))
@@ -132,6 +135,13 @@ def score_with(usable: DataFrame, model: DataFrame) -> DataFrame:
     return scorer.score(usable.withColumns(only).select("*", feature_vector())).drop("model_no")
 
 
+def score_with_transformer(rows: DataFrame, model: Transformer) -> DataFrame:
+    """Add probability and label from any MLlib model. One that gives no probability is taken at its prediction."""
+    scored = model.transform(rows)
+    probability = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
+    return scored.select(*rows.columns, probability.alias("probability"), predicted_label(probability).alias("label"))
+
+
 def predictions_of_each(usable: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``model_no``, class_label, prediction and score of every row under each of a few models, for evaluation."""
     scorer = Scorer(model_table(usable.sparkSession, models, model_no=list(range(len(models)))), ["model_no"])

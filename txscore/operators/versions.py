@@ -29,6 +29,21 @@ def standings(versions: DataFrame) -> DataFrame:
     )
 
 
+def serving_status(versions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per registered or requested model: the version that scoring would load, its state, and its requests."""
+    names = requests.select("model_name", "request_id").union(versions.select("model_name", F.lit(None)))
+    demand = names.groupBy("model_name").agg(F.count_distinct("request_id").alias("n_requests"))
+    return demand.join(latest_in_stage(versions), "model_name", "left").select(
+        "model_name",
+        "version_no",
+        "model_family",
+        "promoted_at",
+        F.col("intercept").isNotNull().alias("can_score"),
+        (F.col("amount_mean").isNotNull() & F.col("amount_scale").isNotNull()).alias("has_scaler"),
+        "n_requests",
+    )
+
+
 def with_incumbent(contests: DataFrame, versions: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Add the ``standings`` of each row's model_name, and ``incumbent_metric``, its run's value of ``metric``.
 

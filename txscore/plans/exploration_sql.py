@@ -1,10 +1,10 @@
 """The exploration queries stated in DuckDB SQL."""
 
-from txscore.plans.shared_sql import without_nan
+from txscore.plans.shared_sql import is_nan, without_nan
 from txscore.schema import CANONICAL_COLUMNS, FEATURES, ID, REQUIRED_COLUMNS
 
 _RANKED = [ID, *FEATURES]
-_GAPS = " + ".join(f"({name} IS NULL OR isnan({name}))::INT" for name in CANONICAL_COLUMNS)
+_GAPS = " + ".join(f"({name} IS NULL OR {is_nan(name)})::INT" for name in CANONICAL_COLUMNS)
 _CONTENT = ", ".join(map(without_nan, REQUIRED_COLUMNS))
 
 _VALUES = f"""feature_values AS (
@@ -42,11 +42,11 @@ FROM (SELECT model_name, {_GAPS} AS gaps FROM card_txns) GROUP BY model_name"""
 DUPLICATE_COUNT = f"""{_duplicates("all_columns", f"id, model_name, booked_at, {_CONTENT}")}
 UNION ALL {_duplicates("content", _CONTENT)}"""
 
-CLASS_DISTRIBUTION = """
+CLASS_DISTRIBUTION = f"""
 SELECT class_label, count(id) AS n_rows,
     coalesce(100 * n_rows / (SELECT nullif(count(*), 0) FROM card_txns), 0) AS percent
 FROM (SELECT class_label, id FROM card_txns UNION ALL VALUES (0, NULL), (1, NULL))
-WHERE NOT isnan(class_label) GROUP BY class_label"""
+WHERE NOT {is_nan("class_label")} GROUP BY class_label"""
 
 AMOUNT_BOX_STATS = f"""WITH {_fenced("class_label")}
 SELECT class_label, count(*) AS n_rows, q1, median, q3,

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 def ingest_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Validate every CSV delivery, store the valid ones as documents and a snapshot, and report on each."""
     workspace = Workspace(spark, output or new_folder(spark, "ingest"))
-    report = ingest(workspace, IngestSettings([restore_landing(spark, tables)], workspace.path("documents")))
+    report = ingest(workspace, IngestSettings([restore_landing(spark, tables)], workspace.root))
     return report.select("file_id", "is_valid", "n_rows", "n_documents", "snapshot_rows", "snapshot_header")
 
 
@@ -43,7 +43,9 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
 def validate_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Report each delivery's missing columns, columns with gaps and invalid labels."""
     verdicts = validation.delivery_verdicts(deliveries.from_lines(*read_archive(spark, tables)))
-    return verdicts.select("file_id", "n_rows", "missing_columns", "null_columns", "bad_label_rows", "errors", "is_valid")
+    return verdicts.select(
+        "file_id", "n_rows", "missing_columns", "null_columns", "bad_label_rows", "errors", "is_valid"
+    )
 
 
 def validate_table(spark: SparkSession, tables: str) -> DataFrame:

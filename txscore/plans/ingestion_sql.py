@@ -1,6 +1,6 @@
 """The ingestion queries stated in DuckDB SQL."""
 
-from txscore.plans.shared_sql import without_nan
+from txscore.plans.shared_sql import is_nan, without_nan
 from txscore.schema import (
     CANONICAL_COLUMNS,
     CANONICAL_FIELDS,
@@ -95,14 +95,14 @@ VALIDATE_TABLE = f"""
 SELECT *, {_ERRORS} AS errors, len(errors) = 0 AS is_valid
 FROM (
     SELECT count(*) AS n_rows, []::VARCHAR[] AS missing_columns,
-        {_names_where({name: f"bool_or({name} IS NULL OR isnan({name}))" for name in REQUIRED_COLUMNS})}
+        {_names_where({name: f"bool_or({name} IS NULL OR {is_nan(name)})" for name in REQUIRED_COLUMNS})}
             AS null_columns,
         count(*) FILTER ((class_label IN (0, 1)) IS NOT TRUE) AS bad_label_rows
     FROM card_txns)"""
 
 CHECK_NULLS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) - count({name}) AS n_null,
-        count(*) FILTER (isnan({name})) AS n_nan, n_null + n_nan > 0 AS has_gaps FROM card_txns"""
+        count(*) FILTER ({is_nan(name)}) AS n_nan, n_null + n_nan > 0 AS has_gaps FROM card_txns"""
     for name in REQUIRED_COLUMNS
 )
 

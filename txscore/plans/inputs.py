@@ -45,7 +45,7 @@ def house_retraining(spark: SparkSession, tables: str, output: str | None, searc
     )
     settings = Settings(
         HOUSE_MODEL,
-        ingest=IngestSettings([landing], workspace.path("documents")),
+        ingest=IngestSettings([landing], workspace.root),
         tune=search,
         train=TrainSettings(search.families),
     )

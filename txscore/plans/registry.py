@@ -15,15 +15,20 @@ from txscore.sources.scratch import new_folder
 from txscore.sources.tables import read_table
 
 
+def serving_health(spark: SparkSession, tables: str) -> DataFrame:
+    """Show for every model that is registered or asked for whether it can be served, and the demand for it."""
+    return versions.serving_status(_registered(spark, tables), read_table(spark, tables, "score_requests"))
+
+
 def incumbent_metric(spark: SparkSession, tables: str) -> DataFrame:
     """Find every registered model's Production version and the metrics stored with its run."""
-    return versions.incumbent_metrics(read_table(spark, tables, "model_versions"), read_table(spark, tables, "run_metrics"))
+    return versions.incumbent_metrics(_registered(spark, tables), read_table(spark, tables, "run_metrics"))
 
 
 def promotion_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Judge every pending candidate against the present Production model, without changing the registry."""
     usable = nominees(read_manifests(spark, tables)).where(F.col("status") == "ok")
-    judged = promotion.decide(usable, read_table(spark, tables, "model_versions"), read_table(spark, tables, "run_metrics"))
+    judged = promotion.decide(usable, _registered(spark, tables), read_table(spark, tables, "run_metrics"))
     return judged.select(
         "manifest_id", "model_name", "candidate_metric", "incumbent_version", "incumbent_metric", "delta", "outcome"
     )
@@ -38,7 +43,7 @@ def register_job(spark: SparkSession, tables: str, output: str | None = None) ->
 def version_transition(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the promotions into a stored copy of the registry, and show what became of every version."""
     registry, _ = _register_newest(spark, tables, output)
-    changes = promotion.transitions(read_table(spark, tables, "model_versions"), registry.read())
+    changes = promotion.transitions(_registered(spark, tables), registry.read())
     return changes.select("model_name", "version_no", "stage", "run_id", "model_uri", "transition")
 
 
@@ -57,16 +62,20 @@ def promotion_replay(spark: SparkSession, tables: str) -> DataFrame:
 
 def production_intervals(spark: SparkSession, tables: str) -> DataFrame:
     """Derive when each version was live, and count the scoring requests that arrived in that time."""
-    intervals = versions.live_intervals(read_table(spark, tables, "model_versions"))
+    intervals = versions.live_intervals(_registered(spark, tables))
     return versions.requests_served(read_table(spark, tables, "score_requests"), intervals)
 
 
+def _registered(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "model_versions")
+
+
 def _stored_registry(spark: SparkSession, tables: str, output: str) -> Registry:
-    return Registry(spark, f"{output}/registry").initialise(read_table(spark, tables, "model_versions"))
+    return Registry(spark, f"{output}/registry").initialise(_registered(spark, tables))
 
 
 def _register_newest(spark: SparkSession, tables: str, output: str | None) -> tuple[Registry, DataFrame]:
     output = output or new_folder(spark, "registration")
     registry = _stored_registry(spark, tables, output)
     manifests, run_metrics = read_table(spark, tables, "train_manifests"), read_table(spark, tables, "run_metrics")
-    return registry, register_newest(manifests, registry, run_metrics, f"{output}/promotion_report")
+    return registry, register_newest(manifests, registry, run_metrics, output)

@@ -1,16 +1,17 @@
 """The registry and promotion queries stated in DuckDB SQL."""
 
-from txscore.plans.shared_sql import CURRENT_METRICS, METRIC_NAMES, PRODUCTION_VERSIONS, json_number
+from txscore.plans.shared_sql import CURRENT_METRICS, METRIC_NAMES, PRODUCTION_VERSIONS, is_nan, json_number
 from txscore.plans.tracking_sql import MANIFEST_SCAN, MANIFESTS
 
-_LAST_VERSIONS = "last_versions AS (SELECT model_name, max(version_no) AS last_version FROM model_versions GROUP BY ALL)"
+_LAST_VERSIONS = """last_versions AS (
+    SELECT model_name, max(version_no) AS last_version FROM model_versions GROUP BY model_name)"""
 
 _DECISIONS = f"""{MANIFESTS}, {PRODUCTION_VERSIONS}, {CURRENT_METRICS}, {_LAST_VERSIONS},
 decisions AS (
     SELECT nominees.*, version_no AS incumbent_version, metric_value AS incumbent_metric,
         candidate_metric - incumbent_metric AS delta,
         CASE WHEN status <> 'ok' THEN 'error' WHEN incumbent_metric IS NULL THEN 'first'
-            WHEN delta >= min_delta AND NOT isnan(delta) THEN 'promoted' ELSE 'kept'
+            WHEN delta >= min_delta AND NOT {is_nan("delta")} THEN 'promoted' ELSE 'kept'
         END AS outcome,
         CASE WHEN outcome IN ('first', 'promoted') THEN coalesce(last_version, 0) + 1 END AS new_version
     FROM nominees
@@ -21,6 +22,14 @@ newest AS (
     SELECT * FROM decisions
     QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY written_at DESC, manifest_id DESC) = 1)"""
 
+SERVING_HEALTH = f"""WITH {PRODUCTION_VERSIONS}
+SELECT model_name, version_no, model_family, promoted_at, intercept IS NOT NULL AS can_score,
+    amount_mean + amount_scale IS NOT NULL AS has_scaler,
+    (SELECT count(DISTINCT request_id) FROM score_requests WHERE model_name IS NOT DISTINCT FROM names.model_name)
+        AS n_requests
+FROM (SELECT model_name FROM model_versions UNION SELECT model_name FROM score_requests) names
+LEFT JOIN production USING (model_name)"""
+
 INCUMBENT_METRIC = f"""WITH {PRODUCTION_VERSIONS}, {CURRENT_METRICS}
 SELECT model_name, metric, version_no, run_id, metric_value
 FROM (SELECT DISTINCT model_name, unnest({METRIC_NAMES}) AS metric FROM model_versions)

@@ -16,7 +16,8 @@ from txscore.plans.shared_sql import (
 from txscore.schema import FEATURE_FIELDS, FEATURES, METRICS
 
 _DEFAULTED = ", ".join(
-    f"coalesce(max(number) FILTER (field_name = '{field}'), 0) AS {name}" for field, name in zip(FEATURE_FIELDS, FEATURES)
+    f"coalesce(max(number) FILTER (field_name = '{field}'), 0) AS {name}"
+    for field, name in zip(FEATURE_FIELDS, FEATURES)
 )
 
 REQUESTS = rf"""requests AS (

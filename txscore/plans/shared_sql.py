@@ -28,8 +28,13 @@ THRESHOLD_RATES = """
     coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1"""
 
 
+def is_nan(value: str) -> str:
+    """DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out, so test the value's text."""
+    return f"({value}::VARCHAR LIKE '%nan')"
+
+
 def without_nan(value: str) -> str:
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    return f"CASE WHEN NOT {is_nan(value)} THEN {value} END"
 
 
 def readable(text: str) -> str:

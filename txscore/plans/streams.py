@@ -89,6 +89,6 @@ def retrain_on_arrival(
     house = house_retraining(spark, tables, output, search)
     folder = house.workspace.path("arrivals")
     catalog = read_catalog(spark, house.settings.ingest.locations[0])
-    in_order_of_delivery = instalment_at("delivered_at", time_cuts(catalog, "delivered_at"))
-    backfill(catalog, lambda stream: retraining.retrain_on_deliveries(stream, house, folder), folder, in_order_of_delivery)
+    by_time = instalment_at("delivered_at", time_cuts(catalog, "delivered_at"))
+    backfill(catalog, lambda stream: retraining.retrain_on_deliveries(stream, house, folder), folder, by_time)
     return retraining.read_retrainings(spark, folder)

@@ -99,24 +99,36 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads("\n".join(iter(reader.readLine, None)))
 
 
-def write_json(spark: SparkSession, path: str, content: Any, *, overwrite: bool = True) -> None:
-    """Publish a small JSON file whole or not at all. Without ``overwrite``, an existing file is an error."""
-    folder, _, name = path.rpartition("/")
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    file_system, target = _locate(spark, draft)
+def read_marker(spark: SparkSession, path: str) -> Any:
+    """A JSON file that marks work as done, or None if it is absent or a stop cut it short."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    text = json.dumps(content, indent=2, allow_nan=False)
+    file_system, target = _locate(spark, path)
     with closing(file_system.create(target)) as stream:
-        stream.write(json.dumps(content, indent=2, allow_nan=False).encode())
-    rename(spark, draft, path, overwrite=overwrite)
-
-
-def rename(spark: SparkSession, source: str, destination: str, *, overwrite: bool = False) -> None:
-    file_system, origin = _locate(spark, source)
-    choices = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-    options = spark.sparkContext._gateway.new_array(choices, 1)
-    options[0] = choices.OVERWRITE if overwrite else choices.NONE
-    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-    context = contexts.getFileContext(origin.toUri(), file_system.getConf())
-    context.rename(origin, _locate(spark, destination)[1], options)
+        stream.write(text.encode())
+
+
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a JSON file that readers see whole or not at all. An existing file is an error."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    write_json(spark, draft, content)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, target = _locate(spark, destination)
+    if file_system.exists(target):
+        raise FileExistsError(f"{destination} already exists")
+    if not file_system.rename(_locate(spark, source)[1], target):
+        raise OSError(f"could not move {source} to {destination}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:

@@ -53,7 +53,7 @@ class VersionedTable:
         else:
             frame.write.parquet(folder.path)
             parts = {"": folder.name}
-        files.write_json(self.spark, self._revision_file(revision), parts, overwrite=False)
+        files.publish_json(self.spark, self._revision_file(revision), parts)
         self._written.append(folder)
         self._recently_used.append(set(parts.values()))
         self._remove_superseded()

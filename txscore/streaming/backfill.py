@@ -48,7 +48,8 @@ def backfill(
 def time_cuts(table: DataFrame, time: str) -> list[int]:
     """Instants, in microseconds, that cut a table into instalments of similar size."""
     shares = [number / N_INSTALMENTS for number in range(1, N_INSTALMENTS)]
-    return [int(cut) for cut in table.select(F.unix_micros(time).alias("micros")).approxQuantile("micros", shares, 0.01)]
+    instants = table.select(F.unix_micros(time).alias("micros"))
+    return [int(cut) for cut in instants.approxQuantile("micros", shares, 0.01)]
 
 
 def instalment_at(time: str, cuts: Sequence[int]) -> Column:

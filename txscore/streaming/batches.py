@@ -18,13 +18,15 @@ from txscore.frames import local_table
 from txscore.sources import files
 from txscore.sources.versioned import VersionedTable
 
+MAX_FILES_PER_BATCH = 10_000
+
 # Arguments of ``DataStreamWriter.trigger``, such as ``{"availableNow": True}``; none means "as soon as possible".
 Trigger = Mapping[str, Any] | None
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType, max_files_per_batch: int = 10_000) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
     """The Parquet files that appear anywhere under ``inbox``, as a stream with a declared schema."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
     return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 

@@ -36,7 +36,7 @@ def retrain_on_deliveries(
     def handle(batch: DataFrame, batch_id: int) -> None:
         receipt = f"{folder}/ingested/{batch_id}.json"
         if not files.exists(spark, receipt):
-            files.write_json(spark, receipt, _ingest_arrivals(retraining, batch))
+            files.publish_json(spark, receipt, _ingest_arrivals(retraining, batch))
         record = {"arrival_no": batch_id, **files.read_json(spark, receipt)}
         if not record["new_rows"]:
             record |= {"outcome": "skipped", "reason": "no valid rows arrived"}

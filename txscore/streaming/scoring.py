@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,4 +70,11 @@ def _serve(
             append_batch(unanswered(answers), f"{folder}/quarantine", batch_id)
 
     # A redelivery can come at any time, so no watermark bounds the state. It holds ids only, never payloads.
-    return start(distinct_requests(requests), handle, folder, trigger)
+    thinned = requests.mapInArrow(_without_repeats, requests.schema)
+    return start(distinct_requests(thinned), handle, folder, trigger)
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's deduplication has no map side, so a storm of redeliveries would all be sent to one task."""
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["request_id"]), batch["request_id"]))

@@ -23,7 +23,7 @@ def track_current_metrics(
     """
     spark, layout = run_metrics.sparkSession, f"{folder}/layout.json"
     if not files.exists(spark, layout):
-        files.write_json(spark, layout, {"n_buckets": n_buckets or spark.sparkContext.defaultParallelism})
+        files.publish_json(spark, layout, {"n_buckets": n_buckets or spark.sparkContext.defaultParallelism})
     n_buckets = files.read_json(spark, layout)["n_buckets"]
     table = current_metrics_table(spark, folder)
     return start(run_metrics, lambda batch, batch_id: upsert(table, batch, batch_id, n_buckets), folder, trigger)
