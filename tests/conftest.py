@@ -16,7 +16,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "txscore tests",
         {
-            "spark.master": "local[*]",
+            # A second attempt per task lets the tests fail tasks on purpose.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -41,6 +41,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_missing_input_ends_with_advice(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["tune", f"--work={tmp_path}"])
+    assert "run the preprocess stage first" in capsys.readouterr().err
+
+
 def test_an_unknown_stage_is_refused():
     with pytest.raises(SystemExit):
         main(["retrain", "--work=unused", "--stages", "deploy"])

@@ -102,6 +102,12 @@ def test_ingest_stores_only_valid_deliveries_and_replaces_an_earlier_run(spark,
     assert [json.loads(line) for line in lines_under(store)] == [expected]
 
 
+def test_ingest_reports_even_when_no_delivery_is_valid(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text(csv_text([txn(1, v1="")]))
+    report = ingest(Workspace(spark, str(tmp_path)), IngestSettings([str(tmp_path / "raw.csv")], str(tmp_path)))
+    assert values_of(report, "null_columns", "n_documents", "snapshot_rows") == [(["V1"], 0, 0)]
+
+
 def test_ingest_without_a_store_warns_and_still_writes_the_snapshot(spark, tmp_path, caplog):
     (tmp_path / "raw.csv").write_text(csv_text(random_txns(5)))
     with caplog.at_level(logging.WARNING):

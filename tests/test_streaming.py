@@ -103,7 +103,9 @@ def test_a_verdict_turns_when_a_bad_line_arrives(spark, tmp_path):
         archived(1, csv_text([txn(1, 1), txn(1, 1), txn(2, 7)]) + " "), archived(2, csv_text([])), archived(3, "id")
     )
     csv_files, lines = table(spark, "csv_files", archive["csv_files"]), archive["csv_lines"]
-    feed = Feed(spark, tmp_path, SCHEMAS["csv_lines"], lambda rows, *rest: ingest.ingest_lines(rows, csv_files, *rest))
+    feed = Feed(
+        spark, tmp_path, SCHEMAS["csv_lines"], lambda rows, *rest: ingest.ingest_lines(rows, lambda: csv_files, *rest)
+    )
     feed.process(lines[0], lines[0] | {"file_id": 9})
     verdicts = values_of(ingest.read_verdicts(csv_files, feed.output))
     assert verdicts == [(1, 1, 0, 1, True), (2, 0, 0, 0, True), (3, 0, 0, 0, False)]

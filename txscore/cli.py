@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,14 +49,18 @@ OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "queries":
         for name, query in named_queries().items():
             print(f"{name:28}{query.__doc__}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("txscore").setLevel(logging.INFO)
-    result = args.handler(SparkSession.getActiveSession() or build_session(f"txscore {args.command}"), args)
+    try:
+        result = args.handler(SparkSession.getActiveSession() or build_session(f"txscore {args.command}"), args)
+    except (FileNotFoundError, FileExistsError) as error:
+        parser.exit(1, f"txscore {args.command}: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None:
@@ -180,7 +185,7 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Ingest CSV lines as they arrive, keeping each delivery's verdict current."""
-    headers = read_as(spark, args.headers, "csv_files")
+    headers = partial(read_as, spark, args.headers, "csv_files")
     return ingest_lines(_inbox(spark, args, "csv_lines"), headers, args.output, _trigger(args))
 
 

@@ -64,7 +64,7 @@ CORRELATION_MATRIX = f"""
 WITH listed AS (
     SELECT list_transform([{", ".join(_RANKED)}, CASE WHEN class_label IN (0, 1) THEN class_label END],
         lambda value: CASE WHEN isfinite(value) THEN value END) AS cells
-    FROM card_txns),
+    FROM card_txns UNION ALL SELECT []),
 pairs AS (
     SELECT column_a, a, unnest({list(CANONICAL_COLUMNS)}) AS column_b, unnest(cells) AS b
     FROM (SELECT cells, unnest({list(CANONICAL_COLUMNS)}) AS column_a, unnest(cells) AS a FROM listed))

@@ -54,7 +54,7 @@ def ingest_stream(spark: SparkSession, tables: str, output: str | None = None) -
     """Ingest CSV lines as they arrive: store good rows, quarantine bad ones and keep each verdict current."""
     output = output or new_folder(spark, "ingestion")
     csv_files, csv_lines = read_archive(spark, tables)
-    backfill(csv_lines, lambda stream: ingest.ingest_lines(stream, csv_files, output), output)
+    backfill(csv_lines, lambda stream: ingest.ingest_lines(stream, lambda: csv_files, output), output)
     return ingest.read_verdicts(csv_files, output)
 
 

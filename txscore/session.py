@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Boosting checkpoints its rows every few passes; this lets Spark drop the superseded copies.
+    # Lets Spark drop a checkpoint once nothing refers to it, which matters in long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -11,9 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.frames import local_table
 from txscore.functions.numeric import finite_or_null
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import FEATURE_FIELDS, ID, LABEL, LABEL_FIELD
+from txscore.sources import files
 
 INSERT_BATCH_SIZE = 1000
 LOAD_MODES = ("replace", "append")
@@ -73,7 +75,8 @@ def write_documents(documents: DataFrame, path: str, *, keep_others: bool = Fals
 
 def read_documents(spark: SparkSession, path: str, *, per_delivery: bool = False) -> DataFrame:
     schema = "document string, file_id bigint" if per_delivery else "document string"
-    return spark.read.schema(schema).text(path)
+    # Without any partition folder, Spark would look for file_id inside the text files and refuse the schema.
+    return spark.read.schema(schema).text(path) if files.entries(spark, path) else local_table(spark, [], schema)
 
 
 def insert_documents(

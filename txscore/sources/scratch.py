@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txscore.sources.files import OwnFolder
+from txscore.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,26 +17,39 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="txscore-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that has no configured home."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    return files.OwnFolder(spark, shared_folder(spark), label).path
+
+
+class ScratchTable:
+    """A table computed once into Parquet. It is removed on request, or else when the application ends."""
+
+    def __init__(self, frame: DataFrame) -> None:
+        spark = frame.sparkSession
+        self._folder = files.OwnFolder(spark, shared_folder(spark), "table")
+        # Dictionaries rarely pay for feature values, and trying them takes a third of the writing time.
+        frame.write.option("parquet.enable.dictionary", False).parquet(self._folder.path)
+        self._folder.remove_at_exit()
+        self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
+
+    def remove(self) -> None:
+        self._folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a table once and read it back, with column pruning. It is removed when the application ends."""
-    spark = frame.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "table")
-    frame.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    """Compute a table once, for readers that want only some of its columns or need to know its size."""
+    return ScratchTable(frame).frame
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, keeping its partitions as they are."""
-    shared_folder(frame.sparkSession)
+    """Compute a narrow table once. This is cheaper to write than Parquet, and keeps the partitions as they are."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(files.absolute(spark, folder)):
+        spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txscore.frames import in_parallel
+from txscore.frames import in_parallel, spread
 from txscore.functions.arrays import text_array
 from txscore.operators.validation import is_good_line
 from txscore.schema import LABEL, REQUIRED_FIELDS
@@ -18,16 +20,21 @@ COUNTS = ("n_good", "n_bad", "n_fraud")
 VERDICTS_SCHEMA = "file_id bigint, n_good bigint, n_bad bigint, n_fraud bigint, is_valid boolean"
 
 
-def ingest_lines(lines: DataFrame, csv_files: DataFrame, folder: str, trigger: Trigger = None) -> StreamingQuery:
-    """Append good lines to ``staging`` and bad ones to ``quarantine``, and add both to the ``verdicts``."""
-    deliveries = with_header(csv_files)
+def ingest_lines(
+    lines: DataFrame, read_csv_files: Callable[[], DataFrame], folder: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Append good lines to ``staging`` and bad ones to ``quarantine``, and add both to the ``verdicts``.
+
+    The table of headers is read afresh for every batch, so a delivery only has to be listed before its lines.
+    """
     verdicts = _verdict_table(lines.sparkSession, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if is_applied(verdicts, batch_id):
             return
-        is_good = F.col("is_good")
-        with cached(parse_lines(batch, deliveries).drop("extras").withColumn("is_good", is_good_line())) as rows:
+        deliveries, is_good = with_header(read_csv_files()), F.col("is_good")
+        parsed = parse_lines(spread(batch), deliveries).drop("extras")
+        with cached(parsed.withColumn("is_good", is_good_line())) as rows:
             good = as_transactions(rows.where(is_good), "file_id", "line_no")
             bad = rows.where(~is_good).select("file_id", "line_no", "line_text")
             in_parallel(

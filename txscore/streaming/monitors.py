@@ -69,6 +69,6 @@ def _publish(
     """Each batch publishes the whole state, so publishing it again after a stop changes nothing."""
 
     def handle(days: DataFrame, _: int) -> None:
-        table.commit(finish(days).hint("rebalance"), table.revision() + 1)
+        table.commit(finish(days).repartition(1), table.revision() + 1)
 
     return start(daily, handle, folder, trigger, mode="complete")

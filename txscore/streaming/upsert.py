@@ -34,8 +34,9 @@ def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, n_buckets: in
         return
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(n_buckets))
     touched = batch.agg(F.collect_set(bucket)).first()[0]
-    merged = current_metrics(batch.unionByName(table.read(batch_id, touched)))
-    table.commit(merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET), batch_id + 1)
+    # The batch is reduced first, so one shuffle by bucket then serves both the merge and the write.
+    rivals = current_metrics(batch).unionByName(table.read(batch_id, touched)).withColumn(BUCKET, bucket)
+    table.commit(current_metrics(rivals.repartition(n_buckets, BUCKET), BUCKET), batch_id + 1)
 
 
 def current_metrics_table(spark: SparkSession, folder: str) -> VersionedTable:
