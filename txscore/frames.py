@@ -24,11 +24,11 @@ def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a per-group summary of a large table for a join back to that table.
+    """Prepare a lookup table or a per-group summary for a join to a large table.
 
-    Spark estimates such a summary to be as large as its source and would shuffle both sides. This measures
-    it instead. One that is too large is returned as it came, for a shuffle join in which adaptive execution
-    splits the hot keys.
+    Spark only estimates sizes, takes a summary to be as large as its source, and would then shuffle both sides
+    by a skewed key. This measures the frame instead. One that is too large is returned as it came, for a
+    shuffle join in which adaptive execution splits the hot keys.
     """
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:

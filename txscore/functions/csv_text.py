@@ -46,7 +46,7 @@ def cell_numbers(cells: Column) -> Column:
     one match in place of one per cell.
     """
     is_plain = F.array_join(cells, "").rlike(DECIMAL_CHARACTERS)
-    plain = F.transform(cells.try_cast("array<double>"), lambda number: finite_or_null(number))
+    plain = F.transform(cells.try_cast("array<double>"), finite_or_null)
     return F.when(is_plain, plain).otherwise(F.transform(cells, cell_number))
 
 

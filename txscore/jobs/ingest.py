@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.frames import in_parallel
+from txscore.frames import broadcast_if_small, in_parallel
 from txscore.functions.arrays import text_array
 from txscore.jobs.workspace import Workspace
 from txscore.operators.validation import delivery_verdicts
@@ -38,7 +38,7 @@ def ingest(workspace: Workspace, settings: IngestSettings, arrivals: DataFrame |
     store = settings.document_store and f"{settings.document_store}/documents"
     deliveries = read_deliveries(spark, settings.locations, arrivals).parsed_once()
     verdicts = materialize(delivery_verdicts(deliveries))
-    valid = verdicts.where("is_valid")
+    valid = broadcast_if_small(verdicts.where("is_valid"))
 
     def snapshot(layout: str) -> int:
         fitting = valid.where(F.array_contains("header", ID) == (ID in LAYOUTS[layout]))

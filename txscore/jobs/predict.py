@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.frames import in_parallel
+from txscore.frames import broadcast_if_small, in_parallel
 from txscore.functions.arrays import names_where
 from txscore.operators.requests import distinct_requests, judge_requests, parse_requests
 from txscore.operators.scoring import VERSION_KEY, Scorer, answer_requests, score_transactions, unanswered
@@ -59,7 +59,8 @@ def predict_deliveries(
         .select("file_id", "file_name", *VERSION_KEY, reasons.alias("reasons"), "missing_columns", "null_columns")
     )
     is_skipped = F.size("reasons") > 0
-    rows = deliveries.rows.join(verdicts.where(~is_skipped), "file_id").select("file_id", ID, *VERSION_KEY, "features")
+    scorable = broadcast_if_small(verdicts.where(~is_skipped))
+    rows = deliveries.rows.join(scorable, "file_id").select("file_id", ID, *VERSION_KEY, "features")
     scores, _ = in_parallel(
         spark,
         lambda: store_parquet(scorer.score(rows), f"{folder}/scores"),

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.frames import broadcast_if_small
 from txscore.functions.numeric import nan_to_null, ratio
 from txscore.schema import LABEL, REQUIRED_COLUMNS
 
 SMALL_SAMPLE_ROWS = 1000
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def size_and_gaps(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -31,13 +33,14 @@ def size_and_gaps(frame: DataFrame, columns: Sequence[str], by: Sequence[str] =
 
 def duplicate_rows(frame: DataFrame) -> DataFrame:
     """The exact number of rows that repeat another in all columns, null and NaN being one value."""
-    return _distinct_rows(frame).agg(F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicate_rows"))
+    surplus = F.zeroifnull(F.sum(F.col("copies") - 1))
+    return _possible_repeats(frame, frame.columns).agg(surplus.alias("duplicate_rows"))
 
 
 def duplicates_by_scope(frame: DataFrame, content: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Exact duplicate counts over ``all_columns`` and over the ``content`` columns alone, from one scan."""
+    """Exact duplicate counts over ``all_columns`` and over the ``content`` columns alone."""
     contents = (
-        _distinct_rows(frame)
+        _possible_repeats(frame, content)
         .groupBy(*content)
         .agg(
             F.sum("copies").alias("copies"),
@@ -45,21 +48,20 @@ def duplicates_by_scope(frame: DataFrame, content: Sequence[str] = REQUIRED_COLU
             F.count_if(F.col("copies") > 1).alias("repeated_variants"),
         )
     )
-    n_rows = F.zeroifnull(F.sum("copies"))
     scopes = {
-        "all_columns": (F.zeroifnull(F.sum("variants")), F.zeroifnull(F.sum("repeated_variants"))),
+        "all_columns": (F.sum("variants"), F.sum("repeated_variants")),
         "content": (F.count("*"), F.count_if(F.col("copies") > 1)),
     }
     counts = (
         F.struct(
             F.lit(scope).alias("scope"),
-            n_rows.alias("n_rows"),
-            (n_rows - distinct).alias("duplicate_rows"),
-            repeated.alias("duplicated_groups"),
+            F.zeroifnull(F.sum("copies") - distinct).alias("duplicate_rows"),
+            F.zeroifnull(repeated).alias("duplicated_groups"),
         )
         for scope, (distinct, repeated) in scopes.items()
     )
-    return contents.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    per_scope = contents.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return per_scope.select("scope", _row_count(frame).alias("n_rows"), "duplicate_rows", "duplicated_groups")
 
 
 def label_counts(transactions: DataFrame) -> DataFrame:
@@ -67,8 +69,7 @@ def label_counts(transactions: DataFrame) -> DataFrame:
     expected = transactions.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), F.lit(0))
     weighted = transactions.select(nan_to_null(LABEL).alias(LABEL), F.lit(1).alias("weight")).union(expected)
     counts = weighted.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(F.sum("weight").alias("n_rows"))
-    table_rows = transactions.agg(F.count("*")).scalar()
-    return counts.withColumn("percent", ratio(100.0 * F.col("n_rows"), table_rows))
+    return counts.withColumn("percent", ratio(100.0 * F.col("n_rows"), _row_count(transactions)))
 
 
 def _nans_as_nulls(frame: DataFrame) -> DataFrame:
@@ -77,6 +78,17 @@ def _nans_as_nulls(frame: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_rows(frame: DataFrame) -> DataFrame:
-    """Copies are counted inside each task first, so a row with a billion copies crosses the network once per task."""
-    return _nans_as_nulls(frame).groupBy(frame.columns).agg(F.count("*").alias("copies"))
+def _possible_repeats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows, with their ``copies``, whose hash over ``columns`` occurs more than once.
+
+    All other rows are certainly unique, and only their hashes are shuffled. Copies are counted inside each
+    task first, so a row with a billion of them crosses the network once per task.
+    """
+    hashed = _nans_as_nulls(frame).withColumn("row_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
+    suspects = hashed.join(broadcast_if_small(repeated, MAX_BROADCAST_HASHES), "row_hash", "left_semi")
+    return suspects.groupBy(frame.columns).agg(F.count("*").alias("copies"))
+
+
+def _row_count(frame: DataFrame) -> Column:
+    return frame.agg(F.count("*")).scalar()

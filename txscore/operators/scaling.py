@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.frames import broadcast_if_small
 from txscore.functions.numeric import deviation, finite_or_null, is_finite
 from txscore.schema import AMOUNT
 
@@ -33,7 +34,7 @@ def scaled_amount(mean: Column | float, scale: Column | float) -> Column:
 
 def apply_saved_scalers(transactions: DataFrame, versions: DataFrame) -> DataFrame:
     """Scale each amount with the scaler of its portfolio's row in ``versions``; without one it stays as it is."""
-    scalers = versions.select("model_name", "version_no", "amount_mean", "amount_scale")
+    scalers = broadcast_if_small(versions.select("model_name", "version_no", "amount_mean", "amount_scale"))
     mean, scale = F.col("amount_mean"), F.col("amount_scale")
     has_scaler = mean.isNotNull() & scale.isNotNull()
     scaled = F.when(has_scaler & is_finite(AMOUNT), scaled_amount(mean, scale)).otherwise(finite_or_null(AMOUNT))

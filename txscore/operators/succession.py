@@ -12,7 +12,7 @@ slice no longer depends on the incumbent that it began with.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from txscore.schema import ARCHIVED, PRODUCTION
 from txscore.sources.scratch import checkpoint
 
 SLICE_KEY = ["model_name", SLICE]
-CHALLENGE = ["metric", "min_delta", "candidate_metric"]
+RULE = ["metric", "min_delta"]
+CHALLENGE = [*RULE, "candidate_metric"]
 KEY_SCHEMA = f"model_name string, {SLICE} int"
 METRICS_SCHEMA = "metrics map<string,double>"
 
@@ -96,32 +97,35 @@ class _Queue:
             yield place
             incumbent, start = self.metrics_at(place), place + 1
 
+    def endings(self, openers: Sequence[int]) -> list[int]:
+        """The last promotion that follows from each opener's. Lines of succession that meet are walked once."""
+        ending: dict[int, int] = {}
+        for opener in reversed(openers):
+            line = [opener]
+            for place in self.promotions(self.metrics_at(opener), opener + 1):
+                line.append(ending.get(place, place))
+                if place in ending:
+                    break
+            ending |= dict.fromkeys(line, line[-1])
+        return [ending[opener] for opener in openers]
+
 
 def _openers(candidates: pa.Table) -> pa.Table:
-    """A candidate can pass first only if it tops all earlier ones under the same metric and min_delta."""
+    """A slice's possible first promotions, each with the ``metrics`` of the incumbent that it leads to."""
     queue = _Queue(candidates, ARRIVAL_ORDER)
-    rules = queue.table.select(CHALLENGE).to_pandas()
-    rules["best"] = rules.groupby(["metric", "min_delta"], dropna=False)["candidate_metric"].cummax()
-    openers = rules.drop_duplicates(["metric", "min_delta", "best"]).copy()
-
-    last_after: dict[int, int] = {}
-    for opener in reversed(openers.index):
-        line = [opener]
-        for place in queue.promotions(queue.metrics_at(opener), opener + 1):
-            line.append(last_after.get(place, place))
-            if place in last_after:
-                break
-        last_after |= dict.fromkeys(line, line[-1])
-
+    challenges = queue.table.select(CHALLENGE).to_pandas()
+    # A candidate can be the first to pass only if it tops all earlier ones that face the same rule.
+    challenges["record"] = challenges.groupby(RULE, dropna=False)["candidate_metric"].cummax()
+    openers = challenges.drop_duplicates([*RULE, "record"])
+    openers = openers.assign(ending=queue.endings(openers.index))
     # Neighbours that end alike are interchangeable, so a steadily improving history shrinks to one opener.
-    openers["last"] = openers.index.map(last_after)
-    openers["streak"] = openers["last"].ne(openers["last"].shift()).cumsum()
-    openers = openers.drop_duplicates(["streak", "metric", "min_delta"], keep="last")
+    streak = openers["ending"].ne(openers["ending"].shift()).cumsum()
+    openers = openers.assign(streak=streak).drop_duplicates(["streak", *RULE], keep="last")
     places = pa.array(openers.index, pa.int64())
     return (
         queue.table.select([*SLICE_KEY, *CHALLENGE])
         .take(places)
-        .append_column("metrics", queue.table["metrics"].take(openers["last"].to_numpy()))
+        .append_column("metrics", queue.table["metrics"].take(openers["ending"].to_numpy()))
         .append_column("place", places)
     )
 
@@ -141,6 +145,7 @@ def _beginnings(openers: pa.Table) -> pa.Table:
 
 
 def _decisions(candidates: pa.Table, beginning: pa.Table) -> pa.Table:
+    """Replay one slice: the bar that each candidate faced, and 1 where it was promoted."""
     queue = _Queue(candidates, ARRIVAL_ORDER)
     incumbent = dict(beginning["metrics"][0].as_py() or ())
     promoted = list(queue.promotions(incumbent))

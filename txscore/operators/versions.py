@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscore.frames import broadcast_if_small
 from txscore.functions.arrays import text_array
 from txscore.operators.history import current_metrics
 from txscore.schema import METRICS, PRODUCTION
@@ -49,11 +50,13 @@ def with_incumbent(contests: DataFrame, versions: DataFrame, run_metrics: DataFr
 
     The metric log is cut down to the runs of Production versions before anything is shuffled.
     """
-    live_runs = versions.where(F.col("stage") == PRODUCTION).select("run_id")
+    models = broadcast_if_small(standings(versions))
+    live_runs = models.select(F.col("incumbent_run").alias("run_id"))
     values = current_metrics(run_metrics.join(live_runs, "run_id", "left_semi")).select(
         F.col("run_id").alias("incumbent_run"), "metric", F.col("metric_value").alias("incumbent_metric")
     )
-    return contests.join(standings(versions), "model_name", "left").join(values, ["incumbent_run", "metric"], "left")
+    with_runs = contests.join(models, "model_name", "left")
+    return with_runs.join(broadcast_if_small(values), ["incumbent_run", "metric"], "left")
 
 
 def incumbent_metrics(versions: DataFrame, run_metrics: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -87,8 +90,8 @@ def with_live_version(requests: DataFrame, intervals: DataFrame) -> DataFrame:
         received_at >= F.col("live_from"),
         live_until.isNull() | (received_at < live_until),
     ]
-    joined = requests.join(intervals.withColumnRenamed("model_name", "live_model"), was_live, "left")
-    return joined.drop("live_model", "live_from", "live_until")
+    timeline = broadcast_if_small(intervals.withColumnRenamed("model_name", "live_model"))
+    return requests.join(timeline, was_live, "left").drop("live_model", "live_from", "live_until")
 
 
 def requests_served(requests: DataFrame, intervals: DataFrame) -> DataFrame:

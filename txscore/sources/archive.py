@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txscore.frames import in_parallel
+from txscore.frames import broadcast_if_small, in_parallel
 from txscore.functions.csv_text import is_blank
 from txscore.sources.deliveries import CATALOG
 
@@ -23,7 +23,7 @@ def restore_deliveries(csv_files: DataFrame, csv_lines: DataFrame, landing: str)
     text = F.concat_ws("\n", F.when(opens_part, _unmistakable("header_line")), _unmistakable("line_text"))
     parts = (
         lines.unionByName(first_parts, allowMissingColumns=True)
-        .join(headers, "file_id")
+        .join(broadcast_if_small(headers), "file_id")
         .withColumn("text", text)
         .sortWithinPartitions("file_id", "part", "line_no")
         .select("file_id", "part", "text")

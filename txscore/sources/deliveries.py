@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txscore.frames import local_table, spread, with_column_once
+from txscore.frames import broadcast_if_small, local_table, spread, with_column_once
 from txscore.functions.arrays import let, text_array
 from txscore.functions.csv_text import cell_integer, cell_label, cell_numbers, is_blank, split_cells
 from txscore.schema import CANONICAL_FIELDS, FEATURE_FIELDS, FEATURES, ID, LABEL, LABEL_FIELD
@@ -72,7 +72,7 @@ def read_deliveries(spark: SparkSession, locations: Sequence[str], catalog: Data
     width = 1 + max((item["header_line"] or "").count(",") for item in headed)
     deliveries = with_header(local_table(spark, headed, f"{CATALOG_SCHEMA}, header_line string"))
     cells = _scan_cells(spark, paths, width, files.depth(spark, location))
-    cells = cells.join(deliveries.select("entry", "file_id"), "entry").drop("entry")
+    cells = cells.join(broadcast_if_small(deliveries.select("entry", "file_id")), "entry").drop("entry")
     return Deliveries(deliveries.drop("entry"), _bind(cells, deliveries))
 
 
@@ -154,7 +154,7 @@ def _bind(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         cell_label(cell("label_at")).alias(LABEL),
     )
     extra_cells = F.transform("extras_at", lambda at: F.when(cell(at) != "", cell(at)))
-    laid_out = lines.join(deliveries.withColumns(layout).select("file_id", *layout), "file_id")
+    laid_out = lines.join(broadcast_if_small(deliveries.withColumns(layout).select("file_id", *layout)), "file_id")
     return with_column_once(laid_out, "values", values).select(
         *lines.drop("cells").columns, "values.*", F.map_from_arrays("extra_names", extra_cells).alias("extras")
     )

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.frames import local_table
+from txscore.frames import broadcast_if_small, local_table
 from txscore.functions.numeric import finite_or_null
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import FEATURE_FIELDS, ID, LABEL, LABEL_FIELD
@@ -118,6 +118,7 @@ def load_collections(rows: DataFrame, valid: DataFrame, path: str, mode: str) ->
     loads = valid.where(F.col("model_name").isNotNull())
     if mode == "replace":
         loads = loads.join(load_summary(loads).select(F.col("last_file_id").alias("file_id")), "file_id")
+    loads = broadcast_if_small(loads)
     # Every load leaves a receipt, a row without a document, so that an empty load still replaces its folder.
     receipts = loads.select("file_id", "model_name")
     (
