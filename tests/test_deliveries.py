@@ -85,7 +85,7 @@ def test_an_empty_folder_has_no_deliveries_and_an_empty_file_is_invalid(spark, t
 
 
 def test_restored_files_read_like_the_archive(spark, tmp_path):
-    ragged = 'id,memo,V1,V1,Class\n1,"a, b",2,9,True\n   \n\t\nid,memo,V1,V1,Class\n#2\n3,,4,5,0,surplus\n3,,4,5,0'
+    ragged = 'id,memo,V1,V1,Class\n1,"a, b",2,9,True\n   \n\t\nid,memo,V1,V1,Class\n#2\r7\n3,,4,5,0,surplus\n3,,4,5,0'
     (headless,), headless_lines = archived(2, "unused\n1,2\n3,4")
     csv_files, csv_lines = archive_tables(
         spark,

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from txscore.frames import join_groups
 from txscore.sources.scratch import checkpoint
 
 SLICE = "slice_no"
@@ -26,6 +27,11 @@ def in_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]
     return checkpoint(frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Place the slices for windows or groups that include ``slice_no``. Hashing would pile some on one task."""
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+
+
 def running_sums(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -34,23 +40,37 @@ def running_sums(
     ``order`` must tell all rows of a group apart. A frame that is already in slices is not cut again.
     """
     sliced = frame if SLICE in frame.columns else in_slices(frame, by, order)
-    # A struct key compares nulls as equal, and lets the join and the window share one shuffle.
-    keyed = sliced.withColumn("slice_key", F.struct(*by, SLICE))
-    group = Window.partitionBy(*(f"slice_key.{name}" for name in by)).orderBy(f"slice_key.{SLICE}")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        keyed.groupBy("slice_key")
+    so_far, whole = _frames(Window.partitionBy(SLICE, *by).orderBy(*order))
+    running = (F.zeroifnull(f"before_{name}") + F.sum(name).over(so_far) for name in amounts)
+    totals = (F.zeroifnull(f"elsewhere_{name}") + F.sum(name).over(whole) for name in amounts)
+    carried = F.broadcast(_carried_sums(sliced, by, amounts))
+    return join_groups(one_task_per_slice(sliced), carried, [SLICE, *by], "left").select(
+        *sliced.drop(SLICE).columns,
+        *(value.alias(f"running_{name}") for name, value in zip(amounts, running)),
+        *(value.alias(f"total_{name}") for name, value in zip(amounts, totals)),
+    )
+
+
+def _carried_sums(sliced: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """What a group has in earlier slices and in all other slices, for the groups that span several.
+
+    Only a slice's first and last group can do so, which bounds the result at two rows per slice.
+    """
+    so_far, whole = _frames(Window.partitionBy(*by).orderBy(SLICE))
+    return (
+        sliced.groupBy(*by, SLICE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            "slice_key",
-            *(F.sum(name).over(earlier).alias(f"before_{name}") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
+            *by,
+            SLICE,
+            F.count("*").over(whole).alias("n_slices"),
+            *((F.sum(name).over(so_far) - F.col(name)).alias(f"before_{name}") for name in amounts),
+            *((F.sum(name).over(whole) - F.col(name)).alias(f"elsewhere_{name}") for name in amounts),
         )
+        .where(F.col("n_slices") > 1)
     )
-    so_far = Window.partitionBy("slice_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        keyed.join(starts, "slice_key")
-        .withColumns({f"running_{name}": F.zeroifnull(f"before_{name}") + F.sum(name).over(so_far) for name in amounts})
-        .drop("slice_key", SLICE, *(f"before_{name}" for name in amounts))
-    )
+
+
+def _frames(ordered: WindowSpec) -> tuple[WindowSpec, WindowSpec]:
+    first = Window.unboundedPreceding
+    return ordered.rowsBetween(first, Window.currentRow), ordered.rowsBetween(first, Window.unboundedFollowing)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.operators.manifests import ARRIVAL_ORDER
-from txscore.operators.ordering import SLICE, in_slices, running_sums
+from txscore.operators.ordering import SLICE, in_slices, one_task_per_slice, running_sums
 from txscore.schema import ARCHIVED, PRODUCTION
 from txscore.sources.scratch import checkpoint
 
@@ -29,7 +29,7 @@ SLICE_KEY = ["model_name", SLICE]
 RULE = ["metric", "min_delta"]
 CHALLENGE = [*RULE, "candidate_metric"]
 KEY_SCHEMA = f"model_name string, {SLICE} int"
-METRICS_SCHEMA = "metrics map<string,double>"
+METRICS_TYPE = "map<string,double>"
 
 
 def replay_promotions(nominees: DataFrame) -> DataFrame:
@@ -39,13 +39,17 @@ def replay_promotions(nominees: DataFrame) -> DataFrame:
         .withColumn("written_at", F.unix_micros("written_at"))
         .select("model_name", *ARRIVAL_ORDER, *CHALLENGE, "metrics")
     )
-    slices = in_slices(usable, ["model_name"], ARRIVAL_ORDER).groupBy(SLICE_KEY)
-    openers = slices.applyInArrow(
+    # Slicing reads its input twice, and the manifests should be parsed only once.
+    slices = one_task_per_slice(in_slices(checkpoint(usable), ["model_name"], ARRIVAL_ORDER))
+    openers = slices.groupBy(SLICE_KEY).applyInArrow(
         _openers,
-        f"{KEY_SCHEMA}, metric string, min_delta double, candidate_metric double, {METRICS_SCHEMA}, place bigint",
+        f"{KEY_SCHEMA}, metric string, min_delta double, candidate_metric double, "
+        f"metrics {METRICS_TYPE}, place bigint",
     )
-    beginnings = openers.groupBy("model_name").applyInArrow(_beginnings, f"{KEY_SCHEMA}, {METRICS_SCHEMA}")
-    decisions = slices.cogroup(beginnings.groupBy(SLICE_KEY)).applyInArrow(
+    beginnings = openers.groupBy("model_name").applyInArrow(_beginnings, f"{KEY_SCHEMA}, beginning {METRICS_TYPE}")
+    # Only the first model in a slice can have begun in an earlier one, so this is at most one row per slice.
+    inherited = F.broadcast(beginnings.where(F.col("beginning").isNotNull()))
+    decisions = slices.join(inherited, SLICE_KEY, "left").groupBy(SLICE_KEY).applyInArrow(
         _decisions,
         f"{KEY_SCHEMA}, written_at bigint, manifest_id bigint, candidate_metric double, "
         "incumbent_metric double, promotions bigint",
@@ -141,13 +145,13 @@ def _beginnings(openers: pa.Table) -> pa.Table:
             next_holder = queue.first_to_beat(queue.metrics_at(holder), start)
         beginnings.append(holder)
     metrics = queue.table["metrics"].take(pa.array(beginnings, pa.int64()))
-    return queue.table.select(SLICE_KEY).take(starts).append_column("metrics", metrics)
+    return queue.table.select(SLICE_KEY).take(starts).append_column("beginning", metrics)
 
 
-def _decisions(candidates: pa.Table, beginning: pa.Table) -> pa.Table:
+def _decisions(candidates: pa.Table) -> pa.Table:
     """Replay one slice: the bar that each candidate faced, and 1 where it was promoted."""
     queue = _Queue(candidates, ARRIVAL_ORDER)
-    incumbent = dict(beginning["metrics"][0].as_py() or ())
+    incumbent = dict(candidates["beginning"][0].as_py() or ())
     promoted = list(queue.promotions(incumbent))
     bars = np.stack([queue.bars(incumbent), *(queue.bars(queue.metrics_at(place)) for place in promoted)])
     promotions = np.bincount(np.array(promoted, dtype=int), minlength=candidates.num_rows)

@@ -14,7 +14,8 @@ from txscore.sources.deliveries import Deliveries
 
 
 def has_finite_features() -> Column:
-    return F.expr(" AND ".join(f"abs({name}) < double('Infinity')" for name in FEATURES))
+    """Only a finite number times 0 is 0. One sum generates far less code than 29 tests, which the JIT gives up on."""
+    return F.expr(" + ".join(f"{name} * 0D" for name in FEATURES)) == 0
 
 
 def usable_rows(transactions: DataFrame) -> DataFrame:

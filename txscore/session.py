@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop a checkpoint once nothing refers to it, which matters in long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Writing a few partition folders, such as train and test, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The scoring streams remember every request id, which outgrows the heap-based state store.

@@ -39,6 +39,10 @@ def restore_deliveries(csv_files: DataFrame, csv_lines: DataFrame, landing: str)
 
 
 def _unmistakable(name: str) -> Column:
-    """Quote a line that counts but that a CSV reader would skip as blank: an empty header, a lone tab."""
-    line = F.col(name)
+    """Spell a line so that a CSV reader takes it for exactly one.
+
+    A stray line break inside it becomes a visible symbol, and a line that counts but would be skipped as blank
+    (an empty header, a lone tab) is quoted.
+    """
+    line = F.translate(name, "\r\n", "\N{SYMBOL FOR CARRIAGE RETURN}\N{SYMBOL FOR LINE FEED}")
     return F.when(line.rlike(r"\A[\x00-\x20]*+\z"), F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)

@@ -77,7 +77,9 @@ def read_deliveries(spark: SparkSession, locations: Sequence[str], catalog: Data
 
 
 def read_catalog(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.schema(CATALOG_SCHEMA).parquet(f"{files.literal(landing)}/{CATALOG}/*.parquet")
+    folder = f"{landing}/{CATALOG}"
+    parts = (files.literal(f"{folder}/{name}") for name in files.entries(spark, folder))
+    return spark.read.schema(CATALOG_SCHEMA).parquet(*parts)
 
 
 def from_lines(csv_files: DataFrame, csv_lines: DataFrame) -> Deliveries:

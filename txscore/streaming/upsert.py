@@ -32,11 +32,11 @@ def track_current_metrics(
 def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, n_buckets: int) -> None:
     if is_applied(table, batch_id):
         return
-    bucket = F.pmod(F.xxhash64("run_id"), F.lit(n_buckets))
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(n_buckets)).cast("int")
     touched = batch.agg(F.collect_set(bucket)).first()[0]
     # The batch is reduced first, so one shuffle by bucket then serves both the merge and the write.
     rivals = current_metrics(batch).unionByName(table.read(batch_id, touched)).withColumn(BUCKET, bucket)
-    table.commit(current_metrics(rivals.repartition(n_buckets, BUCKET), BUCKET), batch_id + 1)
+    table.commit(current_metrics(rivals.repartitionById(n_buckets, BUCKET), BUCKET), batch_id + 1)
 
 
 def current_metrics_table(spark: SparkSession, folder: str) -> VersionedTable:
