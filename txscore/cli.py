@@ -24,6 +24,7 @@ from txscore.session import build_session
 from txscore.settings import Settings, load_settings
 from txscore.sources.deliveries import CATALOG_SCHEMA
 from txscore.sources.tables import SCHEMAS, read_as
+from txscore.sources.versioned import VersionedTable
 from txscore.streaming.batches import read_inbox
 from txscore.streaming.ingest import ingest_lines
 from txscore.streaming.monitors import track_class_balance, track_outcomes
@@ -49,6 +50,7 @@ OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, then show the table that it returns or wait for the stream that it starts."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "queries":
@@ -229,7 +231,11 @@ def _settings(args: Namespace, defaults: Settings = Settings()) -> Settings:
 
 
 def _table(spark: SparkSession, path: str | None, layout: str) -> DataFrame | None:
-    return read_as(spark, path, layout) if path else None
+    """An optional table: plain Parquet, or one that a stream or another workspace keeps in revisions."""
+    if not path:
+        return None
+    revised = VersionedTable(spark, path, SCHEMAS[layout])
+    return revised.read() if revised.revision() else read_as(spark, path, layout)
 
 
 def _inbox(spark: SparkSession, args: Namespace, layout: str) -> DataFrame:

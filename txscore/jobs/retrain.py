@@ -25,7 +25,7 @@ from txscore.jobs.tune import load_trials, tune
 from txscore.jobs.workspace import Workspace
 from txscore.settings import Settings
 from txscore.sources import files
-from txscore.sources.scratch import checkpoint
+from txscore.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ STAGES = {
 
 @dataclass(frozen=True)
 class StageResult:
+    """Whether a stage ``ran`` or was ``skipped``, and the rows that its stored output covers."""
+
     stage: str
     action: str
     n_rows: int
@@ -122,7 +124,7 @@ class Retraining:
                 ingest(workspace, settings.ingest)
             case "preprocess":
                 # The split goes over its input several times; parse the CSV only once.
-                preprocess(workspace, checkpoint(load_snapshot(workspace)), settings.preprocess)
+                preprocess(workspace, materialize(load_snapshot(workspace)), settings.preprocess)
             case "tune":
                 tune(workspace, settings.model_name, settings.tune)
             case "train":

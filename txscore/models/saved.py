@@ -22,6 +22,8 @@ from txscore.sources.tables import SAVED_MODEL_SCHEMA
 
 @dataclass(frozen=True)
 class Scaler:
+    """A model sees an amount as (amount - amount_mean) / amount_scale."""
+
     amount_mean: float
     amount_scale: float
 

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.frames import MAX_BROADCAST_BYTES, broadcast_if_small, join_groups
-from txscore.functions.arrays import even_shares, names_where
+from txscore.functions.arrays import names_where
 from txscore.functions.numeric import finite_or_null, holds, is_binary, is_finite, ratio
 from txscore.operators.ordering import running_sums
+from txscore.operators.sketches import sketch_quantiles
 from txscore.schema import FAMILIES, LABEL, METRICS
 
 # Each outcome as (true label, predicted label).
@@ -24,15 +25,16 @@ LEADER_TOLERANCE = 1e-9
 REPORT_DECIMALS = 5
 
 
-def decided_rows(predictions: DataFrame) -> DataFrame:
+def _decided_rows(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_binary(LABEL) & is_binary("prediction"))
 
 
-def scored_rows(predictions: DataFrame) -> DataFrame:
+def _scored_rows(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_binary(LABEL) & is_finite("score"))
 
 
 def outcome_counts(prediction: str = "prediction") -> dict[str, Column]:
+    """The aggregates for tp, fp, fn and tn."""
     return {
         name: F.count_if((F.col(LABEL) == truth) & (F.col(prediction) == predicted))
         for name, (truth, predicted) in OUTCOMES.items()
@@ -51,14 +53,14 @@ def threshold_rates(tp: Column, fp: Column, fn: Column, tn: Column) -> dict[str,
 
 def confusion(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Outcome counts and the rates that follow from them. This also works on a stream."""
-    counts = decided_rows(predictions).groupBy(*by).agg(*_named(outcome_counts()))
+    counts = _decided_rows(predictions).groupBy(*by).agg(*_named(outcome_counts()))
     return counts.withColumns(threshold_rates(*map(F.col, OUTCOMES)))
 
 
 def curves(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """The outcome of flagging every score at or above each distinct score: ROC and precision-recall curves."""
     tp, fp = F.col("running_fraud"), F.col("running_legit")
-    return _score_steps(scored_rows(predictions), by).select(
+    return _score_steps(_scored_rows(predictions), by).select(
         *by,
         F.col("score").alias("threshold"),
         tp.alias("tp"),
@@ -71,13 +73,13 @@ def curves(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def ranking_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Class sizes, exact ROC AUC (null with one class) and exact average precision (0 without fraud)."""
-    return _score_steps(scored_rows(predictions), by).groupBy(*by).agg(*_named(_class_sizes() | _areas()))
+    return _score_steps(_scored_rows(predictions), by).groupBy(*by).agg(*_named(_class_sizes() | _areas()))
 
 
 def all_metrics(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Outcome counts and all six metrics from one scan. A row without a finite score ranks by its prediction."""
     score = F.coalesce(finite_or_null("score"), F.col("prediction").cast("double"))
-    steps = _score_steps(decided_rows(predictions).withColumn("score", score), by, *_named(outcome_counts()))
+    steps = _score_steps(_decided_rows(predictions).withColumn("score", score), by, *_named(outcome_counts()))
     outcomes = {name: F.sum(name) for name in OUTCOMES}
     figures = {"n_rows": sum(outcomes.values())} | outcomes | threshold_rates(**outcomes) | _areas()
     return steps.groupBy(*by).agg(*_named(figures))
@@ -90,10 +92,10 @@ def approximate_ranking_metrics(predictions: DataFrame, by: Sequence[str], band_
     are counted apart. Only the order within a band is unknown, and each holds a tiny share of the fraud
     however the scores bunch. With 1024 bands both figures are within 0.005.
     """
-    rows = scored_rows(predictions).select(*by, LABEL, "score")
+    rows = _scored_rows(predictions).select(*by, LABEL, "score")
     n_bands = 1 << band_bits
-    quantiles = F.array_distinct(F.percentile_approx("score", even_shares(n_bands), 10 * n_bands))
-    cuts = rows.where(F.col(LABEL) == 1).groupBy(*by).agg(quantiles.alias("cuts"))
+    fraud_scores = sketch_quantiles(rows.where(F.col(LABEL) == 1), "score", by, n_bands)
+    cuts = fraud_scores.select(*by, F.array_distinct("quantiles").alias("cuts"))
     banded = join_groups(rows, broadcast_if_small(cuts, MAX_BROADCAST_BYTES // (8 * n_bands)), by, "left")
 
     # A binary search, unrolled so that it stays in generated code: ``band`` ends as the cuts at or below.

@@ -11,16 +11,13 @@ from txscore.frames import broadcast_if_small, join_groups
 from txscore.functions.numeric import is_binary, is_finite
 from txscore.operators.features import feature_name, feature_values
 from txscore.operators.ordering import in_slices, running_sums
+from txscore.operators.sketches import sketch_quantiles
 from txscore.schema import AMOUNT, FEATURES, LABEL
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
 FENCE_DECIMALS = 6
 
-# For a KLL sketch of this size, a rank error of 0.001 lies seven standard deviations out. It is more than twice
-# as fast as ``percentile_approx`` at that error.
-SKETCH_SIZE = 8192
-
 
 def labelled_amounts(transactions: DataFrame) -> DataFrame:
     """The rows with a finite amount and a label, now an integer, of 0 or 1."""
@@ -64,24 +61,13 @@ def outliers(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 def approximate_quartiles(transactions: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Quartiles of every feature per class from mergeable sketches, in one scan. Counts and ranges are exact."""
-    sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
-    return (
-        feature_values(transactions, columns)
-        .groupBy("feature_no", LABEL)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES.values()))).alias("quartiles"),
-            F.max("value").alias("max_value"),
-        )
-        .select(
-            feature_name(columns),
-            LABEL,
-            "n_values",
-            "min_value",
-            *(F.col("quartiles")[position].alias(name) for position, name in enumerate(QUARTILES)),
-            "max_value",
-        )
+    return sketch_quantiles(feature_values(transactions, columns), "value", ["feature_no", LABEL], n_parts=4).select(
+        feature_name(columns),
+        LABEL,
+        "n_values",
+        "min_value",
+        *(F.col("quantiles")[position].alias(name) for position, name in enumerate(QUARTILES)),
+        "max_value",
     )
 
 

@@ -78,14 +78,20 @@ def snapshot_sink(spark: SparkSession, tables: str, output: str | None = None) -
     return snapshot.read_snapshot(spark, path)
 
 
-def document_sink(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Write every transaction as a JSON document and read the documents back."""
-    path = f"{output or new_folder(spark, 'export')}/documents"
-    transactions = spread(read_table(spark, tables, "card_txns"))
-    n_documents = documents.write_documents(documents.table_documents(transactions), path)
-    log.info("wrote %d documents to %s", n_documents, path)
+def document_sink(
+    spark: SparkSession, tables: str, output: str | None = None, connect: documents.Connect | None = None
+) -> DataFrame:
+    """Export every transaction as a JSON document, to a folder that is then read back or to the caller's store."""
+    exported = documents.table_documents(spread(read_table(spark, tables, "card_txns")))
+    if connect:
+        n_documents = documents.insert_documents(exported, connect)
+    else:
+        path = f"{output or new_folder(spark, 'export')}/documents"
+        n_documents = documents.write_documents(exported, path)
+        exported = documents.read_documents(spark, path)
+    log.info("exported %d documents", n_documents)
     keys = F.from_json("document", "id bigint, model_name string, booked_at timestamp, amount double")
-    return documents.read_documents(spark, path).withColumn("keys", keys).select("keys.*", "document")
+    return exported.withColumn("keys", keys).select("keys.*", "document")
 
 
 def document_reload(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

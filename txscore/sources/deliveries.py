@@ -77,6 +77,7 @@ def read_deliveries(spark: SparkSession, locations: Sequence[str], catalog: Data
 
 
 def read_catalog(spark: SparkSession, landing: str) -> DataFrame:
+    """The catalog kept in a landing folder: one row per delivery, ``entry`` being its name in that folder."""
     folder = f"{landing}/{CATALOG}"
     parts = (files.literal(f"{folder}/{name}") for name in files.entries(spark, folder))
     return spark.read.schema(CATALOG_SCHEMA).parquet(*parts)

@@ -6,6 +6,8 @@ Here new rows go to a fresh folder and count only once a numbered revision file
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections import deque
 from collections.abc import Iterable
 
@@ -29,8 +31,13 @@ class VersionedTable:
         self._recently_used: deque[set[str]] = deque(maxlen=KEPT_REVISIONS)
 
     def revision(self) -> int:
-        names = files.entries(self.spark, f"{self.path}/revisions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The latest revision. Numbers have no gaps, so a few probes find it without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._revision_file(number))
+
+        beyond = next(filter(is_free, (1 << bit for bit in itertools.count())))
+        return bisect.bisect_left(range(1, beyond), True, key=is_free)
 
     def read(self, revision: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
         """The rows of a revision, by default the latest; of a bucketed table, optionally only some buckets."""
@@ -42,14 +49,14 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def commit(self, frame: DataFrame, revision: int) -> None:
-        """Publish ``frame`` as ``revision``, which fails if another writer has taken that number.
+        """Publish ``frame`` as the next ``revision``, which fails if another writer has taken that number.
 
         A frame with a ``bucket`` column replaces only the buckets that it holds; any other, the whole table.
         """
-        folder = files.OwnFolder(self.spark, self.path, "rows")
+        earlier, folder = self._parts(revision - 1), files.OwnFolder(self.spark, self.path, "rows")
         if BUCKET in frame.columns:
             frame.write.parquet(folder.path, partitionBy=BUCKET)
-            parts = self._parts(revision - 1) | dict.fromkeys(files.entries(self.spark, folder.path), folder.name)
+            parts = earlier | dict.fromkeys(files.entries(self.spark, folder.path), folder.name)
         else:
             frame.write.parquet(folder.path)
             parts = {"": folder.name}

@@ -48,6 +48,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def append_batch(frame: DataFrame, path: str, batch_id: int) -> None:
+    """Add a batch's rows to the Parquet table at ``path``, in place of any from an earlier attempt."""
     frame.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
 
 

@@ -52,10 +52,12 @@ def track_outcomes(predictions: DataFrame, folder: str, trigger: Trigger = None)
 
 
 def class_balance_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that ``track_class_balance`` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/class_balance", BALANCE_SCHEMA)
 
 
 def outcomes_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that ``track_outcomes`` keeps in ``folder``."""
     return VersionedTable(spark, f"{folder}/outcomes", OUTCOMES_SCHEMA)
 
 

@@ -55,6 +55,7 @@ def score_with_live_versions(
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record that a scoring stream has answered so far."""
     return read_batches(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA)
 
 

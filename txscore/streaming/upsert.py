@@ -30,6 +30,7 @@ def track_current_metrics(
 
 
 def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, n_buckets: int) -> None:
+    """Merge one batch of logged metrics into the table, unless that was already done."""
     if is_applied(table, batch_id):
         return
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(n_buckets)).cast("int")
