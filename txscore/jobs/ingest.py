@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.frames import broadcast_if_small, in_parallel
@@ -15,12 +15,13 @@ from txscore.operators.validation import delivery_verdicts
 from txscore.schema import CANONICAL_COLUMNS, CANONICAL_FIELDS, ID, REQUIRED_COLUMNS
 from txscore.settings import IngestSettings
 from txscore.sources.deliveries import as_transactions, read_deliveries
-from txscore.sources.documents import delivery_documents, read_documents, write_documents
+from txscore.sources.documents import delivery_documents, read_delivery_documents, write_delivery_documents
 from txscore.sources.scratch import materialize
-from txscore.sources.snapshot import read_snapshot, write_snapshot
+from txscore.sources.snapshot import read_snapshot, write_delivery_snapshots
 from txscore.sources.tables import store_json
 
 STAGE = "ingest"
+SNAPSHOT = "snapshot"
 
 # id is optional, so valid deliveries come in two canonical layouts. Each has its own snapshot folder.
 LAYOUTS = {"with_id": CANONICAL_COLUMNS, "without_id": REQUIRED_COLUMNS}
@@ -40,44 +41,50 @@ def ingest(workspace: Workspace, settings: IngestSettings, arrivals: DataFrame |
     verdicts = materialize(delivery_verdicts(deliveries))
     valid = broadcast_if_small(verdicts.where("is_valid"))
 
-    def snapshot(layout: str) -> int:
+    def snapshot(layout: str) -> None:
         fitting = valid.where(F.array_contains("header", ID) == (ID in LAYOUTS[layout]))
         rows = as_transactions(deliveries.rows.join(fitting, "file_id", "left_semi"), "file_id")
-        laid_out, path = rows.select("file_id", *LAYOUTS[layout]), workspace.path(STAGE, "snapshot", layout)
-        return write_snapshot(laid_out, path, per_delivery=True, keep_others=keep_others)
+        path = workspace.path(STAGE, SNAPSHOT, layout)
+        write_delivery_snapshots(rows.select("file_id", *LAYOUTS[layout]), path, keep_others=keep_others)
 
-    def documents() -> int:
-        if not store:
+    def documents() -> None:
+        if store:
+            write_delivery_documents(delivery_documents(deliveries.rows, valid), store, keep_others=keep_others)
+        else:
             log.warning("no document store is configured, so no documents are written")
-            return 0
-        return write_documents(delivery_documents(deliveries.rows, valid), store, keep_others=keep_others)
 
     workspace.begin(STAGE)
-    n_documents, *snapshot_rows = in_parallel(spark, documents, *(partial(snapshot, layout) for layout in LAYOUTS))
+    in_parallel(spark, documents, *(partial(snapshot, layout) for layout in LAYOUTS))
     report = store_json(_report(workspace, verdicts, store), workspace.path(STAGE, "report"))
-    workspace.finish(STAGE, snapshot_rows=sum(snapshot_rows), n_documents=n_documents)
+    totals = report.agg(
+        F.count("*").alias("deliveries"),
+        F.count_if("is_valid").alias("valid_deliveries"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("snapshot_rows", "n_documents")),
+    ).first()
+    if totals.valid_deliveries < totals.deliveries:
+        log.warning("only %d of %d deliveries are valid; see the report", totals.valid_deliveries, totals.deliveries)
+    workspace.finish(STAGE, **totals.asDict())
     return report
 
 
 def load_snapshot(workspace: Workspace) -> DataFrame:
     """The pooled rows of all deliveries that were ingested."""
-    workspace.summary(STAGE)
-    return _stored_snapshot(workspace).select(*CANONICAL_COLUMNS)
+    return _read_layouts(workspace.spark, workspace.output(STAGE, SNAPSHOT)).select(*CANONICAL_COLUMNS)
 
 
-def _stored_snapshot(workspace: Workspace) -> DataFrame:
+def _read_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
     with_id, without_id = (
-        read_snapshot(workspace.spark, workspace.path(STAGE, "snapshot", layout), columns, per_delivery=True)
-        for layout, columns in LAYOUTS.items()
+        read_snapshot(spark, f"{snapshot}/{layout}", columns, per_delivery=True) for layout, columns in LAYOUTS.items()
     )
     return with_id.unionByName(without_id, allowMissingColumns=True)
 
 
 def _report(workspace: Workspace, verdicts: DataFrame, store: str | None) -> DataFrame:
     """The verdicts, with what the stored output really holds of each delivery."""
-    stored = _stored_snapshot(workspace).select("file_id", F.lit(False).alias("is_document"))
+    snapshot = _read_layouts(workspace.spark, workspace.path(STAGE, SNAPSHOT))
+    stored = snapshot.select("file_id", F.lit(False).alias("is_document"))
     if store:
-        stored = stored.union(read_documents(workspace.spark, store, per_delivery=True).select("file_id", F.lit(True)))
+        stored = stored.union(read_delivery_documents(workspace.spark, store).select("file_id", F.lit(True)))
     counts = stored.groupBy("file_id").agg(
         F.count_if("is_document").alias("n_documents"), F.count_if(~F.col("is_document")).alias("snapshot_rows")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from txscore.jobs.ingest import ingest
 from txscore.jobs.workspace import Workspace
 from txscore.operators import validation
 from txscore.plans.inputs import read_archive, restore_landing
-from txscore.schema import ID, LABEL_FIELD
+from txscore.schema import ID, LABEL_FIELD, REQUIRED_FIELDS
 from txscore.settings import IngestSettings
 from txscore.sources import deliveries, documents, snapshot
 from txscore.sources.scratch import materialize, new_folder
@@ -29,9 +30,9 @@ def ingest_job(spark: SparkSession, tables: str, output: str | None = None) -> D
     return report.select("file_id", "is_valid", "n_rows", "n_documents", "snapshot_rows", "snapshot_header")
 
 
-def csv_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Read CSV files of differing layouts into one typed table, binding columns by name."""
-    scanned = deliveries.read_deliveries(spark, [restore_landing(spark, tables)])
+def csv_scan(spark: SparkSession, tables: str, locations: Sequence[str] = ()) -> DataFrame:
+    """Read CSV files of differing layouts, from the first location that exists, into one typed table."""
+    scanned = deliveries.read_deliveries(spark, locations or [restore_landing(spark, tables)])
     return deliveries.as_transactions(scanned.rows, "file_id")
 
 
@@ -40,9 +41,9 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.as_transactions(deliveries.preview(*read_archive(spark, tables)), "file_id", "line_no")
 
 
-def validate_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+def validate_deliveries(spark: SparkSession, tables: str, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Report each delivery's missing columns, columns with gaps and invalid labels."""
-    verdicts = validation.delivery_verdicts(deliveries.from_lines(*read_archive(spark, tables)))
+    verdicts = validation.delivery_verdicts(deliveries.from_lines(*read_archive(spark, tables)), required)
     return verdicts.select(
         "file_id", "n_rows", "missing_columns", "null_columns", "bad_label_rows", "errors", "is_valid"
     )

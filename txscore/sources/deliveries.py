@@ -8,7 +8,9 @@ through the header of its own delivery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from txscore.sources.scratch import materialize
 CATALOG = "_catalog"
 CATALOG_SCHEMA = "file_id bigint, entry string, file_name string, model_name string, delivered_at timestamp"
 MAX_CELLS_PER_LINE = 1 << 17
+HEADER_READERS = 8
 
 
 @dataclass(frozen=True)
@@ -67,9 +70,11 @@ def read_deliveries(spark: SparkSession, locations: Sequence[str], catalog: Data
             local_table(spark, [], "file_id bigint, line_text string"),
         )
 
-    paths = [files.require(spark, f"{location}/{item['entry']}", "deliver it or unlist it") for item in listed]
-    headed = [{**item, "header_line": files.first_line(spark, path)} for item, path in zip(listed, paths)]
-    width = 1 + max((item["header_line"] or "").count(",") for item in headed)
+    paths = [f"{location}/{item['entry']}" for item in listed]
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        header_lines = list(pool.map(partial(_header_line, spark), paths))
+    headed = [{**item, "header_line": line} for item, line in zip(listed, header_lines)]
+    width = 1 + max((line or "").count(",") for line in header_lines)
     deliveries = with_header(local_table(spark, headed, f"{CATALOG_SCHEMA}, header_line string"))
     cells = _scan_cells(spark, paths, width, files.depth(spark, location))
     cells = cells.join(broadcast_if_small(deliveries.select("entry", "file_id")), "entry").drop("entry")
@@ -118,7 +123,12 @@ def _numbered(names: Sequence[str]) -> list[dict]:
     return [{"file_id": number, "entry": name, "file_name": name} for number, name in enumerate(names, 1)]
 
 
+def _header_line(spark: SparkSession, path: str) -> str | None:
+    return files.first_line(spark, files.require(spark, path, "deliver it or take it off the catalog"))
+
+
 def _scan_cells(spark: SparkSession, paths: Sequence[str], width: int, landing_depth: int) -> DataFrame:
+    """The first ``width`` cells of every line after the headers, with the landing folder's ``entry`` that holds it."""
     names = [f"cell_{position}" for position in range(width)]
     scan = spark.read.csv(
         [files.literal(path) for path in paths],

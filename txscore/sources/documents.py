@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.frames import broadcast_if_small, local_table
@@ -16,6 +16,7 @@ from txscore.functions.numeric import finite_or_null
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import FEATURE_FIELDS, ID, LABEL, LABEL_FIELD
 from txscore.sources import files
+from txscore.sources.tables import replacing
 
 INSERT_BATCH_SIZE = 1000
 LOAD_MODES = ("replace", "append")
@@ -56,25 +57,23 @@ def delivery_documents(rows: DataFrame, valid: DataFrame) -> DataFrame:
     return rows.join(layouts, "file_id").select("file_id", document.alias("document"))
 
 
-def write_documents(documents: DataFrame, path: str, *, keep_others: bool = False) -> int:
-    """Replace the JSON lines at ``path`` and return how many were written.
+def write_documents(documents: DataFrame, path: str) -> int:
+    """Replace the JSON lines at ``path`` and return how many were written."""
+    replacing(documents).text(path)
+    return documents.count()
 
-    Columns beside ``document`` become partition folders. With ``keep_others``, only the partitions that
-    receive documents are replaced.
-    """
-    written = Observation()
-    (
-        documents.observe(written, F.count("*").alias("n_documents"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(*documents.drop("document").columns)
-        .text(path)
-    )
-    return written.get["n_documents"]
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("document string").text(path)
 
 
-def read_documents(spark: SparkSession, path: str, *, per_delivery: bool = False) -> DataFrame:
-    schema = "document string, file_id bigint" if per_delivery else "document string"
+def write_delivery_documents(documents: DataFrame, path: str, *, keep_others: bool) -> None:
+    """Replace JSON lines that have a folder per file_id. With ``keep_others``, absent deliveries stay as they are."""
+    replacing(documents, ["file_id"], keep_others=keep_others).text(path)
+
+
+def read_delivery_documents(spark: SparkSession, path: str) -> DataFrame:
+    schema = "document string, file_id bigint"
     # Without any partition folder, Spark would look for file_id inside the text files and refuse the schema.
     return spark.read.schema(schema).text(path) if files.entries(spark, path) else local_table(spark, [], schema)
 
@@ -121,14 +120,16 @@ def load_collections(rows: DataFrame, valid: DataFrame, path: str, mode: str) ->
     loads = broadcast_if_small(loads)
     # Every load leaves a receipt, a row without a document, so that an empty load still replaces its folder.
     receipts = loads.select("file_id", "model_name")
-    (
+    loaded = (
         delivery_documents(rows, loads)
         .join(receipts, "file_id")
         .unionByName(receipts, allowMissingColumns=True)
         .withColumn("collection", F.sha2("model_name", 256))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite" if mode == "replace" else "append", partitionBy="collection")
     )
+    if mode == "replace":
+        replacing(loaded, ["collection"], keep_others=True).parquet(path)
+    else:
+        loaded.write.parquet(path, mode="append", partitionBy="collection")
 
 
 def load_summary(valid: DataFrame) -> DataFrame:

@@ -4,39 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.functions.numeric import nan_to_null
 from txscore.schema import CANONICAL_COLUMNS, FIELD_OF, ID
+from txscore.sources.tables import replacing
 
 
-def canonical_columns(frame: DataFrame) -> list[str]:
-    """The canonical columns that a table has, in canonical order."""
-    return [name for name in CANONICAL_COLUMNS if name in frame.columns]
+def write_snapshot(frame: DataFrame, path: str) -> int:
+    """Replace the snapshot at ``path`` and return the number of rows written."""
+    frame.select(canonical_cells(frame)).write.csv(path, mode="overwrite", header=True)
+    return frame.count()
 
 
-def write_snapshot(frame: DataFrame, path: str, *, per_delivery: bool = False, keep_others: bool = False) -> int:
-    """Replace the snapshot at ``path`` and return the number of rows written. Null and NaN are empty cells.
+def write_delivery_snapshots(frame: DataFrame, path: str, *, keep_others: bool) -> None:
+    """Replace a snapshot that has a folder per file_id. With ``keep_others``, absent deliveries stay as they are."""
+    writer = replacing(frame.select("file_id", *canonical_cells(frame)), ["file_id"], keep_others=keep_others)
+    writer.csv(path, header=True)
 
-    ``per_delivery`` gives each file_id its own folder. With ``keep_others``, deliveries that are not in
-    ``frame`` then stay as they are.
-    """
-    partitions = ["file_id"] if per_delivery else []
+
+def canonical_cells(frame: DataFrame) -> list[Column]:
+    """The canonical columns that a table has, in order and under their CSV names. NaN becomes an empty cell."""
     types = dict(frame.dtypes)
-    cells = (
+    return [
         (nan_to_null(name) if types[name] == "double" else F.col(name)).alias(FIELD_OF[name])
-        for name in canonical_columns(frame)
-    )
-    written = Observation()
-    (
-        frame.select(*partitions, *cells)
-        .observe(written, F.count("*").alias("n_rows"))
-        .write.partitionBy(*partitions)
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .csv(path, mode="overwrite", header=True)
-    )
-    return written.get["n_rows"]
+        for name in CANONICAL_COLUMNS
+        if name in types
+    ]
 
 
 def read_snapshot(

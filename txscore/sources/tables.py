@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import REQUIRED_COLUMNS
@@ -57,15 +57,21 @@ def read_as(spark: SparkSession, path: str, layout: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[layout]).parquet(path)
 
 
+def replacing(frame: DataFrame, partition_by: Sequence[str] = (), *, keep_others: bool = False) -> DataFrameWriter:
+    """A writer that replaces its whole target or, with ``keep_others``, only the partitions that it has rows for."""
+    writer = frame.write.mode("overwrite").partitionBy(*partition_by)
+    return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+
+
 def store_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    replacing(frame, partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def store_json(frame: DataFrame, path: str) -> DataFrame:
     """Replace the JSON lines at ``path`` and return them as stored."""
-    frame.write.options(**JSON_OUTPUT).json(path, mode="overwrite")
+    replacing(frame).options(**JSON_OUTPUT).json(path)
     return frame.sparkSession.read.schema(frame.schema).json(path, mode="FAILFAST")
 
 

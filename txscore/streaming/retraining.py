@@ -56,13 +56,16 @@ def read_retrainings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_arrivals(retraining: Retraining, arrivals: DataFrame) -> dict[str, int]:
-    new = ingest(retraining.workspace, retraining.settings.ingest, arrivals.distinct()).agg(
-        F.count("*").alias("new_deliveries"),
-        F.count_if("is_valid").alias("valid_deliveries"),
-        F.zeroifnull(F.sum("snapshot_rows")).alias("new_rows"),
-    )
+    """Add the arrivals to the snapshot, and count them and the pool that they join."""
+    ingest(retraining.workspace, retraining.settings.ingest, arrivals.distinct())
+    new = retraining.workspace.summary("ingest")
     class_sizes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
     pool = load_snapshot(retraining.workspace).agg(
         F.count("*").alias("pooled_rows"), F.least(*class_sizes).alias("rarer_class_rows")
     )
-    return new.first().asDict() | pool.first().asDict()
+    return {
+        "new_deliveries": new["deliveries"],
+        "valid_deliveries": new["valid_deliveries"],
+        "new_rows": new["snapshot_rows"],
+        **pool.first().asDict(),
+    }
