@@ -9,21 +9,23 @@ from txscore.frames import broadcast_if_small, in_parallel
 from txscore.functions.csv_text import is_blank
 from txscore.sources.deliveries import CATALOG
 
+MAX_LINES_PER_PART = 500_000
+
 
 def restore_deliveries(csv_files: DataFrame, csv_lines: DataFrame, landing: str) -> str:
     """Write every listed delivery as headered CSV under ``landing``, a new folder, and return that folder.
 
-    A delivery gets one part file per input split that holds some of its lines, each part starting with the
-    header, so a huge delivery is written by many tasks.
+    A large delivery is dealt over several part files, each starting with the header, so many tasks write it.
     """
-    lines = csv_lines.withColumn("part", F.spark_partition_id()).where(~is_blank(F.col("line_text")))
-    first_parts = csv_files.select("file_id", F.lit(0).alias("part"))
-    headers = csv_files.select("file_id", F.coalesce("header_line", F.lit("")).alias("header_line"))
+    # One row without a line per delivery sees to it that even an empty one gets a file.
+    lines = csv_lines.where(~is_blank(F.col("line_text"))).unionByName(
+        csv_files.select("file_id"), allowMissingColumns=True
+    )
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
     text = F.concat_ws("\n", F.when(opens_part, _unmistakable("header_line")), _unmistakable("line_text"))
     parts = (
-        lines.unionByName(first_parts, allowMissingColumns=True)
-        .join(broadcast_if_small(headers), "file_id")
+        lines.join(broadcast_if_small(_headers_and_part_counts(csv_files, csv_lines)), "file_id")
+        .withColumn("part", F.pmod(F.xxhash64("line_no"), "n_parts"))
         .withColumn("text", text)
         .sortWithinPartitions("file_id", "part", "line_no")
         .select("file_id", "part", "text")
@@ -38,6 +40,16 @@ def restore_deliveries(csv_files: DataFrame, csv_lines: DataFrame, landing: str)
     return landing
 
 
+def _headers_and_part_counts(csv_files: DataFrame, csv_lines: DataFrame) -> DataFrame:
+    """Enough parts per delivery that none is oversized or holds more than a core's share of the archive."""
+    cores = csv_files.sparkSession.sparkContext.defaultParallelism
+    lines_per_part = min(MAX_LINES_PER_PART, 1 + csv_lines.count() // cores)
+    n_parts = F.greatest(F.ceil(F.col("count") / lines_per_part), F.lit(1))
+    return csv_files.join(csv_lines.groupBy("file_id").count(), "file_id", "left").select(
+        "file_id", F.coalesce("header_line", F.lit("")).alias("header_line"), n_parts.alias("n_parts")
+    )
+
+
 def _unmistakable(name: str) -> Column:
     """Spell a line so that a CSV reader takes it for exactly one.
 
