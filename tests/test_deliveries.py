@@ -11,7 +11,14 @@ from txscore.functions.csv_text import cell_integer, cell_label, cell_number, sp
 from txscore.operators.validation import delivery_verdicts
 from txscore.schema import CANONICAL_COLUMNS, FEATURE_FIELDS, FEATURES, REQUIRED_COLUMNS, REQUIRED_FIELDS
 from txscore.sources.archive import restore_deliveries
-from txscore.sources.deliveries import CATALOG_SCHEMA, as_transactions, from_lines, preview, read_deliveries
+from txscore.sources.deliveries import (
+    CATALOG_SCHEMA,
+    as_transactions,
+    from_lines,
+    landing_fingerprint,
+    preview,
+    read_deliveries,
+)
 
 
 def applied(spark, function, texts):
@@ -77,6 +84,14 @@ def test_a_listed_delivery_must_exist(spark, tmp_path):
         read_deliveries(spark, [str(tmp_path)], catalog)
 
 
+def test_listing_a_delivery_changes_the_landing_folders_fingerprint(spark, tmp_path):
+    (tmp_path / "late.csv").write_text(csv_text([txn(1)]))
+    before = landing_fingerprint(spark, [str(tmp_path)])
+    local_table(spark, [{"file_id": 7, "entry": "late.csv"}], CATALOG_SCHEMA).write.parquet(f"{tmp_path}/_catalog")
+    assert landing_fingerprint(spark, [str(tmp_path)]) != before
+    assert values_of(read_deliveries(spark, [str(tmp_path)]).rows, "file_id") == [(7,)]
+
+
 def test_an_empty_folder_has_no_deliveries_and_an_empty_file_is_invalid(spark, tmp_path):
     assert delivery_verdicts(read_deliveries(spark, [str(tmp_path)])).count() == 0
     (tmp_path / "empty.csv").touch()

@@ -11,6 +11,7 @@ from txscore.frames import local_table
 from txscore.jobs.preprocess import load_scaler, load_side, preprocess
 from txscore.jobs.workspace import Workspace
 from txscore.operators import sampling, scaling
+from txscore.operators.quotas import Draw, share_of, with_quotas
 from txscore.operators.sampling import TuningShares, issue_tickets
 
 
@@ -35,6 +36,22 @@ def test_stratified_sizes_are_exact(spark, sizes, share, test_size):
     assert class_counts(split) == {"test": test, "train": list(np.subtract(sizes, test))}
 
 
+def test_quotas_are_exact_for_tiny_and_for_enormous_pools(spark):
+    sizes = [(legit, fraud) for legit in range(1, 25) for fraud in range(25)]
+    sizes += [(360_000_000_007, 40_000_000_003), (10**15 + 1, 10**15 + 1)]
+    records = [{"legit": legit, "fraud": fraud, "left": legit + fraud, "left_fraud": fraud} for legit, fraud in sizes]
+    pools = local_table(spark, records, "legit bigint, fraud bigint, left bigint, left_fraud bigint")
+    _, quotas = with_quotas(pools, [Draw("test", share_of(0.2, round_up=True))], is_fraud=F.lit(True))
+    expected = [(*pair, brute_force.quotas(pair, (sum(pair) + 4) // 5)[1]) for pair in sizes]
+    assert values_of(quotas, "legit", "fraud", "quota_test") == expected
+
+
+def test_the_number_of_buckets_does_not_change_a_draw(spark):
+    rows = labelled(spark, 900, 300)
+    few, many = (sampling.split_train_test(issue_tickets(rows.repartition(n).checkpoint())) for n in (1, 260))
+    assert values_of(few) == values_of(many)
+
+
 def test_a_draw_depends_on_the_seed_but_not_on_order_or_partitioning(spark, many_partitions):
     def drawn(frame, seed):
         split = sampling.split_train_test(issue_tickets(frame, seed))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.frames import broadcast_if_small, in_parallel
+from txscore.frames import broadcast_if_small, in_parallel, spread
 from txscore.functions.arrays import names_where
 from txscore.operators.requests import distinct_requests, judge_requests, parse_requests
 from txscore.operators.scoring import VERSION_KEY, Scorer, answer_requests, score_transactions, unanswered
@@ -21,8 +21,9 @@ from txscore.sources.tables import store_json, store_parquet
 def predict_requests(requests: DataFrame, versions: DataFrame, folder: str) -> DataFrame:
     """Write a JSON response for each request that can be answered, quarantine the rest, and return them all."""
     scorer = Scorer.for_stage(versions)
-    judged = judge_requests(parse_requests(distinct_requests(requests)))
-    answers = materialize(answer_requests(judged.join(scorer.available, "model_name", "left"), scorer))
+    judged = judge_requests(parse_requests(spread(requests))).join(scorer.available, "model_name", "left")
+    # Redeliveries are dropped after scoring, so that the short answers are shuffled and not the payloads.
+    answers = materialize(distinct_requests(answer_requests(judged, scorer)))
     predictions = F.arrays_zip(F.col("labels").alias("label"), F.col("probabilities").alias("probability"))
     responses = answers.where(F.col("status") == "ok").select(
         "request_id", "model_name", F.col("version_no").alias("model_version"), predictions.alias("predictions")

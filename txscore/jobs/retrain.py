@@ -25,6 +25,7 @@ from txscore.jobs.tune import load_trials, tune
 from txscore.jobs.workspace import Workspace
 from txscore.settings import Settings
 from txscore.sources import files
+from txscore.sources.deliveries import landing_fingerprint
 from txscore.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -114,7 +115,7 @@ class Retraining:
     def _fingerprint(self, name: str) -> str | None:
         spark = self.workspace.spark
         if name == "deliveries":
-            return files.fingerprint(spark, files.first_existing(spark, self.settings.ingest.locations))
+            return landing_fingerprint(spark, self.settings.ingest.locations)
         return files.fingerprint(spark, self.workspace.path(name))
 
     def _execute(self, stage: str) -> None:

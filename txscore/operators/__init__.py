@@ -1 +1 @@
-"""Operators: functions from DataFrames to DataFrames. They keep no state and write no output."""
+"""Operators: functions from DataFrames to DataFrames. They may checkpoint, but storing results is for the jobs."""

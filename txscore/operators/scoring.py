@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from txscore.frames import broadcast_if_small
 from txscore.functions.numeric import holds
 from txscore.models.passes import rows_by_code
 from txscore.models.saved import Model, feature_matrix, model_table
@@ -47,13 +48,15 @@ class Scorer:
         self._key = F.concat(*(part for name in keys for part in (F.col(name).cast("string"), F.lit("/"))))
         saved = models.where(F.col("intercept").isNotNull())
         self._models = saved.select(*keys, self._key.alias("model_key"), *MODEL_COLUMNS)
-        self._broadcast = None
-        self.available = self._models.select(*keys)
+        index = self._models.select(*keys)
         nodes = F.zeroifnull(F.array_size(F.flatten("trees"))) + len(FEATURES)
         if (saved.agg(F.sum(nodes)).first()[0] or 0) <= MAX_BROADCAST_NODES:
             table = self._models.toArrow()
             self._broadcast = spark.sparkContext.broadcast(table)
-            self.available = F.broadcast(spark.createDataFrame(table.select(list(keys)), self.available.schema))
+            self.available = F.broadcast(spark.createDataFrame(table.select(list(keys)), index.schema))
+        else:
+            self._broadcast = None
+            self.available = broadcast_if_small(index)
 
     @classmethod
     def for_stage(cls, versions: DataFrame, stage: str = PRODUCTION) -> Scorer:

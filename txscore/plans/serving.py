@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txscore.frames import spread
 from txscore.jobs.predict import predict_deliveries, predict_requests, predict_table
 from txscore.operators import backtesting, requests
 from txscore.plans.inputs import read_usable, restore_landing
@@ -25,7 +26,9 @@ def request_validate(spark: SparkSession, tables: str, output: str | None = None
 
 def request_field_errors(spark: SparkSession, tables: str) -> DataFrame:
     """Locate every fault in the requests by record and field, so that callers can repair them."""
-    return requests.field_errors(_parsed_requests(spark, tables))
+    # Faults are far smaller than payloads, so redeliveries are dropped last.
+    logged = spread(read_table(spark, tables, "score_requests"))
+    return requests.field_errors(requests.parse_requests(logged)).distinct()
 
 
 def request_defaults(spark: SparkSession, tables: str) -> DataFrame:

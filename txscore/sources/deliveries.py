@@ -88,6 +88,12 @@ def read_catalog(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(*parts)
 
 
+def landing_fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
+    """A text that changes whenever the deliveries that would be read, or their catalog, change."""
+    location = files.first_existing(spark, locations)
+    return " ".join([files.fingerprint(spark, location), *files.entries(spark, f"{location}/{CATALOG}")])
+
+
 def from_lines(csv_files: DataFrame, csv_lines: DataFrame) -> Deliveries:
     """Deliveries that are archived as a table of header lines and a table of the lines after them."""
     deliveries = with_header(csv_files)
