@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Writing a few partition folders, such as train and test, then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # One retraining generates more classes than the default cache holds, so the next would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The scoring streams remember every request id, which outgrows the heap-based state store.
