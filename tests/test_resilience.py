@@ -46,7 +46,7 @@ def test_boosting_survives_losing_its_cached_rows(spark, monkeypatch):
     data = TrainingSet.of(usable_rows(table(spark, "card_txns", random_txns(600))))
     data = replace(data, rows=data.rows.repartition(2).checkpoint())
     settings = [BoostingParams("boosted_depth", 4, 2, 0.3, subsample=0.7)]
-    monkeypatch.setattr(boosting, "MIN_ROWS_TO_DIVIDE", 0)
+    monkeypatch.setattr(boosting, "MAX_ROWS_TO_COPY", 0)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
     (undisturbed,) = boosting.fit_boosted(data, settings)
 

@@ -22,32 +22,33 @@ def new_leaves(count: int) -> np.ndarray:
     return nodes
 
 
+def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` for positions known to be in range, at half the cost of checking them."""
+    return values.take(positions, axis=0, mode="clip")
+
+
 class Forest:
     """Trees laid end to end, so that a batch of rows descends all of them a level at a time."""
 
     def __init__(self, trees: Sequence[np.ndarray]) -> None:
-        nodes = np.concatenate([new_leaves(0), *trees])
+        nodes = np.frombuffer(b"".join(tree.tobytes() for tree in trees), NODE)
         sizes = np.array([len(tree) for tree in trees], dtype=np.intp)
         is_leaf = nodes["feature"] == LEAF
         self._roots = sizes.cumsum() - sizes
         children = np.column_stack([nodes["low_child"], nodes["high_child"]]) + self._roots.repeat(sizes)[:, None]
+        # A leaf leads to itself, so a row that arrives early simply waits for the others.
         children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-        self._children = children.ravel()
+        self._children, self._depth = children.ravel(), _depth(self._roots, children, is_leaf)
         self._features = np.maximum(nodes["feature"], 0).astype(np.intp)
         self._thresholds, self._values = nodes["threshold"].copy(), nodes["leaf_value"].copy()
-        self._depth, level = 0, self._roots
-        while (level := level[~is_leaf[level]]).size:
-            self._depth, level = self._depth + 1, np.unique(children[level])
-            if self._depth > len(nodes):
-                raise ValueError("a tree has a path that never reaches a leaf")
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
         """The node in which each row ends, per tree: shape (trees, rows)."""
         cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
         nodes = self._roots[:, None]
         for _ in range(self._depth):
-            goes_high = cells.take(row_starts + self._features.take(nodes)) > self._thresholds.take(nodes)
-            nodes = self._children.take(2 * nodes + goes_high)
+            goes_high = gather(cells, row_starts + gather(self._features, nodes)) > gather(self._thresholds, nodes)
+            nodes = gather(self._children, 2 * nodes + goes_high)
         return np.broadcast_to(nodes, (len(self._roots), len(rows)))
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
@@ -59,3 +60,15 @@ class Forest:
                 reached = self._values.take(self.leaves(rows[start : start + step]))
                 margins[start : start + step] = reached.cumsum(axis=0)[-1]
         return margins
+
+
+def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
+    """The number of splits on the longest path."""
+    reached = roots
+    for depth in range(len(is_leaf) + 1):
+        level = np.zeros_like(is_leaf)
+        level[reached] = True
+        reached = children[level & ~is_leaf]
+        if not reached.size:
+            return depth
+    raise ValueError("a tree has a path that never reaches a leaf")
