@@ -29,7 +29,8 @@ def in_slices(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]
 
 def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Place the slices for windows or groups that include ``slice_no``. Hashing would pile some on one task."""
-    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+    # Spark plans a single partition differently; with at least two, small tables run the plan that large ones do.
+    return sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), SLICE)
 
 
 def running_sums(
