@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from pyspark.sql import SparkSession
 
-from txscore.session import build_session
+from txscore.session import build_session, settings_applied
+
+# How long an example takes depends on what else the machine is doing.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,21 +51,12 @@ def tables(data_dir: Path) -> str:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep tiny shuffles in several partitions, as large ones would be."""
-    with _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
 @pytest.fixture
 def tiny_splits(spark: SparkSession) -> Iterator[None]:
     """Read even small files in several splits."""
-    with _setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
-        yield
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    spark.conf.set(key, value)
-    try:
+    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         yield
-    finally:
-        spark.conf.unset(key)
