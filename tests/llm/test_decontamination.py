@@ -14,7 +14,8 @@ def points_by_brute_force(item, passage):
     for row, word in enumerate(item):
         for column, other in enumerate(passage):
             diagonal = matrix[row, column] + (MATCH if word == other else -EDIT)
-            matrix[row + 1, column + 1] = max(0, diagonal, matrix[row, column + 1] - EDIT, matrix[row + 1, column] - EDIT)
+            gapped = max(matrix[row, column + 1], matrix[row + 1, column]) - EDIT
+            matrix[row + 1, column + 1] = max(0, diagonal, gapped)
     return matrix.max()
 
 
@@ -39,8 +40,9 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
         " ".join(word for place, word in enumerate(words) if place % 6),
         " ".join(words[10:25]),
     ]
-    rows = [(number, f"😀 {prose(number + 10, 30)} {copy} {prose(number + 20, 30)}") for number, copy in enumerate(copies)]
-    clean = [" ".join(words[:6]), " ".join(reversed(words)), None, "", *(f"{prose(n, 3)} {stock} x{n}" for n in range(50, 99))]
+    rows = [(n, f"😀 {prose(n + 10, 30)} {copy} {prose(n + 20, 30)}") for n, copy in enumerate(copies)]
+    clean = [" ".join(words[:6]), " ".join(reversed(words)), None, ""]
+    clean += [f"{prose(n, 3)} {stock} x{n}" for n in range(50, 99)]
     benchmark = [(7, item), (7, item), (8, f"{stock} {prose(2, 20)}"), (9, None), (10, "too short"), (None, item)]
     found = find_leaks(corpus(spark, [*rows, rows[0], (None, item), *enumerate(clean, 100)]), items(spark, benchmark))
     expected = [(doc_id, 7, points_by_brute_force(words, words_of(text)) / 80) for doc_id, text in rows]

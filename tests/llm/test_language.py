@@ -32,13 +32,14 @@ def test_ngram_counts_match_those_of_the_padded_words():
     texts = ["Banana, banana! ÉA é", "", "12", "b"]
     bounds, _, counts = count_ngrams(texts, 3)
     for number, words in enumerate([["banana", "banana", "éa", "é"], [], [], ["b"]]):
-        grams = Counter(f" {word} "[start : start + n] for word in words for n in (1, 2, 3) for start in range(len(word) + 3 - n))
+        padded = [f" {word} " for word in words]
+        grams = Counter(word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) + 1 - n))
         del grams[" "]
         assert sorted(counts[bounds[number] : bounds[number + 1]]) == sorted(grams.values())
 
 
 def test_new_texts_of_any_length_are_identified_and_kept(spark, model):
-    cases = [(lang, prose(1000 + n_words, n_words, letters)) for lang, letters in ALPHABETS for n_words in (3, 40, 60_000)]
+    cases = [(lang, prose(1000 + n, n, letters)) for lang, letters in ALPHABETS for n in (3, 40, 60_000)]
     found = identify_languages(corpus(spark, enumerate(text for _, text in cases)), model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found] == [lang for lang, _ in cases]
     assert all(0 < row.score <= 1 and not row.rejected for row in found)
@@ -46,7 +47,8 @@ def test_new_texts_of_any_length_are_identified_and_kept(spark, model):
 
 
 def test_unknown_and_letterless_texts_are_rejected(spark, model):
-    rows = [(1, prose(1, 200, "αβγδεζηθ")), (2, "aaaa " * 99 + prose(2, 99, "bcdfgh")), (3, None), (4, ""), (None, "12 ?")]
+    rows = [(1, prose(1, 200, "αβγδεζηθ")), (2, "aaaa " * 99 + prose(2, 99, "bcdfgh"))]
+    rows += [(3, None), (4, ""), (None, "12 ?")]
     found = {row.doc_id: row for row in identify_languages(corpus(spark, rows), model).collect()}
     assert all(row.rejected for row in found.values())
     assert found[1].lang_pred in model.languages == ("aa", "bb", "cc")
@@ -64,8 +66,8 @@ def test_partitioning_does_not_change_the_model(spark, training, model):
 
 
 def test_empty_tables(spark, model):
-    untrained = fit_languages(labelled(spark, []))
-    assert tuples(identify_languages(corpus(spark, [(1, "text")]), untrained), "lang_pred", "rejected") == [("und", True)]
+    judged = identify_languages(corpus(spark, [(1, "text")]), fit_languages(labelled(spark, [])))
+    assert tuples(judged, "lang_pred", "rejected") == [("und", True)]
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 

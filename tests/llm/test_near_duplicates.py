@@ -33,7 +33,8 @@ def by_brute_force(rows):
         for one, other in itertools.combinations(numbers, 2):
             overlaps[one, other] += min(bags[one][shingle], bags[other][shingle])
     sizes = [bag.total() for bag in bags]
-    links = [(rows[a][0], rows[b][0]) for (a, b), both in overlaps.items() if 5 * both >= 4 * (sizes[a] + sizes[b] - both)]
+    similar = [(a, b) for (a, b), both in overlaps.items() if 5 * both >= 4 * (sizes[a] + sizes[b] - both)]
+    links = [(rows[a][0], rows[b][0]) for a, b in similar]
     return smallest_connected([doc_id for doc_id, _ in rows], links)
 
 

@@ -71,8 +71,8 @@ def test_the_search_does_not_grow_with_the_number_of_pieces(spark):
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    texts = [None, "", " \n ", "~ a~b ~~ It's ΟΔΟΣ é ́x y\x1cz\x85!", "a<|endoftext|> 12 😀\0", prose(1, 9000)]
-    rows = [*enumerate(texts), (3, texts[3]), (9, "a " * 63), (10, "a " * 64)]
+    texts = [None, "", " \n ", "~ a~b ~~ It's ΟΔΟΣ é ́x y\x1cz\x85!", "a<|endoftext|> 12 😀\0"]
+    rows = [*enumerate(texts), (8, prose(1, 9000)), (3, texts[3]), (9, "a " * 63), (10, "a " * 64)]
     found = token_pieces(corpus(spark, [*rows, (None, "no id")]), tokenizer_file(name), 64)
     assert tuples(found) == in_any_order(pieces_by_brute_force(rows, tokenizer_file(name), 64))
 

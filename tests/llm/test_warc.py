@@ -34,7 +34,8 @@ def by_brute_force(pages):
 def test_query_reads_back_every_page(spark, tables, tmp_path):
     odd = [None, "", "\r\n\r\n", FOREIGN.decode(), "é\0" * 500_000, "é\0" * 500_000, *["<p>hot</p>"] * 150]
     pages = stored(tables, "pages", "page_id", "url", "html")
-    pages += [(-number, [None, "http://a.example/ ü\r\nWARC-Type: x"][number % 2], html) for number, html in enumerate(odd, 1)]
+    urls = [None, "http://a.example/ ü\r\nWARC-Type: x"]
+    pages += [(-number, urls[number % 2], html) for number, html in enumerate(odd, 1)]
     table(spark, [*pages, pages[0], pages[-3], (None, "u", "h")], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert tuples(archived_pages(spark, str(tmp_path))) == in_any_order(by_brute_force(pages))
 

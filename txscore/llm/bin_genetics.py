@@ -58,7 +58,7 @@ def snug_fit(items: Items, capacity: int, random: np.random.Generator) -> Packin
         while (fitting := np.flatnonzero(left[: room + 1])).size:
             chosen = fitting[-1]
             if lengths and chosen != room:
-                pairs = np.where(2 * fitting == room, left[fitting] // 2, np.minimum(left[fitting], left[room - fitting]))
+                pairs = np.minimum(left[fitting], left[room - fitting]) // np.where(2 * fitting == room, 2, 1)
                 if pairs.any():
                     chosen = fitting[np.argmax(pairs * random.uniform(0.5, 1, len(pairs)))]
             lengths.append(int(chosen))

@@ -25,6 +25,7 @@ from txscore.llm.words import Words
 from txscore.sources.scratch import materialize
 
 _MIN_SEEDS = 2
+_COPIES = "doc_id long, item_key long, score double, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class LeakRule:
     """What counts as a copy of an item.
 
     An alignment must be worth ``threshold`` of a perfect copy, but never less than ``min_words`` equal words (or the
-    whole of a shorter item); one worth ``sure_words`` always counts. Seeds are the n-grams of ``seed_words`` words whose
-    frequency, in corpus and benchmark, is at most ``rare_frequency``, and in any case each item's rarer half.
+    whole of a shorter item); one worth ``sure_words`` always counts. Seeds are the n-grams of ``seed_words`` words
+    whose frequency, in corpus and benchmark, is at most ``rare_frequency``, and in any case each item's rarer half.
     """
 
     threshold: float = 0.5
@@ -60,14 +61,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
         items = steps.store(_item_words(named.select("item_key", "text").distinct(), rule))
         seeds = steps.store(_rare_seeds(texts, items, rule))
         suspects = steps.store(_suspects(texts, KeyFilter(seeds.select("gram")), rule))
-        aligned = (
-            suspects.drop("hits")
-            .join(beside_texts(_candidates(suspects, seeds, items)), ["doc_id", "text_key"])
-            .mapInArrow(lambda batches: _align(batches, rule), "doc_id long, item_key long, score double, start long, end long")
+        passages = suspects.drop("hits").join(beside_texts(_candidates(suspects, seeds, items)), ["doc_id", "text_key"])
+        copies = steps.store(passages.mapInArrow(lambda batches: _align(batches, rule), _COPIES))
+        return materialize(
+            copies.join(broadcast_if_small(named.select("item_key", "item_id").distinct()), "item_key")
+            .groupBy("doc_id", "item_id")
+            .agg(F.min_by(F.struct("score", "start", "end"), F.struct(-F.col("score"), "start", "end")).alias("best"))
+            .select("doc_id", "item_id", "best.*")
         )
-        copies = steps.store(aligned).join(broadcast_if_small(named.select("item_key", "item_id").distinct()), "item_key")
-        best = F.min_by(F.struct("score", "start", "end"), F.struct(-F.col("score"), "start", "end"))
-        return materialize(copies.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -83,7 +84,8 @@ def _item_words(items: DataFrame, rule: LeakRule) -> DataFrame:
             words = Words(decoded(rows["text"]))
             grams, holders, _ = words.ngrams(rule.seed_words)
             grams = as_lists(bounds_of(np.bincount(holders, minlength=len(rows))), grams)
-            yield pa.record_batch({"item_key": rows["item_key"], "words": as_lists(words.bounds, words.hashes), "grams": grams})
+            hashes = as_lists(words.bounds, words.hashes)
+            yield pa.record_batch({"item_key": rows["item_key"], "words": hashes, "grams": grams})
 
     return items.mapInArrow(split, "item_key long, words array<long>, grams array<long>")
 

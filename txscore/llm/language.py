@@ -66,7 +66,8 @@ def fit_languages(
         raise ValueError(f"a model has room for {most} languages with {centroids_per_language} centroids each")
     languages = tuple(sorted(counts))
     numbers = ({"lang": name, "number": number, "share": 1 / counts[name]} for number, name in enumerate(languages))
-    rows = rows.join(F.broadcast(local_table(rows.sparkSession, numbers, "lang string, number long, share double")), "lang")
+    numbered = local_table(rows.sparkSession, numbers, "lang string, number long, share double")
+    rows = rows.join(F.broadcast(numbered), "lang")
 
     frequencies = _document_shares(rows, longest_ngram) / max(len(languages), 1)
     idf = 1 - np.log(frequencies + 1 / (sum(counts.values()) + 1))
@@ -141,7 +142,7 @@ def _cluster(
         texts = texts.sort_by("draw")
         vectors = Vectors(bounds_of(list_sizes(texts["features"])), flat(texts["features"]), flat(texts["values"]))
         centroids = spherical_k_means(vectors, k).T.ravel()
-        return pa.table({"number": texts["number"][:1], "centroids": as_lists(np.array([0, len(centroids)]), centroids)})
+        return pa.table({"number": texts["number"][:1], "centroids": [centroids]})
 
     vectors = sample.mapInArrow(vectorise, "number long, draw int, features array<int>, values array<float>")
     by_language = vectors.dropDuplicates(["number", "draw"]).groupBy("number")

@@ -35,7 +35,8 @@ PHRASINGS = ("Licensed under {}", "Released under {}", "Distributed under {}", "
 
 _GNU_GRANT = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
-    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version."
 )
 
 # The standard paragraphs by which source files and licence files grant or withhold rights.

@@ -35,7 +35,8 @@ def find_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
-    known = _templates_by_size(documents.sparkSession, standard_templates() if templates is None else templates, threshold)
+    templates = standard_templates() if templates is None else templates
+    known = _templates_by_size(documents.sparkSession, templates, threshold)
     passages = _with_bigrams(_passages(spread(identified_texts(documents))), "passage")
     size = F.size("bigrams")
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))

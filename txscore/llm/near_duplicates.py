@@ -104,7 +104,8 @@ def _collapse_copies(signed: DataFrame, steps: Steps) -> tuple[DataFrame, DataFr
     """Links from the later documents with one bag to the first, and the signatures without those later ones."""
     marked = signed.join(steps.store(_first_of_several(signed, "digest")), "digest", "left")
     is_copy = F.coalesce(F.col("doc_id") != F.col("leader"), F.lit(False))
-    return marked.where(is_copy).select("doc_id", "leader"), steps.store(marked.where(~is_copy).select("doc_id", "buckets"))
+    firsts = steps.store(marked.where(~is_copy).select("doc_id", "buckets"))
+    return marked.where(is_copy).select("doc_id", "leader"), firsts
 
 
 def _bucket_followers(signed: DataFrame, steps: Steps) -> DataFrame:

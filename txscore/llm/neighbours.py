@@ -30,7 +30,8 @@ from txscore.sources.scratch import materialize
 # These bound what is broadcast: the pivots, and the summaries of their cells.
 MAX_PIVOTS = 2048
 MAX_SUMMARY_BYTES = 32 << 20
-_CELLS_AT_A_TIME = 1 << 21
+_PRODUCTS_AT_A_TIME = 1 << 21
+_ANSWERS = "query_id long, vec_id long, score long"
 
 
 def top_inner_products(
@@ -56,13 +57,13 @@ def top_inner_products(
         queries = steps.store(cells.with_bounds(queries, cells.summaries(data)))
         queries, routed = cells.in_groups(queries, data, group_queries)
         tiles = _tiles(queries, steps.store(routed), slice_rows)
-        found = tiles.applyInArrow(lambda asked, held: _solve(asked, held, sphere, k), "query_id long, vec_id long, score long")
+        found = tiles.applyInArrow(lambda asked, held: _solve(asked, held, sphere, k), _ANSWERS)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return materialize(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     return (
         typed.where(F.col("vec_id").isNotNull() & (square < 2.0**62))
@@ -97,7 +98,8 @@ class _Cells:
         located = data.drop("square").mapInArrow(locate, "vec_id long, vector array<long>, cell long, distance double")
         depth = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
         inner = located.withColumn("depth", depth).where(F.col("depth") <= self.k + 1).toArrow()
-        return data.sparkSession.sparkContext.broadcast((inner["vec_id"].to_numpy(), self.sphere.matrix(inner["vector"])))
+        known = inner["vec_id"].to_numpy(), self.sphere.matrix(inner["vector"])
+        return data.sparkSession.sparkContext.broadcast(known)
 
     def with_bounds(self, queries: DataFrame, summaries: Broadcast) -> DataFrame:
         """Add each query's ``cell``, the ``floor`` under its answers' scores, and their ``reach`` from the pivot."""
@@ -140,8 +142,10 @@ class _Cells:
         grouped = queries.join(F.broadcast(layout), "cell").select("vec_id", "vector", "floor", group.alias("group"))
         return grouped, data.drop("square").mapInArrow(route, "vec_id long, vector array<long>, groups array<long>")
 
-    def _blocks(self, batches: Iterator[pa.RecordBatch], n_partners: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        step = max(_CELLS_AT_A_TIME // (n_partners + self.sphere.dimension + 1), 1)
+    def _blocks(
+        self, batches: Iterator[pa.RecordBatch], n_partners: int
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        step = max(_PRODUCTS_AT_A_TIME // (n_partners + self.sphere.dimension + 1), 1)
         for batch in batches:
             for first in range(0, len(batch), step):
                 rows = batch.slice(first, step)
@@ -160,7 +164,7 @@ def _tiles(queries: DataFrame, routed: DataFrame, slice_rows: int):
 def _solve(asked: pa.Table, held: pa.Table, sphere: Sphere, k: int) -> pa.Table:
     held = held.sort_by("vec_id")
     ids, vectors = held["vec_id"].to_numpy(), sphere.matrix(held["vector"])
-    step, answers = max(_CELLS_AT_A_TIME // (len(ids) + 1), 1), [np.empty((3, 0), np.int64)]
+    step, answers = max(_PRODUCTS_AT_A_TIME // (len(ids) + 1), 1), [np.empty((3, 0), np.int64)]
     for queries in asked.to_batches(step):
         query_ids = queries["vec_id"].to_numpy()
         scores = sphere.scores(sphere.matrix(queries["vector"]), vectors)

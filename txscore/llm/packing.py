@@ -22,7 +22,7 @@ from txscore.llm.bin_genetics import Items, Packing
 from txscore.llm.corpus import Steps
 from txscore.operators.ordering import running_sums
 
-_INDIVIDUALS = "island long, n_bins long, fill_cost double, bins array<array<long>>, counts array<long>"
+_INDIVIDUALS = "island int, n_bins long, fill_cost double, bins array<array<long>>, counts array<long>"
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,8 @@ def evolve_packing(spark: SparkSession, items: Items, capacity: int, islands: Is
     individuals = local_table(spark, founders, _INDIVIDUALS)
     for epoch in range(max(islands.epochs, 1)):
         # The rows are few but the work is not, so each island is given its task and never merged with another.
-        by_island = individuals.withColumn("island", F.col("island").cast("int")).repartitionById(islands.count, "island")
-        individuals = by_island.groupBy("island").applyInArrow(_epoch(epoch, items, capacity, islands), _INDIVIDUALS)
+        by_island = individuals.repartitionById(islands.count, "island").groupBy("island")
+        individuals = by_island.applyInArrow(_epoch(epoch, items, capacity, islands), _INDIVIDUALS)
     return _packing(individuals.orderBy("n_bins", "fill_cost", "bins", "counts").first().asDict())
 
 
@@ -120,7 +120,7 @@ def _individuals(members: list[tuple[int, tuple[int, int], Packing]]) -> pa.Tabl
     numbers = pa.list_(pa.int64())
     return pa.table(
         {
-            "island": homes,
+            "island": pa.array(homes, pa.int32()),
             "n_bins": [n_bins for n_bins, _ in costs],
             "fill_cost": [float(fill_cost) for _, fill_cost in costs],
             "bins": pa.array([list(packing) for packing in packings], pa.list_(numbers)),

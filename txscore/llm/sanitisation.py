@@ -116,13 +116,14 @@ class _Reader:
 def _disclosing_terms(texts: DataFrame, policy: Policy, steps: Steps) -> DataFrame:
     """Each ``term``, word or broader one, that reveals too much of some entity."""
     mentions = steps.store(_mentions(texts, policy))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), F.count_distinct("wording").alias("support"))
+    support = F.count_distinct("wording").alias("support")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), support)
     entities = steps.store(entities.where(F.col("support") >= policy.min_support).drop("support"))
     pairs = steps.store(
         mentions.join(entities, "entity")
         .select("entity", "n_entity", "wording", F.explode("terms").alias("term"))
         .groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("support"))
+        .agg(F.count("*").alias("n_both"), support)
         .where(F.col("support") >= policy.min_support)
     )
     frequencies = steps.store(_document_frequencies(texts, KeyFilter(pairs.select("term")), policy))
@@ -221,9 +222,10 @@ def _hashed(content: bytes | np.ndarray) -> int:
 
 
 def _in_order(spans: Column) -> Column:
-    kinds = F.lit(list(SPAN_KINDS))
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"]), span.alias("span")))
-    return F.array_sort(keyed)["span"]
+    def keyed(span: Column) -> Column:
+        return F.struct(span["start"], F.array_position(F.lit(list(SPAN_KINDS)), span["kind"]), span.alias("span"))
+
+    return F.array_sort(F.transform(spans, keyed))["span"]
 
 
 def _replaced(text: str, spans: list[dict]) -> str:

@@ -92,7 +92,8 @@ def write_archives(chunks: DataFrame, folder: str, n_archives: int | None = None
     location = files.absolute(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for first in range(0, len(batch), 64) for row in batch[first : first + 64].to_pylist())
+        slices = (batch.slice(start, 64) for batch in batches for start in range(0, len(batch), 64))
+        rows = itertools.chain.from_iterable(part.to_pylist() for part in slices)
         if (first := next(rows, None)) is None:
             return
         store, path = _open_store(location)
@@ -131,7 +132,7 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20, st
                     held, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(path)).select("path")
+    listing = spark.read.load(files.literal(path), "binaryFile", recursiveFileLookup=True).select("path")
     return listing.repartition(task_count(spark, listing.count(), 1)).mapInArrow(read, READ_CHUNKS)
 
 
@@ -144,8 +145,10 @@ def resolve_payloads(chunks: DataFrame) -> DataFrame:
     measured = F.col("bytes_so_far").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest")
     records = materialize(chunks.where("is_last").select(*HEADER_FIELDS, *measured))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    originals = records.where(~is_revisit).dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("refers_to"), F.col("source_id").alias("original_source_id"), "payload_bytes", "payload_digest"
+    originals = (
+        records.where(~is_revisit)
+        .selectExpr("record_id AS refers_to", "source_id AS original_source_id", "payload_bytes", "payload_digest")
+        .dropDuplicates(["refers_to"])
     )
     revisits = records.where(is_revisit).select(*HEADER_FIELDS).join(materialize(originals), "refers_to", "left")
     declared = F.upper("declared_digest")
@@ -156,7 +159,8 @@ def resolve_payloads(chunks: DataFrame) -> DataFrame:
 def _revisits(records: DataFrame) -> DataFrame:
     """Each ``record_id`` whose content a smaller page has too, with the record that it ``refers_to``."""
     keys = materialize(records.select("page_id", "record_id", "content"))
-    firsts = keys.groupBy("content").agg(F.min(F.struct("page_id", "record_id")).alias("first"), F.count("*").alias("n"))
+    first = F.min(F.struct("page_id", "record_id"))
+    firsts = keys.groupBy("content").agg(first.alias("first"), F.count("*").alias("n"))
     originals = materialize(firsts.where(F.col("n") > 1).select("content", F.col("first.record_id").alias("refers_to")))
     later = keys.join(originals, "content").where(F.col("record_id") != F.col("refers_to"))
     return later.groupBy("record_id").agg(F.min("refers_to").alias("refers_to"))
