@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from tests.builders import random_txns, table, values_of
 from txscore.jobs.preprocess import preprocess
 from txscore.jobs.workspace import Workspace
-from txscore.models import boosting
+from txscore.models import boosting, passes
 from txscore.models.growth import BoostingParams
 from txscore.models.passes import TrainingSet
 from txscore.operators.quartiles import box_statistics
@@ -46,8 +46,8 @@ def test_boosting_survives_losing_its_cached_rows(spark, monkeypatch):
     data = TrainingSet.of(usable_rows(table(spark, "card_txns", random_txns(600))))
     data = replace(data, rows=data.rows.repartition(2).checkpoint())
     settings = [BoostingParams("boosted_depth", 4, 2, 0.3, subsample=0.7)]
-    monkeypatch.setattr(boosting, "MAX_ROWS_TO_COPY", 0)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 2)
     (undisturbed,) = boosting.fit_boosted(data, settings)
 
     run_pass = boosting._run_pass

@@ -10,15 +10,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txscore.models.saved import Scaler
 from txscore.operators.features import feature_vector
 from txscore.operators.scaling import SCALED_AMOUNT, scaled_amount, scaler_statistics
 from txscore.schema import LABEL
+from txscore.session import settings_applied
+from txscore.sources.scratch import checkpoint
 
 MIN_ROWS_PER_TASK = 16_000
 FAN_IN = 32
-SUMS_SCHEMA = "key bigint, value binary"
+MAX_FETCHED_BYTES = 256 << 20
+UPDATES_PER_CHECKPOINT = 8
+SUMS_SCHEMA = StructType().add("key", "long").add("value", "binary")
 
 Batches = Iterator[pa.RecordBatch]
 Summarise = Callable[[Batches], Mapping[int, np.ndarray]]
@@ -80,54 +85,72 @@ def rows_by_code(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class CachedRows:
-    """A table that is kept on the executors between passes. Spark recomputes any partition that is lost.
-
-    A pass adds up, key by key, the arrays that ``summarise`` makes of each partition. Partial sums are merged
-    in a tree, so nothing ever receives more than ``FAN_IN`` of them per key.
-    """
+    """A table that is kept on the executors between passes. Spark recomputes any partition that is lost."""
 
     def __init__(self, frame: DataFrame) -> None:
-        self.frame = frame.persist()
-        self._n_partitions = self.frame.rdd.getNumPartitions()
+        self._frame, self._outdated, self._n_updates = _cached(frame), [], 0
+        self._n_partitions = self._frame.rdd.getNumPartitions()
 
     def close(self) -> None:
-        self.frame.unpersist()
-
-    def sum(self, summarise: Summarise) -> dict[int, np.ndarray]:
-        """The totals of a pass whose arrays are small."""
-        return _add_up(self._partial_sums(summarise, np.float64).toArrow(), np.float64)
+        self._outdated.append(self._frame)
+        self._drop_outdated()
 
-    def reduce(self, summarise: Summarise, dtype: type, finish: Callable[[int, np.ndarray], bytes]) -> dict[int, bytes]:
-        """What ``finish`` makes of each key's flat total. The totals, which may be large, stay on the executors."""
+    def update(self, change: Callable[[Batches], Batches]) -> None:
+        """Change the rows where they lie. An occasional checkpoint limits what a lost partition has to redo."""
+        changed, self._n_updates = self._frame.mapInArrow(change, self._frame.schema), self._n_updates + 1
+        self._outdated.append(self._frame)
+        self._frame = _cached(changed if self._n_updates % UPDATES_PER_CHECKPOINT else checkpoint(changed))
 
-        def conclude(parts: pa.Table) -> pa.Table:
-            ((key, total),) = _add_up(parts, dtype).items()
-            return pa.table({"key": [key], "value": [finish(key, total)]})
+    def sum(self, summarise: Summarise, n_numbers: int, dtype: type = float) -> dict[int, np.ndarray]:
+        """Add up, key by key, the arrays that ``summarise`` makes of each partition: ``n_numbers`` in all, at most.
 
-        results = self._partial_sums(summarise, dtype).groupBy("key").applyInArrow(conclude, SUMS_SCHEMA)
-        return dict(zip(*results.toArrow().to_pydict().values()))
+        The executors merge ``FAN_IN`` partial sums at a time until the rest is small enough to be fetched.
+        """
 
-    def _partial_sums(self, summarise: Summarise, dtype: type) -> DataFrame:
         def per_task(batches: Batches) -> Batches:
             if totals := summarise(batches):
-                packed = [total.astype(dtype).tobytes() for total in totals.values()]
-                yield pa.record_batch({"key": list(totals), "value": packed})
+                yield pa.record_batch({"key": list(totals), "value": list(map(_without_zeros, totals.values()))})
 
         def merge(parts: pa.Table) -> pa.Table:
             ((key, total),) = _add_up(parts, dtype).items()
-            return pa.table({"key": [key], "value": [total.tobytes()], "branch": parts["branch"][:1]})
+            return pa.table({"key": [key], "value": [_without_zeros(total)], "branch": parts["branch"][:1]})
+
+        sums = self._frame.mapInArrow(per_task, SUMS_SCHEMA)
+        fetchable = np.clip(MAX_FETCHED_BYTES // (n_numbers * np.dtype(dtype).itemsize), 1, FAN_IN)
+        branch, n_branches = "spark_partition_id()", self._n_partitions
+        while n_branches > fetchable:
+            branches = sums.withColumn("branch", F.expr(f"{branch} div {FAN_IN}"))
+            sums = branches.groupBy("key", "branch").applyInArrow(merge, branches.schema)
+            branch, n_branches = "branch", math.ceil(n_branches / FAN_IN)
+        totals = _add_up(sums.toArrow(), dtype)
+        self._drop_outdated()
+        return totals
+
+    def _drop_outdated(self) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()
+
+
+def _cached(frame: DataFrame) -> DataFrame:
+    """A row here is a whole block of transactions, so the cache must not gather its usual thousands in one piece."""
+    with settings_applied(frame.sparkSession, {"spark.sql.inMemoryColumnarStorage.batchSize": "8"}):
+        return frame.persist()
+
 
-        sums = self.frame.mapInArrow(per_task, SUMS_SCHEMA)
-        branch, n_branches = F.spark_partition_id(), self._n_partitions
-        while n_branches > FAN_IN:
-            branches = sums.withColumn("branch", F.floor(branch / FAN_IN)).groupBy("key", "branch")
-            sums = branches.applyInArrow(merge, f"{SUMS_SCHEMA}, branch bigint")
-            branch, n_branches = F.col("branch"), math.ceil(n_branches / FAN_IN)
-        return sums
+def _without_zeros(array: np.ndarray) -> bytes:
+    """An array's size, its non-zero values and a bit for each place. Histograms of deep trees are mostly empty."""
+    values = array.ravel()
+    filled = values != 0
+    return b"".join((len(values).to_bytes(8), values[filled], np.packbits(filled)))
 
 
 def _add_up(parts: pa.Table, dtype: type) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
-    for key, packed in zip(parts["key"].to_pylist(), parts["value"]):
-        totals[key] = totals.get(key, 0) + np.frombuffer(packed.as_buffer(), dtype)
+    for key, cell in zip(parts["key"].to_pylist(), parts["value"]):
+        packed = np.frombuffer(cell.as_py(), np.uint8)
+        size = int.from_bytes(packed[:8])
+        values, bits = np.split(packed[8:], [-size // 8])
+        if key not in totals:
+            totals[key] = np.zeros(size, dtype)
+        np.add.at(totals[key], np.flatnonzero(np.unpackbits(bits).view(bool)), values.view(dtype))
     return totals

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,13 +20,11 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The scoring streams remember every request id, which outgrows the heap-based state store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_lock = threading.Lock()
+_earlier_values: defaultdict[tuple[SparkSession, str], list[str | None]] = defaultdict(list)
+
 
 def build_session(app_name: str = "txscore", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are the cluster's to set."""
@@ -34,15 +34,20 @@ def build_session(app_name: str = "txscore", overrides: Mapping[str, str] | None
 
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a block, and then put the caller's own back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change settings of a session for the length of a block, and then put the caller's own back.
+
+    Threads may be in such blocks at once if they want the same values; the last to leave restores the setting.
+    """
+    with _lock:
+        for key, value in settings.items():
+            _earlier_values[spark, key].append(spark.conf.get(key, None))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key in settings:
+                if (value := _earlier_values[spark, key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
