@@ -74,6 +74,14 @@ def test_a_mass_of_copies_is_shared_out_like_other_rows(spark, monkeypatch):
     assert 150 < copied["test"][0] < 250
 
 
+def test_few_copies_are_drawn_singly_too_and_alike_without_a_broadcast(spark, monkeypatch):
+    twice = issue_tickets(labelled(spark, 400, 100).union(labelled(spark, 400, 100)))
+    split = values_of(sampling.split_train_test(twice), "id", "side")
+    assert 120 < sum(one != other for one, other in zip(split[::2], split[1::2])) < 200
+    monkeypatch.setattr(sampling, "MAX_BROADCAST_TICKETS", 1)
+    assert values_of(sampling.split_train_test(twice), "id", "side") == split
+
+
 def test_a_class_of_one_row_is_refused_unless_classes_are_ignored(spark):
     rows = issue_tickets(labelled(spark, 10, 1))
     with pytest.raises(ValueError, match="only one row"):
@@ -157,6 +165,20 @@ def test_preprocess_scales_from_train_rows_and_replaces_its_output(spark, tmp_pa
     assert test[0]["amount_scaled"] == pytest.approx((test[0]["amount"] - amounts.mean()) / amounts.std())
 
 
+def test_preprocess_splits_copies_and_a_single_fraud_row_in_three_scans(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = table(spark, "card_txns", [*random_txns(60, fraud_share=0), *[txn(70)] * 39, txn(80, 1)])
+    stored = preprocess(Workspace(spark, str(tmp_path)), rows.mapInArrow(counted, rows.schema))
+    assert class_counts(stored) == {"test": [20, 0], "train": [79, 1]}
+    assert n_read.value <= 3 * 100
+
+
 def test_preprocess_refuses_a_table_without_a_required_column(spark, tmp_path):
     with pytest.raises(ValueError, match="v1"):
         preprocess(Workspace(spark, str(tmp_path)), table(spark, "card_txns", []).drop("v1"))

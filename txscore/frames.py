@@ -30,9 +30,15 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     by a skewed key. This measures the frame instead. One that is too large is returned as it came, for a
     shuffle join in which adaptive execution splits the hot keys.
     """
+    small = broadcast_or_none(frame, max_rows)
+    return frame if small is None else small
+
+
+def broadcast_or_none(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """The frame as a table to broadcast, or None if it turns out too large for that."""
     head = frame.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return frame
+        return None
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
