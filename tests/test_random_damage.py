@@ -6,9 +6,10 @@ import math
 import random
 import re
 
-from tests.builders import archive_of, archived, by_key, request, table, values_of
+from tests.builders import archive_of, archived, by_key, csv_text, request, table, txn, values_of
 from txscore.operators.requests import judge_requests, parse_requests
-from txscore.schema import FEATURE_FIELDS
+from txscore.operators.validation import delivery_verdicts
+from txscore.schema import FEATURE_FIELDS, REQUIRED_COLUMNS
 from txscore.sources.archive import restore_deliveries
 from txscore.sources.deliveries import as_transactions, from_lines, read_deliveries
 
@@ -88,3 +89,28 @@ def test_odd_cells_are_read_as_pythons_parser_would(spark, tmp_path):
     landing = restore_deliveries(csv_files, csv_lines, str(tmp_path / "landing"))
     for deliveries in (from_lines(csv_files, csv_lines), read_deliveries(spark, [landing])):
         assert values_of(as_transactions(deliveries.rows), "id", "v1", "v2") == expected
+
+
+def test_damaged_deliveries_get_the_same_verdicts_and_rows_from_files_as_from_tables(spark, tmp_path):
+    draw, debris = random.Random(0), [*'"" ,,\t\r\0\\#é', "\N{BYTE ORDER MARK}", '"0.5" ', '","']
+    header, line = csv_text([txn(1)], REQUIRED_COLUMNS).splitlines()
+
+    def damaged(text, chance):
+        while draw.random() < chance:
+            place = draw.choice([0, len(text), draw.randint(0, len(text)), max(len(text) - 3, 0)])
+            text = text[:place] + draw.choice(debris) + text[place:]
+        return text
+
+    texts = [
+        "\n".join([damaged(f"{header},memo", 0.25), damaged(f"{line},note", 0.5), damaged("", 0.1), f"{line},x"])
+        for _ in range(150)
+    ]
+    archive = archive_of(*(archived(number, text) for number, text in enumerate(texts)))
+    csv_files, csv_lines = (table(spark, name, rows) for name, rows in archive.items())
+    landing = restore_deliveries(csv_files, csv_lines, str(tmp_path / "landing"))
+    as_tables, as_files = from_lines(csv_files, csv_lines), read_deliveries(spark, [landing])
+    verdicts = by_key(delivery_verdicts(as_tables), "file_id")
+    assert by_key(delivery_verdicts(as_files), "file_id") == verdicts
+    assert 30 < sum(verdict["is_valid"] for verdict in verdicts.values()) < 120
+    columns = as_files.rows.columns
+    assert sorted(map(repr, as_files.rows.collect())) == sorted(map(repr, as_tables.rows.select(columns).collect()))

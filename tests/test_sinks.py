@@ -2,19 +2,25 @@ import json
 import logging
 import uuid
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import INF, NAN, archive_of, archived, at, by_key, csv_text, random_txns, table, txn, values_of
+from tests.sql_check import assert_same_rows, run_sql
 from txscore.jobs.ingest import ingest, load_snapshot
 from txscore.jobs.workspace import Workspace
 from txscore.operators.validation import delivery_verdicts
+from txscore.plans.ingestion import document_sink, ingest_to_store
+from txscore.plans.ingestion_sql import CSV_SCAN, INGEST_JOB
 from txscore.schema import CANONICAL_COLUMNS, CANONICAL_FIELDS, REQUIRED_COLUMNS, REQUIRED_FIELDS
 from txscore.settings import IngestSettings
 from txscore.sources import documents
 from txscore.sources.deliveries import from_lines
 from txscore.sources.snapshot import read_snapshot, write_snapshot
+from txscore.sources.stores import FolderStore, insert_documents
 
 
 def lines_under(folder):
@@ -54,9 +60,10 @@ def test_a_store_is_dropped_once_and_receives_bounded_batches(spark, tmp_path):
 
         def insert_many(self, batch, ordered):
             (tmp_path / f"batch-{ordered}-{uuid.uuid4()}").write_text(json.dumps([row["id"] for row in batch]))
+            return SimpleNamespace(inserted_ids=batch)
 
     texts = documents.table_documents(table(spark, "card_txns", random_txns(200)).repartition(2))
-    assert documents.insert_documents(texts, lambda: nullcontext(FolderCollection()), batch_size=30) == 200
+    assert insert_documents(texts, lambda: nullcontext(FolderCollection()), batch_size=30) == 200
     batches = [json.loads(path.read_text()) for path in tmp_path.glob("batch-False-*")]
     assert sorted(number for batch in batches for number in batch) == list(range(200))
     assert max(map(len, batches)) == 30
@@ -108,6 +115,49 @@ def test_ingest_reports_even_when_no_delivery_is_valid(spark, tmp_path):
     assert values_of(report, "null_columns", "n_documents", "snapshot_rows") == [(["V1"], 0, 0)]
 
 
+def test_a_run_without_a_valid_delivery_leaves_the_last_good_one_alone(spark, tmp_path):
+    raw, workspace = tmp_path / "raw.csv", Workspace(spark, str(tmp_path / "work"))
+    for rows in (random_txns(5), [txn(1, "fraud"), txn(2, 7), txn(3, 7)]):
+        raw.write_text(csv_text(rows))
+        report = ingest(workspace, IngestSettings([str(raw)], str(tmp_path)))
+    assert values_of(report, "is_valid", "invalid_labels") == [(False, ["7", "fraud"])]
+    assert load_snapshot(workspace).count() == len(lines_under(tmp_path / "documents")) == 5
+
+
+def test_a_callers_store_receives_each_valid_row_once_in_bounded_batches(spark, tmp_path):
+    raw, workspace = tmp_path / "raw.csv", Workspace(spark, str(tmp_path / "work"))
+    store, settings = FolderStore(spark, str(tmp_path / "store")), IngestSettings([str(raw)], batch_size=7)
+
+    def ids_after(rows, **changes):
+        raw.write_text(csv_text(rows))
+        ingest(workspace, replace(settings, **changes), connect=store.connect)
+        return sorted(json.loads(text)["id"] for (text,) in values_of(store.received(spark), "document"))
+
+    assert ids_after([txn(99), txn(99)]) == [99, 99]
+    assert ids_after(random_txns(30)) == ids_after([txn(1, 7)]) == list(range(30))
+    assert workspace.summary("ingest")["n_documents"] == 30
+    assert max(values_of(store.received(spark).groupBy("batch_id").count(), "count")) <= (7,)
+    assert ids_after([txn(30)], keep_documents=True) == list(range(31))
+
+
+def test_stored_documents_are_the_valid_lines_of_the_sample_warehouse(spark, tables):
+    lines = run_sql(f"SELECT * FROM ({CSV_SCAN}) JOIN ({INGEST_JOB}) USING (file_id) WHERE is_valid", tables)
+    received, shown = ingest_to_store(spark, tables).toArrow(), ["id", "amount", "class_label"]
+    assert_same_rows(received.select(shown), lines.select(shown).cast(received.select(shown).schema))
+    for row in received.to_pylist():
+        document = json.loads(row["document"], parse_constant=pytest.fail)
+        assert (len(document), document.get("id"), document["Amount"]) == (row["n_fields"], row["id"], row["amount"])
+
+
+def test_every_sample_transaction_is_exported_with_all_columns(spark, tables):
+    stored, transactions = document_sink(spark, tables).toArrow().to_pylist(), run_sql("FROM card_txns", tables)
+    assert sorted(row["id"] for row in stored) == sorted(transactions["id"].to_pylist())
+    for row in stored:
+        document = json.loads(row["document"], parse_constant=pytest.fail)
+        assert list(document) == transactions.column_names
+        assert all(document[name] == row[name] for name in ("id", "model_name", "amount"))
+
+
 def test_ingest_without_a_store_warns_and_still_writes_the_snapshot(spark, tmp_path, caplog):
     (tmp_path / "raw.csv").write_text(csv_text(random_txns(5)))
     with caplog.at_level(logging.WARNING):

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import INF, NAN, by_key, table, txn, values_of, warehouse
 from txscore.operators import validation
-from txscore.plans.ingestion import quarantine_rows
+from txscore.plans.ingestion import quarantine_rows, validate_table
+from txscore.plans.preparation import preprocess_job
 
 
 def verdict(frame, **options):
@@ -12,7 +13,7 @@ def verdict(frame, **options):
 
 def test_clean_and_empty_tables_are_valid(spark):
     assert verdict(table(spark, "card_txns", [txn(1, 0), txn(2, 1, amount=-3)]).drop("id")).is_valid
-    assert tuple(verdict(table(spark, "card_txns", []))) == (0, [], [], 0, [], True)
+    assert tuple(verdict(table(spark, "card_txns", []))) == (0, [], [], 0, [], True, [])
 
 
 @pytest.mark.parametrize("label", [7, 0.7, -1, NAN, None])
@@ -24,10 +25,23 @@ def test_labels_other_than_0_and_1_are_invalid(spark, label):
 def test_missing_columns_gaps_and_text_are_reported_in_order(spark):
     frame = table(spark, "card_txns", [txn(1, amount=NAN, v9=None, v4=INF)]).drop("v1").withColumn("v3", F.lit("n/a"))
     result = verdict(frame)
-    assert (result.missing_columns, result.null_columns) == (["v1"], ["v3", "v9", "amount"])
+    assert (result.missing_columns, result.null_columns) == (["v1"], ["v3", "v4", "v9", "amount"])
     assert result.errors == ["missing columns", "unexpected nulls"]
 
 
+def test_a_stored_table_is_judged_by_the_columns_it_really_has(spark, tmp_path):
+    rows = [txn(1, v3=INF), txn(2, 7), txn(3, None), txn(4, 0.7), txn(5, 7)]
+    table(spark, "card_txns", rows).drop("v7").write.parquet(f"{tmp_path}/card_txns.parquet")
+    result = validate_table(spark, str(tmp_path)).first()
+    assert (result.missing_columns, result.null_columns, result.invalid_labels) == (
+        ["v7"],
+        ["v3", "class_label"],
+        ["", "0.7", "7.0"],
+    )
+    with pytest.raises(ValueError, match="v7"):
+        preprocess_job(spark, str(tmp_path))
+
+
 def test_gaps_are_counted_per_column(spark):
     rows = [txn(1, v1=None), txn(2, v1=NAN), txn(3, v1=NAN, v2=INF)]
     gaps = by_key(validation.column_gaps(table(spark, "card_txns", rows)), "column_name")

@@ -3,25 +3,29 @@
 from __future__ import annotations
 
 import logging
+import pkgutil
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.frames import broadcast_if_small, in_parallel
 from txscore.functions.arrays import text_array
 from txscore.jobs.workspace import Workspace
-from txscore.operators.validation import delivery_verdicts
+from txscore.operators.validation import delivery_verdicts, with_invalid_labels
 from txscore.schema import CANONICAL_COLUMNS, CANONICAL_FIELDS, ID, REQUIRED_COLUMNS
 from txscore.settings import IngestSettings
 from txscore.sources.deliveries import as_transactions, read_deliveries
-from txscore.sources.documents import delivery_documents, read_delivery_documents, write_delivery_documents
-from txscore.sources.scratch import materialize
+from txscore.sources.documents import delivery_documents, write_delivery_documents
+from txscore.sources.scratch import checkpoint
 from txscore.sources.snapshot import read_snapshot, write_delivery_snapshots
+from txscore.sources.stores import Connect, insert_documents
 from txscore.sources.tables import store_json
 
 STAGE = "ingest"
 SNAPSHOT = "snapshot"
+# The report lies beside the stage's folder, so that a refused delivery gives later stages no reason to run again.
+REPORT = "ingest_report"
 
 # id is optional, so valid deliveries come in two canonical layouts. Each has its own snapshot folder.
 LAYOUTS = {"with_id": CANONICAL_COLUMNS, "without_id": REQUIRED_COLUMNS}
@@ -29,17 +33,21 @@ LAYOUTS = {"with_id": CANONICAL_COLUMNS, "without_id": REQUIRED_COLUMNS}
 log = logging.getLogger(__name__)
 
 
-def ingest(workspace: Workspace, settings: IngestSettings, arrivals: DataFrame | None = None) -> DataFrame:
+def ingest(
+    workspace: Workspace, settings: IngestSettings, arrivals: DataFrame | None = None, connect: Connect | None = None
+) -> DataFrame:
     """Ingest all deliveries in place of an earlier run's, and return the stored report on each.
 
-    An invalid delivery writes nothing and stops no other. Given ``arrivals``, a catalog of new deliveries,
-    only those are read and the output of all others is kept.
+    An invalid delivery writes nothing and stops no other. If none is valid, only the report is written. Given
+    ``arrivals``, a catalog of new deliveries, only those are read and the output of all others is kept. Documents go
+    to the store that ``connect`` opens or that the settings name.
     """
     spark, keep_others = workspace.spark, arrivals is not None
-    store = settings.document_store and f"{settings.document_store}/documents"
+    connect = connect or (settings.store_client and pkgutil.resolve_name(settings.store_client))
     deliveries = read_deliveries(spark, settings.locations, arrivals).parsed_once()
-    verdicts = materialize(delivery_verdicts(deliveries))
-    valid = broadcast_if_small(verdicts.where("is_valid"))
+    verdicts = with_invalid_labels(delivery_verdicts(deliveries), deliveries)
+    verdicts = checkpoint(_with_output(verdicts, has_store=bool(connect or settings.document_store)))
+    totals, valid = report_totals(verdicts), broadcast_if_small(verdicts.where("is_valid"))
 
     def snapshot(layout: str) -> None:
         fitting = valid.where(F.array_contains("header", ID) == (ID in LAYOUTS[layout]))
@@ -47,50 +55,51 @@ def ingest(workspace: Workspace, settings: IngestSettings, arrivals: DataFrame |
         path = workspace.path(STAGE, SNAPSHOT, layout)
         write_delivery_snapshots(rows.select("file_id", *LAYOUTS[layout]), path, keep_others=keep_others)
 
-    def documents() -> None:
-        if store:
-            write_delivery_documents(delivery_documents(deliveries.rows, valid), store, keep_others=keep_others)
+    def documents() -> int:
+        texts, keep = delivery_documents(deliveries.rows, valid), keep_others or settings.keep_documents
+        if connect:
+            return insert_documents(texts, connect, batch_size=settings.batch_size, drop_first=not keep)
+        if settings.document_store:
+            write_delivery_documents(texts, f"{settings.document_store}/documents", keep_others=keep)
         else:
             log.warning("no document store is configured, so no documents are written")
+        return totals["n_documents"]
 
+    if totals["valid_deliveries"] < totals["deliveries"]:
+        log.warning("only %(valid_deliveries)d of %(deliveries)d deliveries are valid; see the report", totals)
+    if not totals["valid_deliveries"]:
+        return store_json(verdicts, workspace.path(REPORT))
     workspace.begin(STAGE)
-    in_parallel(spark, documents, *(partial(snapshot, layout) for layout in LAYOUTS))
-    report = store_json(_report(workspace, verdicts, store), workspace.path(STAGE, "report"))
+    totals["n_documents"], *_ = in_parallel(spark, documents, *(partial(snapshot, layout) for layout in LAYOUTS))
+    report = store_json(verdicts, workspace.path(REPORT))
+    log.info("stored %(snapshot_rows)d rows; the document store acknowledged %(n_documents)d", totals)
+    workspace.finish(STAGE, **totals)
+    return report
+
+
+def report_totals(report: DataFrame) -> dict[str, int]:
     totals = report.agg(
         F.count("*").alias("deliveries"),
         F.count_if("is_valid").alias("valid_deliveries"),
         *(F.zeroifnull(F.sum(name)).alias(name) for name in ("snapshot_rows", "n_documents")),
-    ).first()
-    if totals.valid_deliveries < totals.deliveries:
-        log.warning("only %d of %d deliveries are valid; see the report", totals.valid_deliveries, totals.deliveries)
-    workspace.finish(STAGE, **totals.asDict())
-    return report
+    )
+    return totals.first().asDict()
 
 
 def load_snapshot(workspace: Workspace) -> DataFrame:
     """The pooled rows of all deliveries that were ingested."""
-    return _read_layouts(workspace.spark, workspace.output(STAGE, SNAPSHOT)).select(*CANONICAL_COLUMNS)
-
-
-def _read_layouts(spark: SparkSession, snapshot: str) -> DataFrame:
+    snapshot = workspace.output(STAGE, SNAPSHOT)
     with_id, without_id = (
-        read_snapshot(spark, f"{snapshot}/{layout}", columns, per_delivery=True) for layout, columns in LAYOUTS.items()
+        read_snapshot(workspace.spark, f"{snapshot}/{layout}", columns, per_delivery=True)
+        for layout, columns in LAYOUTS.items()
     )
-    return with_id.unionByName(without_id, allowMissingColumns=True)
+    return with_id.unionByName(without_id, allowMissingColumns=True).select(*CANONICAL_COLUMNS)
 
 
-def _report(workspace: Workspace, verdicts: DataFrame, store: str | None) -> DataFrame:
-    """The verdicts, with what the stored output really holds of each delivery."""
-    snapshot = _read_layouts(workspace.spark, workspace.path(STAGE, SNAPSHOT))
-    stored = snapshot.select("file_id", F.lit(False).alias("is_document"))
-    if store:
-        stored = stored.union(read_delivery_documents(workspace.spark, store).select("file_id", F.lit(True)))
-    counts = stored.groupBy("file_id").agg(
-        F.count_if("is_document").alias("n_documents"), F.count_if(~F.col("is_document")).alias("snapshot_rows")
-    )
-    header = F.array_join(F.array_intersect(text_array(CANONICAL_FIELDS), "header"), ",")
-    return (
-        verdicts.join(counts, "file_id", "left")
-        .fillna({"n_documents": 0, "snapshot_rows": 0})
-        .withColumn("snapshot_header", F.when(F.col("is_valid"), header))
+def _with_output(verdicts: DataFrame, *, has_store: bool) -> DataFrame:
+    """Add what is stored of each delivery. The writers take the very rows that the verdicts counted."""
+    stored_rows = F.when(F.col("is_valid"), F.col("n_rows")).otherwise(0)
+    header = F.when(F.col("is_valid"), F.array_join(F.array_intersect(text_array(CANONICAL_FIELDS), "header"), ","))
+    return verdicts.withColumns(
+        {"n_documents": stored_rows * int(has_store), "snapshot_rows": stored_rows, "snapshot_header": header}
     )

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.frames import in_parallel
+from txscore.jobs.ingest import REPORT as INGEST_REPORT
 from txscore.jobs.ingest import ingest, load_snapshot
 from txscore.jobs.preprocess import preprocess
 from txscore.jobs.register import load_decision, register
@@ -122,7 +123,8 @@ class Retraining:
         workspace, settings = self.workspace, self.settings
         match stage:
             case "ingest":
-                ingest(workspace, settings.ingest)
+                if ingest(workspace, settings.ingest).where("is_valid").isEmpty():
+                    raise FileNotFoundError(f"there is no valid delivery; see {workspace.path(INGEST_REPORT)}")
             case "preprocess":
                 # The split goes over its input several times; parse the CSV only once.
                 preprocess(workspace, materialize(load_snapshot(workspace)), settings.preprocess)

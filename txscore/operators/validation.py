@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.functions.arrays import names_where, text_array
-from txscore.functions.numeric import holds, is_binary, is_finite, nan_to_null
+from txscore.functions.numeric import finite_or_null, holds, is_binary, is_finite, nan_to_null
 from txscore.schema import FEATURE_FIELDS, FEATURES, ID, LABEL, LABEL_FIELD, REQUIRED_COLUMNS, REQUIRED_FIELDS
 from txscore.sources.deliveries import Deliveries
 
+MAX_LISTED_LABELS = 20
+
 
 def has_finite_features() -> Column:
     """Only a finite number times 0 is 0. One sum generates far less code than 29 tests, which the JIT gives up on."""
     return F.expr(" + ".join(f"{name} * 0D" for name in FEATURES)) == 0
 
 
+def is_usable() -> Column:
+    return holds(has_finite_features() & is_binary(LABEL))
+
+
 def usable_rows(transactions: DataFrame) -> DataFrame:
     """The rows fit for training: all features finite and the label, now an integer, exactly 0 or 1."""
     usable = transactions.where(has_finite_features() & is_binary(LABEL))
@@ -27,7 +33,7 @@ def usable_rows(transactions: DataFrame) -> DataFrame:
 def with_faults(transactions: DataFrame) -> DataFrame:
     """Add ``bad_columns``, the columns that make a row unusable, and its ``verdict``."""
     at_fault = {name: ~holds(is_finite(name)) for name in FEATURES} | {LABEL: ~holds(is_binary(LABEL))}
-    verdict = F.when(has_finite_features() & is_binary(LABEL), "accepted").otherwise("quarantined")
+    verdict = F.when(is_usable(), "accepted").otherwise("quarantined")
     bad_columns = F.when(F.col("verdict") == "accepted", text_array([])).otherwise(names_where(at_fault))
     return transactions.withColumn("verdict", verdict).withColumn("bad_columns", bad_columns)
 
@@ -58,17 +64,17 @@ def bad_labels(transactions: DataFrame) -> DataFrame:
 def table_verdict(transactions: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One row that says whether a table is valid, and why not. Column order and extra columns do not matter.
 
-    A required column has a gap wherever it holds no number. The label is checked whenever it exists.
+    A required column has a gap wherever it holds no finite number. The label is checked whenever it exists, and
+    ``invalid_labels`` shows what was found in it.
     """
-
-    def number(name: str) -> Column:
-        return nan_to_null(F.col(name).try_cast("double"))
-
-    gaps = {name: number(name).isNull() for name in required if name in transactions.columns}
-    bad_label = ~holds(is_binary(number(LABEL))) if LABEL in transactions.columns else F.lit(False)
-    missing = text_array(name for name in required if name not in gaps)
+    present = [name for name in required if name in transactions.columns]
+    gaps = {name: finite_or_null(F.col(name).try_cast("double")).isNull() for name in present}
+    label = F.col(LABEL) if LABEL in transactions.columns else F.lit(0)
+    bad_label = ~holds(is_binary(label.try_cast("double")))
+    missing = text_array(name for name in required if name not in present).alias("missing_columns")
     findings = transactions.agg(*_findings(gaps, bad_label))
-    return _with_errors(findings.select("n_rows", missing.alias("missing_columns"), "null_columns", "bad_label_rows"))
+    verdict = _with_errors(findings.select("n_rows", missing, "null_columns", "bad_label_rows"))
+    return verdict.withColumn("invalid_labels", _commonest(transactions.where(bad_label), label).scalar())
 
 
 def delivery_verdicts(deliveries: Deliveries, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -88,11 +94,26 @@ def delivery_verdicts(deliveries: Deliveries, required: Sequence[str] = REQUIRED
     return _with_errors(verdicts)
 
 
+def with_invalid_labels(verdicts: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """Add each delivery's ``invalid_labels``, as its sender wrote them."""
+    refused = deliveries.rows.where(F.col("refused_label").isNotNull())
+    listed = verdicts.join(_commonest(refused, F.col("refused_label"), "file_id"), "file_id", "left")
+    return listed.withColumn("invalid_labels", F.coalesce("invalid_labels", text_array([])))
+
+
 def is_good_line() -> Column:
     """Whether a delivery row has a number for every feature and a label of 0 or 1."""
     return holds(F.forall("features", F.isnotnull) & is_binary(LABEL))
 
 
+def _commonest(rows: DataFrame, label: Column, *by: str) -> DataFrame:
+    """Per group, the ``MAX_LISTED_LABELS`` most frequent labels as sorted texts; an absent one is empty."""
+    counts = rows.groupBy(*by, F.coalesce(label.cast("string"), F.lit("")).alias("text")).count()
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("count"), "text"))
+    listed = counts.withColumn("place", place).where(F.col("place") <= MAX_LISTED_LABELS)
+    return listed.groupBy(*by).agg(F.array_sort(F.collect_list("text")).alias("invalid_labels"))
+
+
 def _findings(gaps: Mapping[str, Column], bad_label: Column) -> list[Column]:
     return [
         F.count("*").alias("n_rows"),

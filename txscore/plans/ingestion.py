@@ -9,16 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.frames import in_parallel, spread
+from txscore.frames import in_parallel, spread, with_column_once
 from txscore.jobs.ingest import ingest
 from txscore.jobs.workspace import Workspace
 from txscore.operators import validation
 from txscore.plans.inputs import read_archive, restore_landing
-from txscore.schema import ID, LABEL_FIELD, REQUIRED_FIELDS
+from txscore.schema import AMOUNT, AMOUNT_FIELD, ID, LABEL, LABEL_FIELD, REQUIRED_FIELDS
 from txscore.settings import IngestSettings
-from txscore.sources import deliveries, documents, snapshot
+from txscore.sources import deliveries, documents, snapshot, stores
 from txscore.sources.scratch import materialize, new_folder
-from txscore.sources.tables import read_table, store_parquet
+from txscore.sources.tables import read_as_stored, read_table, store_parquet
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,22 @@ def ingest_job(spark: SparkSession, tables: str, output: str | None = None) -> D
     return report.select("file_id", "is_valid", "n_rows", "n_documents", "snapshot_rows", "snapshot_header")
 
 
+def ingest_to_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Ingest the CSV deliveries into a document store in bounded batches, and show what the store received."""
+    workspace = Workspace(spark, output or new_folder(spark, "ingest"))
+    store = stores.FolderStore(spark, new_folder(spark, "store"))
+    ingest(workspace, IngestSettings([restore_landing(spark, tables)]), connect=store.connect)
+    fields = F.col("fields")
+    return with_column_once(store.received(spark), "fields", F.from_json("document", "map<string,string>")).select(
+        fields[ID].cast("bigint").alias(ID),
+        fields[AMOUNT_FIELD].cast("double").alias(AMOUNT),
+        fields[LABEL_FIELD].cast("int").alias(LABEL),
+        F.size(fields).alias("n_fields"),
+        "document",
+        "batch_id",
+    )
+
+
 def csv_scan(spark: SparkSession, tables: str, locations: Sequence[str] = ()) -> DataFrame:
     """Read CSV files of differing layouts, from the first location that exists, into one typed table."""
     scanned = deliveries.read_deliveries(spark, locations or [restore_landing(spark, tables)])
@@ -51,7 +67,7 @@ def validate_deliveries(spark: SparkSession, tables: str, required: Sequence[str
 
 def validate_table(spark: SparkSession, tables: str) -> DataFrame:
     """Say in one row whether the transaction table is fit for training as it is, and why not."""
-    return validation.table_verdict(read_table(spark, tables, "card_txns"))
+    return validation.table_verdict(read_as_stored(spark, tables, "card_txns"))
 
 
 def check_nulls(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,12 +96,12 @@ def snapshot_sink(spark: SparkSession, tables: str, output: str | None = None) -
 
 
 def document_sink(
-    spark: SparkSession, tables: str, output: str | None = None, connect: documents.Connect | None = None
+    spark: SparkSession, tables: str, output: str | None = None, connect: stores.Connect | None = None
 ) -> DataFrame:
     """Export every transaction as a JSON document, to a folder that is then read back or to the caller's store."""
     exported = documents.table_documents(spread(read_table(spark, tables, "card_txns")))
     if connect:
-        n_documents = documents.insert_documents(exported, connect)
+        n_documents = stores.insert_documents(exported, connect)
     else:
         path = f"{output or new_folder(spark, 'export')}/documents"
         n_documents = documents.write_documents(exported, path)

@@ -92,11 +92,16 @@ FROM (SELECT *, unnest(['replace', 'append']) AS load_mode FROM loads)
 GROUP BY load_mode, model_name"""
 
 VALIDATE_TABLE = f"""
-SELECT *, {_ERRORS} AS errors, len(errors) = 0 AS is_valid
+SELECT *, {_ERRORS} AS errors, len(errors) = 0 AS is_valid,
+    (SELECT coalesce(list(text ORDER BY text), []) FROM (
+        SELECT if({is_nan("class_label")}, 'NaN', coalesce(class_label::VARCHAR, '')) AS text FROM card_txns
+        WHERE (class_label IN (0, 1)) IS NOT TRUE GROUP BY text ORDER BY count(*) DESC, text LIMIT 20)
+    ) AS invalid_labels
 FROM (
-    SELECT count(*) AS n_rows, []::VARCHAR[] AS missing_columns,
-        {_names_where({name: f"bool_or({name} IS NULL OR {is_nan(name)})" for name in REQUIRED_COLUMNS})}
-            AS null_columns,
+    SELECT count(*) AS n_rows,
+        (SELECT list_filter({list(REQUIRED_COLUMNS)}, lambda name: NOT list_contains(stored, name))
+            FROM (SELECT list(column_name) AS stored FROM (DESCRIBE card_txns))) AS missing_columns,
+        {_names_where({name: f"bool_or(isfinite({name}) IS NOT TRUE)" for name in REQUIRED_COLUMNS})} AS null_columns,
         count(*) FILTER ((class_label IN (0, 1)) IS NOT TRUE) AS bad_label_rows
     FROM card_txns)"""
 

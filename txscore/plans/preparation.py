@@ -16,13 +16,13 @@ from txscore.operators.versions import latest_in_stage
 from txscore.plans.inputs import read_usable
 from txscore.schema import AMOUNT, CANONICAL_COLUMNS, DEFAULT_SEED, ID, LABEL
 from txscore.sources.scratch import checkpoint, new_folder
-from txscore.sources.tables import read_table, store_parquet
+from txscore.sources.tables import read_as_stored, read_table, store_parquet
 
 
 def preprocess_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine unusable rows, split 80/20 by class, scale the amount, and store both sides and the scaler."""
     workspace = Workspace(spark, output or new_folder(spark, "preprocess"))
-    stored = preprocess(workspace, read_table(spark, tables, "card_txns"))
+    stored = preprocess(workspace, read_as_stored(spark, tables, "card_txns"))
     return stored.select(ID, LABEL, AMOUNT, SIDE, scaling.SCALED_AMOUNT)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.frames import broadcast_if_small, in_parallel
 from txscore.functions.csv_text import is_blank
-from txscore.sources.deliveries import CATALOG
+from txscore.sources.deliveries import CATALOG, SKIPPED_LINE
 
 MAX_LINES_PER_PART = 500_000
 
@@ -22,7 +22,7 @@ def restore_deliveries(csv_files: DataFrame, csv_lines: DataFrame, landing: str)
         csv_files.select("file_id"), allowMissingColumns=True
     )
     opens_part = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_no")) == 1
-    text = F.concat_ws("\n", F.when(opens_part, _unmistakable("header_line")), _unmistakable("line_text"))
+    text = F.concat_ws("\n", F.when(opens_part, _opening()), _unmistakable("line_text"))
     parts = (
         lines.join(broadcast_if_small(_headers_and_part_counts(csv_files, csv_lines)), "file_id")
         .withColumn("part", F.pmod(F.xxhash64("line_no"), "n_parts"))
@@ -51,10 +51,20 @@ def _headers_and_part_counts(csv_files: DataFrame, csv_lines: DataFrame) -> Data
 
 
 def _unmistakable(name: str) -> Column:
-    """Spell a line so that a CSV reader takes it for exactly one.
+    """Spell a line so that it is read back from a file with the same cells.
 
-    A stray line break inside it becomes a visible symbol, and a line that counts but would be skipped as blank
-    (an empty header, a lone tab) is quoted.
+    A line that counts but would be skipped (an empty header, a lone tab) is quoted, and a closing carriage return is
+    doubled, since one is taken for part of the line end. No line can hold a line feed, which becomes a symbol.
     """
-    line = F.translate(name, "\r\n", "\N{SYMBOL FOR CARRIAGE RETURN}\N{SYMBOL FOR LINE FEED}")
-    return F.when(line.rlike(r"\A[\x00-\x20]*+\z"), F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)
+    line = F.translate(name, "\n", "\N{SYMBOL FOR LINE FEED}")
+    return (
+        F.when(line.rlike(SKIPPED_LINE), F.concat(F.lit('"'), line, F.lit('"')))
+        .when(line.endswith("\r"), F.concat(line, F.lit("\r")))
+        .otherwise(line)
+    )
+
+
+def _opening() -> Column:
+    """The header line. A file's first byte-order mark is no part of its text, so one in the header is doubled."""
+    mark = "\N{BYTE ORDER MARK}"
+    return F.regexp_replace(_unmistakable("header_line"), f"^{mark}", 2 * mark)

@@ -1,31 +1,35 @@
 """CSV deliveries of differing layouts, read into one typed table.
 
 Spark's CSV reader binds a schema by position, so it would silently swap the columns of a file that orders
-them differently. Here all deliveries are scanned together as anonymous cells, and each row finds its values
-through the header of its own delivery.
+them differently. Here all deliveries are scanned together as whole lines. Lines from files and from tables are cut
+into cells by the same rule, and each row finds its values through the header of its own delivery.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import partial
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.frames import broadcast_if_small, local_table, spread, with_column_once
 from txscore.functions.arrays import let, text_array
 from txscore.functions.csv_text import cell_integer, cell_label, cell_numbers, is_blank, split_cells
+from txscore.functions.numeric import holds, is_binary
 from txscore.schema import CANONICAL_FIELDS, FEATURE_FIELDS, FEATURES, ID, LABEL, LABEL_FIELD
 from txscore.sources import files
-from txscore.sources.scratch import materialize
+from txscore.sources.scratch import checkpoint, materialize
 
 CATALOG = "_catalog"
 CATALOG_SCHEMA = "file_id bigint, entry string, file_name string, model_name string, delivered_at timestamp"
-MAX_CELLS_PER_LINE = 1 << 17
-HEADER_READERS = 8
+
+# Spark's CSV reader passes over lines made only of spaces and control characters.
+SKIPPED_LINE = r"\A[\x00-\x20]*+\z"
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,7 @@ class Deliveries:
     ``files`` has one row per delivery: file_id, file_name, model_name, delivered_at and ``header``, its list
     of column names. ``rows`` has one row per non-blank line: file_id, id, ``features`` (v1..v28, amount),
     class_label and ``extras``, the cells of all other columns. A value is null where its column or cell is
-    absent or holds no number.
+    absent or holds no number. ``refused_label`` is the label's cell if that is neither 0 nor 1.
     """
 
     files: DataFrame
@@ -43,7 +47,7 @@ class Deliveries:
 
     def parsed_once(self) -> Deliveries:
         """The same deliveries for a job that goes over their rows several times."""
-        return Deliveries(self.files, materialize(self.rows))
+        return replace(self, rows=materialize(self.rows))
 
 
 def read_deliveries(spark: SparkSession, locations: Sequence[str], catalog: DataFrame | None = None) -> Deliveries:
@@ -51,34 +55,27 @@ def read_deliveries(spark: SparkSession, locations: Sequence[str], catalog: Data
 
     Each entry of a landing folder is a delivery: a CSV file, or a folder of parts that repeat one header. A
     catalog, given or kept in the folder as ``_catalog``, says which entries to read and whose they are; a
-    listed entry that is missing is an error. Without one, all entries are numbered in name order. Only the
-    listing and one header line per delivery are read outside the cluster's tasks.
+    listed entry that is missing is an error. Without one, all entries are numbered in name order.
     """
     location = files.absolute(spark, files.first_existing(spark, locations))
     if not files.is_folder(spark, location):
         location, _, name = location.rpartition("/")
-        listed = _numbered([name])
-    elif catalog is not None:
-        listed = catalog.toArrow().to_pylist()
-    elif files.exists(spark, f"{location}/{CATALOG}"):
-        listed = read_catalog(spark, location).toArrow().to_pylist()
-    else:
-        listed = _numbered(files.entries(spark, location))
-    if not listed:
-        return from_lines(
-            local_table(spark, [], f"{CATALOG_SCHEMA}, header_line string"),
-            local_table(spark, [], "file_id bigint, line_text string"),
-        )
-
-    paths = [f"{location}/{item['entry']}" for item in listed]
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        header_lines = list(pool.map(partial(_header_line, spark), paths))
-    headed = [{**item, "header_line": line} for item, line in zip(listed, header_lines)]
-    width = 1 + max((line or "").count(",") for line in header_lines)
-    deliveries = with_header(local_table(spark, headed, f"{CATALOG_SCHEMA}, header_line string"))
-    cells = _scan_cells(spark, paths, width, files.depth(spark, location))
-    cells = cells.join(broadcast_if_small(deliveries.select("entry", "file_id")), "entry").drop("entry")
-    return Deliveries(deliveries.drop("entry"), _bind(cells, deliveries))
+        catalog = _numbered(spark, [name])
+    elif catalog is None and files.exists(spark, f"{location}/{CATALOG}"):
+        catalog = read_catalog(spark, location)
+    elif catalog is None:
+        catalog = _numbered(spark, files.entries(spark, location))
+    # Spark plans a scan from a list of paths. Nothing else of the catalog, and no content, leaves the tasks.
+    paths = [files.literal(f"{location}/{entry}") for entry in catalog.select("entry").toArrow()["entry"].unique()]
+    if not paths:
+        no_lines = local_table(spark, [], "file_id bigint, line_text string")
+        return from_lines(catalog.withColumn("header_line", F.lit("")), no_lines)
+
+    entry = _entry_under(files.depth(spark, location)).alias("entry")
+    deliveries = checkpoint(with_header(catalog.join(_header_lines(spark, paths, entry), "entry", "left")))
+    lines = _lines_after_headers(spark, paths, entry)
+    lines = lines.join(broadcast_if_small(deliveries.select("entry", "file_id")), "entry").drop("entry")
+    return Deliveries(deliveries.drop("entry"), parse_lines(lines, deliveries).drop("line_text"))
 
 
 def read_catalog(spark: SparkSession, landing: str) -> DataFrame:
@@ -125,29 +122,50 @@ def as_transactions(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, ID, *features, LABEL)
 
 
-def _numbered(names: Sequence[str]) -> list[dict]:
-    return [{"file_id": number, "entry": name, "file_name": name} for number, name in enumerate(names, 1)]
+def _numbered(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    listed = ({"file_id": number, "entry": name, "file_name": name} for number, name in enumerate(names, 1))
+    return local_table(spark, listed, CATALOG_SCHEMA)
+
+
+def _entry_under(landing_depth: int) -> Column:
+    """The name in the landing folder under which a scanned file lies."""
+    name_under_landing = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{landing_depth}}}/([^/]++)"
+    encoded = F.regexp_extract("_metadata.file_path", name_under_landing, 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _header_line(spark: SparkSession, path: str) -> str | None:
-    return files.first_line(spark, files.require(spark, path, "deliver it or take it off the catalog"))
+def _header_lines(spark: SparkSession, paths: Sequence[str], entry: Column) -> DataFrame:
+    """The ``header_line`` of each entry: the first line of its first file that has one."""
 
+    def first_of_each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["file_path"]), batch["file_path"]))
 
-def _scan_cells(spark: SparkSession, paths: Sequence[str], width: int, landing_depth: int) -> DataFrame:
-    """The first ``width`` cells of every line after the headers, with the landing folder's ``entry`` that holds it."""
-    names = [f"cell_{position}" for position in range(width)]
-    scan = spark.read.csv(
-        [files.literal(path) for path in paths],
-        schema=", ".join(f"{name} string" for name in names),
-        header=True,
-        escape='"',
-        maxColumns=MAX_CELLS_PER_LINE,
-        recursiveFileLookup=True,
+    try:
+        scan = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        path = error.getMessageParameters()["path"]
+        raise FileNotFoundError(f"{path} does not exist; deliver it or take it off the catalog") from error
+    opening = scan.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").rlike(SKIPPED_LINE)).select(
+        entry, "_metadata.file_path", F.monotonically_increasing_id().alias("position"), "value"
     )
-    name_under_landing = rf"^[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{landing_depth}}}/([^/]++)"
-    encoded = F.regexp_extract("_metadata.file_path", name_under_landing, 1)
-    entry = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return scan.select(entry.alias("entry"), F.array(*names).alias("cells"))
+    firsts = opening.mapInArrow(first_of_each_file, opening.schema)
+    return firsts.groupBy("entry").agg(F.min_by(_line_text(), F.struct("file_path", "position")).alias("header_line"))
+
+
+def _lines_after_headers(spark: SparkSession, paths: Sequence[str], entry: Column) -> DataFrame:
+    """Only the CSV reader can skip each file's header. With a separator that no line holds, it leaves lines whole."""
+    layout = {"header": True, "sep": uuid.uuid4().hex, "quote": "", "lineSep": "\n"}
+    scan = spark.read.csv(paths, "value string", recursiveFileLookup=True, **layout)
+    return scan.select(entry, _line_text().alias("line_text"))
+
+
+def _line_text() -> Column:
+    """A scanned line without the carriage return of a Windows line end."""
+    line = F.col("value")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _bind(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -174,6 +192,10 @@ def _bind(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     extra_cells = F.transform("extras_at", lambda at: F.when(cell(at) != "", cell(at)))
     laid_out = lines.join(broadcast_if_small(deliveries.withColumns(layout).select("file_id", *layout)), "file_id")
+    is_refused = (F.col("label_at") >= 0) & ~holds(is_binary(cell_label(cell("label_at"))))
     return with_column_once(laid_out, "values", values).select(
-        *lines.drop("cells").columns, "values.*", F.map_from_arrays("extra_names", extra_cells).alias("extras")
+        *lines.drop("cells").columns,
+        "values.*",
+        F.map_from_arrays("extra_names", extra_cells).alias("extras"),
+        F.when(is_refused, F.coalesce(cell("label_at"), F.lit(""))).alias("refused_label"),
     )

@@ -1,39 +1,20 @@
-"""Transactions as JSON documents, kept in folders or handed to a document store."""
+"""Transactions as JSON documents, and the folders that keep them."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
-from typing import Any, Protocol
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.frames import broadcast_if_small, local_table
+from txscore.frames import broadcast_if_small
 from txscore.functions.numeric import finite_or_null
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import FEATURE_FIELDS, ID, LABEL, LABEL_FIELD
-from txscore.sources import files
 from txscore.sources.tables import replacing
 
-INSERT_BATCH_SIZE = 1000
 LOAD_MODES = ("replace", "append")
 COLLECTIONS_SCHEMA = "model_name string, file_id bigint, document string, collection string"
 
 
-class Collection(Protocol):
-    """What a document store's client has to offer."""
-
-    def drop(self) -> Any: ...
-
-    def insert_many(self, documents: list[dict], ordered: bool) -> Any: ...
-
-
-Connect = Callable[[], AbstractContextManager[Collection]]
-
-
 def table_documents(frame: DataFrame) -> DataFrame:
     """One strict JSON ``document`` per row, with every column. JSON has no NaN or infinity: they become null."""
     fields = (
@@ -60,7 +41,7 @@ def delivery_documents(rows: DataFrame, valid: DataFrame) -> DataFrame:
 def write_documents(documents: DataFrame, path: str) -> int:
     """Replace the JSON lines at ``path`` and return how many were written."""
     replacing(documents).text(path)
-    return documents.count()
+    return read_documents(documents.sparkSession, path).count()
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -72,40 +53,6 @@ def write_delivery_documents(documents: DataFrame, path: str, *, keep_others: bo
     replacing(documents, ["file_id"], keep_others=keep_others).text(path)
 
 
-def read_delivery_documents(spark: SparkSession, path: str) -> DataFrame:
-    schema = "document string, file_id bigint"
-    # Without any partition folder, Spark would look for file_id inside the text files and refuse the schema.
-    return spark.read.schema(schema).text(path) if files.entries(spark, path) else local_table(spark, [], schema)
-
-
-def insert_documents(
-    documents: DataFrame, connect: Connect, *, batch_size: int = INSERT_BATCH_SIZE, drop_first: bool = True
-) -> int:
-    """Hand documents to a store in unordered batches, over one connection per task; return their number.
-
-    A task that Spark retries sends its documents again, so a store that must not hold repeats needs a unique
-    index of its own.
-    """
-    if batch_size < 1:
-        raise ValueError("batch_size must be at least 1")
-    if drop_first:
-        with connect() as collection:
-            collection.drop()
-
-    def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_inserted = 0
-        with connect() as collection:
-            for batch in batches:
-                for start in range(0, batch.num_rows, batch_size):
-                    texts = batch["document"].slice(start, batch_size).to_pylist()
-                    collection.insert_many([json.loads(text) for text in texts], ordered=False)
-                    n_inserted += len(texts)
-        yield pa.record_batch({"n_inserted": [n_inserted]})
-
-    counts = documents.select("document").mapInArrow(insert, "n_inserted bigint")
-    return counts.agg(F.sum("n_inserted")).first()[0] or 0
-
-
 def load_collections(rows: DataFrame, valid: DataFrame, path: str, mode: str) -> None:
     """Load the ``valid`` deliveries into their portfolios' collections, in order of arrival.
 

@@ -8,13 +8,14 @@ import uuid
 from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-# Spark's CSV reader passes over lines made only of these characters.
-SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
-
 
 def _locate(spark: SparkSession, path: str):
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,6 +28,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def reachable(spark: SparkSession, location: str | None) -> bool:
+    """Whether something exists at a location that came with the data, and may be no path that Spark knows at all."""
+    try:
+        return bool(location) and exists(spark, location)
+    except IllegalArgumentException:
+        return False
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "UnsupportedFileSystemException":
+            raise
+        return False
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, target = _locate(spark, path)
     return file_system.isDirectory(target)
@@ -37,6 +50,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return _locate(spark, path)[1].toString()
 
 
+def open_in_task(location: str) -> tuple[FileSystem, str]:
+    """The file system and path of an ``absolute`` location, for tasks, which cannot reach Spark's own."""
+    scheme, _, rest = location.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names between the file system's root and the end of the path."""
     return _locate(spark, path)[1].depth()
@@ -79,21 +98,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def _open_text(spark: SparkSession, path: str):
     file_system, target = _locate(spark, path)
     jvm = spark._jvm
-    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(file_system.getConf())
-    codec, stream = codecs.getCodec(target), file_system.open(target)
-    text = getattr(jvm, "java.io.InputStreamReader")(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    text = getattr(jvm, "java.io.InputStreamReader")(file_system.open(target), "UTF-8")
     return closing(getattr(jvm, "java.io.BufferedReader")(text))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first non-blank line of a file, or of the first file under a folder that has one."""
-    if is_folder(spark, path):
-        return next(filter(None, (first_line(spark, f"{path}/{name}") for name in entries(spark, path))), None)
-    with _open_text(spark, path) as reader:
-        lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
-        return next((line for line in lines if line.strip(SPACE_AND_CONTROLS)), None)
-
-
 def read_json(spark: SparkSession, path: str) -> Any:
     with _open_text(spark, path) as reader:
         return json.loads("\n".join(iter(reader.readLine, None)))

@@ -15,7 +15,8 @@ from txscore.sources.tables import replacing
 def write_snapshot(frame: DataFrame, path: str) -> int:
     """Replace the snapshot at ``path`` and return the number of rows written."""
     frame.select(canonical_cells(frame)).write.csv(path, mode="overwrite", header=True)
-    return frame.count()
+    columns = [name for name in CANONICAL_COLUMNS if name in frame.columns]
+    return read_snapshot(frame.sparkSession, path, columns).count()
 
 
 def write_delivery_snapshots(frame: DataFrame, path: str, *, keep_others: bool) -> None:

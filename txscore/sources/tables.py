@@ -44,6 +44,7 @@ SCHEMAS = {
         "model_name string, version_no bigint, stage string, run_id string, model_uri string, "
         f"created_at timestamp, promoted_at timestamp, {SAVED_MODEL_SCHEMA}"
     ),
+    "saved_models": f"model_uri string, saved_at timestamp, {SAVED_MODEL_SCHEMA}",
 }
 
 
@@ -52,6 +53,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_as(spark, f"{tables}/{name}.parquet", name)
 
 
+def read_as_stored(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read a table with the columns that it really has, for the jobs that judge them."""
+    return spark.read.parquet(f"{tables}/{name}.parquet")
+
+
 def read_as(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read any Parquet path that is laid out like one of the warehouse tables."""
     return spark.read.schema(SCHEMAS[layout]).parquet(path)

@@ -33,7 +33,7 @@ def ingest_lines(
         if is_applied(verdicts, batch_id):
             return
         deliveries, is_good = with_header(read_csv_files()), F.col("is_good")
-        parsed = parse_lines(spread(batch), deliveries).drop("extras")
+        parsed = parse_lines(spread(batch), deliveries).drop("extras", "refused_label")
         with cached(parsed.withColumn("is_good", is_good_line())) as rows:
             good = as_transactions(rows.where(is_good), "file_id", "line_no")
             bad = rows.where(~is_good).select("file_id", "line_no", "line_text")

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txscore.frames import local_table
-from txscore.jobs.ingest import ingest, load_snapshot
+from txscore.jobs.ingest import ingest, load_snapshot, report_totals
 from txscore.jobs.register import load_decision
 from txscore.jobs.retrain import STAGES, Retraining
 from txscore.schema import LABEL
 from txscore.sources import files
 from txscore.streaming.batches import Trigger, append_batch, read_batches, start
 
-MIN_ROWS_PER_CLASS = 10
 RETRAININGS_SCHEMA = (
     "arrival_no bigint, new_deliveries bigint, valid_deliveries bigint, new_rows bigint, pooled_rows bigint, "
     "outcome string, candidate_name string, candidate_metric double, incumbent_version bigint, "
@@ -30,7 +29,7 @@ def retrain_on_deliveries(
     A catalog row announces a delivery whose files are complete. After a stop, the batch in progress resumes
     at its first unfinished stage, so no candidate is trained or registered twice.
     """
-    workspace = retraining.workspace
+    workspace, min_class_rows = retraining.workspace, retraining.settings.min_class_rows
     spark = workspace.spark
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,8 +39,8 @@ def retrain_on_deliveries(
         record = {"arrival_no": batch_id, **files.read_json(spark, receipt)}
         if not record["new_rows"]:
             record |= {"outcome": "skipped", "reason": "no valid rows arrived"}
-        elif record["rarer_class_rows"] < MIN_ROWS_PER_CLASS:
-            record |= {"outcome": "skipped", "reason": f"a class has fewer than {MIN_ROWS_PER_CLASS} rows so far"}
+        elif record["rarer_class_rows"] < min_class_rows:
+            record |= {"outcome": "skipped", "reason": f"a class has fewer than {min_class_rows} rows so far"}
         else:
             retraining.run([stage for stage in STAGES if stage != "ingest"])
             record |= load_decision(workspace).first().asDict()
@@ -57,15 +56,16 @@ def read_retrainings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_arrivals(retraining: Retraining, arrivals: DataFrame) -> dict[str, int]:
     """Add the arrivals to the snapshot, and count them and the pool that they join."""
-    ingest(retraining.workspace, retraining.settings.ingest, arrivals.distinct())
-    new = retraining.workspace.summary("ingest")
-    class_sizes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
-    pool = load_snapshot(retraining.workspace).agg(
-        F.count("*").alias("pooled_rows"), F.least(*class_sizes).alias("rarer_class_rows")
-    )
+    new = report_totals(ingest(retraining.workspace, retraining.settings.ingest, arrivals.distinct()))
+    pooled_rows = rarer_class_rows = 0
+    if retraining.workspace.is_finished("ingest"):
+        class_sizes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
+        pool = load_snapshot(retraining.workspace)
+        pooled_rows, rarer_class_rows = pool.agg(F.count("*"), F.least(*class_sizes)).first()
     return {
         "new_deliveries": new["deliveries"],
         "valid_deliveries": new["valid_deliveries"],
         "new_rows": new["snapshot_rows"],
-        **pool.first().asDict(),
+        "pooled_rows": pooled_rows,
+        "rarer_class_rows": rarer_class_rows,
     }
