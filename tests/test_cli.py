@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import csv_text, random_txns, request, values_of, warehouse
+from tests.builders import csv_text, random_txns, request, values_of, version, warehouse
 from txscore.cli import main
 from txscore.plans.catalog import named_queries
 from txscore.streaming.scoring import read_predictions
@@ -29,6 +29,17 @@ def test_stages_run_one_by_one_from_a_csv_file_to_served_predictions(spark, tmp_
     assert values_of(read_predictions(spark, f"{tmp_path}/stream"), "record_no", "label") == [(0, 1), (1, 0)]
 
 
+def test_batch_and_stream_scoring_serve_the_chosen_stage(spark, tmp_path):
+    versions = [version("a", 1), version("a", 2, "Staging")]
+    tables = warehouse(spark, tmp_path, model_versions=versions, score_requests=[request(1, {"Amount": 5})])
+    options, calls = [f"--work={tmp_path}/work", "--stage=Staging"], f"{tables}/score_requests.parquet"
+    main(["init", options[0], f"--versions={tables}/model_versions.parquet"])
+    main(["predict", *options, f"--requests={calls}", f"--output={tmp_path}/batch"])
+    main(["stream-scores", *options, f"--inbox={calls}", f"--output={tmp_path}/stream", "--once", "--refresh"])
+    assert values_of(spark.read.json(f"{tmp_path}/batch/responses"), "model_version") == [(2,)]
+    assert values_of(read_predictions(spark, f"{tmp_path}/stream"), "version_no") == [(2,)]
+
+
 def test_a_named_query_can_be_written_out(spark, tables, tmp_path):
     main(["query", "check_nulls", f"--tables={tables}", f"--output={tmp_path}/gaps"])
     assert spark.read.parquet(f"{tmp_path}/gaps").count() == 30

@@ -20,6 +20,7 @@ from txscore.jobs.train import train
 from txscore.jobs.workspace import Workspace
 from txscore.operators.scoring import Scorer
 from txscore.plans.catalog import named_queries
+from txscore.schema import PRODUCTION
 from txscore.session import build_session
 from txscore.settings import Settings, load_settings
 from txscore.sources.deliveries import CATALOG_SCHEMA
@@ -29,7 +30,7 @@ from txscore.streaming.batches import read_inbox
 from txscore.streaming.ingest import ingest_lines
 from txscore.streaming.monitors import track_class_balance, track_outcomes
 from txscore.streaming.retraining import retrain_on_deliveries
-from txscore.streaming.scoring import score_with_live_versions, score_with_production
+from txscore.streaming.scoring import score_with_live_versions, score_with_production, score_with_stage
 from txscore.streaming.upsert import track_current_metrics
 
 OPTIONS = {
@@ -44,6 +45,7 @@ OPTIONS = {
     "reports": "Parquet table laid out like tuning_reports",
     "manifests": "Parquet table laid out like train_manifests",
     "versions": "Parquet table laid out like model_versions",
+    "models": "Parquet table laid out like saved_models; without it, each model is read from its model_uri",
     "run-metrics": "Parquet table laid out like run_metrics, for versions trained outside the workspace",
     "headers": "Parquet table laid out like csv_files",
 }
@@ -90,14 +92,17 @@ def _parser() -> ArgumentParser:
     add("preprocess", _preprocess, "work", "settings transactions")
     add("tune", _tune, "work", "settings")
     add("train", _train, "work", "settings reports")
-    add("register", _register, "work", "settings manifests run-metrics")
+    add("register", _register, "work", "settings manifests models run-metrics")
     add("experiment", _experiment, "work transactions", "settings")
     add("explore", _explore, "transactions output")
-    sources = add("predict", _predict, "work output", "settings").add_mutually_exclusive_group(required=True)
+    predict = add("predict", _predict, "work output", "settings")
+    sources = predict.add_mutually_exclusive_group(required=True)
     for option in ("requests", "transactions", "deliveries"):
         sources.add_argument(f"--{option}", help=OPTIONS[option])
     scores = add("stream-scores", _stream_scores, "work inbox output")
     scores.add_argument("--refresh", action="store_true", help="follow promotions without a restart")
+    for serving in (predict, scores):
+        serving.add_argument("--stage", default=PRODUCTION, help="the stage whose versions serve; default: %(default)s")
     add("stream-ingest", _stream_ingest, "headers inbox output")
     add("stream-class-balance", _stream_class_balance, "inbox output")
     add("stream-outcomes", _stream_outcomes, "inbox output")
@@ -130,7 +135,7 @@ def _preprocess(spark: SparkSession, args: Namespace) -> None:
     if args.transactions is None:
         _run_stage(spark, args)
     else:
-        transactions = read_as(spark, args.transactions, "card_txns")
+        transactions = spark.read.parquet(args.transactions)
         preprocess(Workspace(spark, args.work), transactions, _settings(args).preprocess)
 
 
@@ -153,12 +158,13 @@ def _register(spark: SparkSession, args: Namespace) -> DataFrame | None:
         return _run_stage(spark, args)
     workspace, manifests = Workspace(spark, args.work), read_as(spark, args.manifests, "train_manifests")
     logged = workspace.logged_metrics(_table(spark, args.run_metrics, "run_metrics"))
-    return register_newest(manifests, workspace.registry, logged, workspace.root)
+    saved = _table(spark, args.models, "saved_models")
+    return register_newest(manifests, workspace.registry, logged, workspace.root, saved)
 
 
 def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a quick search on a table, compare the families and register the winner without a gate."""
-    transactions = read_as(spark, args.transactions, "card_txns")
+    transactions = spark.read.parquet(args.transactions)
     return experiment(Workspace(spark, args.work), transactions, _settings(args, EXPERIMENT_SETTINGS))
 
 
@@ -168,21 +174,23 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score logged requests, a transaction table or CSV deliveries with the Production models."""
+    """Score logged requests, a transaction table or CSV deliveries with the models of a stage."""
     versions = Workspace(spark, args.work).registry.read()
     if args.requests:
-        return predict_requests(read_as(spark, args.requests, "score_requests"), versions, args.output)
+        return predict_requests(read_as(spark, args.requests, "score_requests"), versions, args.output, args.stage)
     if args.transactions:
-        return predict_table(read_as(spark, args.transactions, "card_txns"), versions, args.output)
-    return predict_deliveries(spark, [args.deliveries], versions, args.output, _settings(args).model_name)
+        return predict_table(read_as(spark, args.transactions, "card_txns"), versions, args.output, args.stage)
+    return predict_deliveries(spark, [args.deliveries], versions, args.output, _settings(args).model_name, args.stage)
 
 
 def _stream_scores(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Score requests as they arrive."""
     requests, registry = _inbox(spark, args, "score_requests"), Workspace(spark, args.work).registry
-    if args.refresh:
+    if args.refresh and args.stage == PRODUCTION:
         return score_with_live_versions(requests, registry, args.output, _trigger(args))
-    return score_with_production(requests, Scorer.for_stage(registry.read()), args.output, _trigger(args))
+    if args.refresh:
+        return score_with_stage(requests, registry, args.stage, args.output, _trigger(args))
+    return score_with_production(requests, Scorer.for_stage(registry.read(), args.stage), args.output, _trigger(args))
 
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:

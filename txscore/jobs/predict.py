@@ -1,4 +1,4 @@
-"""Predict: score logged requests, transaction tables and CSV deliveries with the Production models."""
+"""Predict: score logged requests, transaction tables and CSV deliveries with the models of a stage."""
 
 from __future__ import annotations
 
@@ -12,15 +12,15 @@ from txscore.functions.arrays import names_where
 from txscore.operators.requests import distinct_requests, judge_requests, parse_requests
 from txscore.operators.scoring import VERSION_KEY, Scorer, answer_requests, score_transactions, unanswered
 from txscore.operators.validation import delivery_verdicts
-from txscore.schema import FEATURE_FIELDS, ID
+from txscore.schema import FEATURE_FIELDS, ID, PRODUCTION
 from txscore.sources.deliveries import read_deliveries
 from txscore.sources.scratch import materialize
 from txscore.sources.tables import store_json, store_parquet
 
 
-def predict_requests(requests: DataFrame, versions: DataFrame, folder: str) -> DataFrame:
+def predict_requests(requests: DataFrame, versions: DataFrame, folder: str, stage: str = PRODUCTION) -> DataFrame:
     """Write a JSON response for each request that can be answered, quarantine the rest, and return them all."""
-    scorer = Scorer.for_stage(versions)
+    scorer = Scorer.for_stage(versions, stage)
     judged = judge_requests(parse_requests(spread(requests))).join(scorer.available, "model_name", "left")
     # Redeliveries are dropped after scoring, so that the short answers are shuffled and not the payloads.
     answers = materialize(distinct_requests(answer_requests(judged, scorer)))
@@ -36,23 +36,28 @@ def predict_requests(requests: DataFrame, versions: DataFrame, folder: str) -> D
     return answers.select("request_id", "model_name", "status", "version_no", "labels", "probabilities")
 
 
-def predict_table(transactions: DataFrame, versions: DataFrame, folder: str) -> DataFrame:
+def predict_table(transactions: DataFrame, versions: DataFrame, folder: str, stage: str = PRODUCTION) -> DataFrame:
     """Store and return a status for every transaction, and a score for each that has features and a model."""
-    scored = score_transactions(transactions, Scorer.for_stage(versions))
+    scored = score_transactions(transactions, Scorer.for_stage(versions, stage))
     return store_parquet(scored.select(ID, *VERSION_KEY, "status", "probability", "label"), f"{folder}/scores")
 
 
 def predict_deliveries(
-    spark: SparkSession, locations: Sequence[str], versions: DataFrame, folder: str, default_model: str | None = None
+    spark: SparkSession,
+    locations: Sequence[str],
+    versions: DataFrame,
+    folder: str,
+    default_model: str | None = None,
+    stage: str = PRODUCTION,
 ) -> DataFrame:
     """Score every delivery that is valid, with or without labels, and has a model; report why others are skipped.
 
     ``default_model`` serves the deliveries that no catalog assigns to a portfolio.
     """
     deliveries, scorer = in_parallel(
-        spark, lambda: read_deliveries(spark, locations).parsed_once(), lambda: Scorer.for_stage(versions)
+        spark, lambda: read_deliveries(spark, locations).parsed_once(), lambda: Scorer.for_stage(versions, stage)
     )
-    reasons = F.concat("errors", names_where({"no Production model": F.col("version_no").isNull()}))
+    reasons = F.concat("errors", names_where({f"no {stage} model": F.col("version_no").isNull()}))
     verdicts = materialize(
         delivery_verdicts(deliveries, FEATURE_FIELDS)
         .withColumn("model_name", F.coalesce("model_name", F.lit(default_model)))

@@ -13,7 +13,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txscore.frames import local_table
 from txscore.models.trees import LEAF, NODE, Forest
 from txscore.schema import FEATURES
 from txscore.sources import files
@@ -93,6 +95,17 @@ def load_models(spark: SparkSession, *paths: str, keys: str = "") -> DataFrame:
     return spark.read.schema(", ".join(filter(None, [keys, SAVED_MODEL_SCHEMA]))).parquet(*paths)
 
 
+def load_existing_models(spark: SparkSession, locations: Sequence[str | None]) -> DataFrame:
+    """The models that were saved at any of these locations, each with the ``model_uri`` by which it was asked for."""
+    existing = [location for location in locations if files.reachable(spark, location)]
+    found = [{"model_uri": location, "folder": files.absolute(spark, location)} for location in existing]
+    asked = local_table(spark, found, "model_uri string, folder string")
+    stored = spark.read.schema(SAVED_MODEL_SCHEMA).parquet(*{files.literal(model["folder"]) for model in found})
+    encoded = F.regexp_replace(F.input_file_name(), "^(file:)//|/[^/]*$", "$1")
+    folder = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return stored.withColumn("folder", folder).join(asked, "folder").drop("folder")
+
+
 def _read_trees(cell: pa.ListScalar) -> list[np.ndarray]:
     if not cell.is_valid or len(cell) == 0:
         return []

@@ -24,7 +24,7 @@ from txscore.models.saved import Model, feature_matrix, model_table
 from txscore.operators.features import feature_vector
 from txscore.operators.requests import record_features
 from txscore.operators.validation import has_finite_features
-from txscore.operators.versions import latest_in_stage
+from txscore.operators.versions import serving_versions
 from txscore.schema import DECISION_THRESHOLD, FEATURES, LABEL, PRODUCTION
 from txscore.sources.scratch import checkpoint
 
@@ -60,8 +60,8 @@ class Scorer:
 
     @classmethod
     def for_stage(cls, versions: DataFrame, stage: str = PRODUCTION) -> Scorer:
-        """Each model's highest version in a stage. Joining ``available`` on model_name gives its number."""
-        return cls(latest_in_stage(versions, stage))
+        """Each model's serving version in a stage. Joining ``available`` on model_name gives its number."""
+        return cls(serving_versions(versions, stage))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the raw ``features`` by ``probability`` and ``label``; null without features or a model."""

@@ -20,6 +20,23 @@ def latest_in_stage(versions: DataFrame, stage: str = PRODUCTION) -> DataFrame:
     return staged.where(F.col("place") == 1).drop("place")
 
 
+def serving_versions(versions: DataFrame, stage: str = PRODUCTION) -> DataFrame:
+    """Each model's highest version in a stage or, if that has no saved model, the version that served before it."""
+    latest = latest_in_stage(versions, stage)
+    if "fallback_version" not in versions.columns:
+        return latest
+    serving = F.when(F.isnull("intercept"), F.col("fallback_version")).otherwise(F.col("version_no"))
+    chosen = latest.select("model_name", serving.alias("version_no"))
+    return versions.join(chosen, ["model_name", "version_no"], "left_semi")
+
+
+def reloads(registered: DataFrame, stage: str = PRODUCTION) -> DataFrame:
+    """For each model whose latest version in a stage was added by the gate, whether it ``loaded`` or ``failed``."""
+    added = latest_in_stage(registered, stage).where(F.col("decision").isNotNull())
+    reload = F.when(F.isnull("intercept"), "failed").otherwise("loaded")
+    return added.select("model_name", "version_no", "model_uri", reload.alias("reload"))
+
+
 def standings(versions: DataFrame) -> DataFrame:
     """Per model: ``last_version`` in any stage, and the Production ``incumbent_version`` with its run."""
     live = F.max(F.when(F.col("stage") == PRODUCTION, F.struct("version_no", "run_id")))
@@ -34,7 +51,7 @@ def serving_status(versions: DataFrame, requests: DataFrame) -> DataFrame:
     """Per registered or requested model: the version that scoring would load, its state, and its requests."""
     names = requests.select("model_name", "request_id").union(versions.select("model_name", F.lit(None)))
     demand = names.groupBy("model_name").agg(F.count_distinct("request_id").alias("n_requests"))
-    return demand.join(latest_in_stage(versions), "model_name", "left").select(
+    return demand.join(serving_versions(versions), "model_name", "left").select(
         "model_name",
         "version_no",
         "model_family",

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.frames import broadcast_if_small, in_parallel
+from txscore.jobs.predict import predict_requests
 from txscore.jobs.register import register_newest, register_winners
 from txscore.operators import promotion, versions
 from txscore.operators.manifests import nominees
+from txscore.operators.scoring import VERSION_KEY
 from txscore.operators.succession import replay_promotions
 from txscore.plans.inputs import read_manifests
+from txscore.sources import files
 from txscore.sources.registry import Registry
 from txscore.sources.scratch import new_folder
-from txscore.sources.tables import read_table
+from txscore.sources.tables import read_table, store_json
 
 
 def serving_health(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,10 +51,28 @@ def version_transition(spark: SparkSession, tables: str, output: str | None = No
     return changes.select("model_name", "version_no", "stage", "run_id", "model_uri", "transition")
 
 
+def promote_serve_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Promote each model's newest nominee, load it from the model store, and answer the logged requests."""
+    output = output or new_folder(spark, "serving")
+    registered = _register_newest(spark, tables, output)[0].read()
+    reloads = broadcast_if_small(versions.reloads(registered))
+    answers, _ = in_parallel(
+        spark,
+        lambda: predict_requests(read_table(spark, tables, "score_requests"), registered, output),
+        lambda: store_json(reloads.where(F.col("reload") == "failed").drop("reload"), f"{output}/failed_reloads"),
+    )
+    return (
+        answers.join(reloads.select("model_name", "reload"), "model_name", "left")
+        .join(broadcast_if_small(registered.select(*VERSION_KEY, "model_uri")), list(VERSION_KEY), "left")
+        .fillna({"reload": "unchanged"})
+        .select("request_id", "model_name", "reload", "status", "version_no", "model_uri", "probabilities", "labels")
+    )
+
+
 def register_ungated(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Register every training's top-F1 candidate as a new version, with no gate and no stage change."""
     registry = _stored_registry(spark, tables, output or new_folder(spark, "registration"))
-    return register_winners(read_table(spark, tables, "train_manifests"), registry).select(
+    return register_winners(read_table(spark, tables, "train_manifests"), registry, _model_store(spark, tables)).select(
         "manifest_id", "model_name", "version_no", "candidate_name", "model_uri", F.col("metric_value").alias("f1")
     )
 
@@ -70,6 +92,11 @@ def _registered(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "model_versions")
 
 
+def _model_store(spark: SparkSession, tables: str) -> DataFrame | None:
+    """The warehouse's table of saved models, if it keeps one."""
+    return read_table(spark, tables, "saved_models") if files.exists(spark, f"{tables}/saved_models.parquet") else None
+
+
 def _stored_registry(spark: SparkSession, tables: str, output: str) -> Registry:
     return Registry(spark, f"{output}/registry").initialise(_registered(spark, tables))
 
@@ -78,4 +105,4 @@ def _register_newest(spark: SparkSession, tables: str, output: str | None) -> tu
     output = output or new_folder(spark, "registration")
     registry = _stored_registry(spark, tables, output)
     manifests, run_metrics = read_table(spark, tables, "train_manifests"), read_table(spark, tables, "run_metrics")
-    return registry, register_newest(manifests, registry, run_metrics, output)
+    return registry, register_newest(manifests, registry, run_metrics, output, _model_store(spark, tables))

@@ -1,6 +1,15 @@
 """The registry and promotion queries stated in DuckDB SQL."""
 
-from txscore.plans.shared_sql import CURRENT_METRICS, METRIC_NAMES, PRODUCTION_VERSIONS, is_nan, json_number
+from txscore.plans.serving_sql import REQUESTS
+from txscore.plans.shared_sql import (
+    CURRENT_METRICS,
+    FEATURE_LIST,
+    METRIC_NAMES,
+    PRODUCTION_VERSIONS,
+    is_nan,
+    json_number,
+    scored,
+)
 from txscore.plans.tracking_sql import MANIFEST_SCAN, MANIFESTS
 
 _LAST_VERSIONS = """last_versions AS (
@@ -54,6 +63,31 @@ SELECT model_name, version_no, if(replaced, 'Archived', stage) AS stage, run_id,
 FROM earlier
 UNION ALL SELECT model_name, new_version, 'Production', run_id, model_uri, 'added' FROM added"""
 
+_MODEL = "model_uri, amount_mean, amount_scale, intercept, weights, trees"
+PROMOTE_SERVE_JOB = f"""WITH RECURSIVE {REQUESTS},
+added AS MATERIALIZED (SELECT * FROM ({VERSION_TRANSITION}) WHERE transition = 'added'),
+serving AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT model_name, version_no, {_MODEL} FROM model_versions WHERE stage = 'Production'
+        UNION ALL SELECT model_name, version_no, {_MODEL} FROM added JOIN saved_models USING (model_uri))
+    QUALIFY version_no = max(version_no) OVER (PARTITION BY model_name)),
+assigned AS (
+    SELECT request_id, record_no, model_name, version_no, model_uri, {FEATURE_LIST} AS features
+    FROM request_rows JOIN requests USING (request_id) JOIN serving USING (model_name)),
+{scored("assigned", "serving")},
+answers AS (
+    SELECT request_id, version_no, model_uri, list(probability ORDER BY record_no) AS probabilities,
+        list(label ORDER BY record_no) AS labels
+    FROM scored GROUP BY request_id, version_no, model_uri),
+reloads AS (
+    SELECT model_name, if(model_uri IN (SELECT model_uri FROM saved_models), 'loaded', 'failed') AS reload FROM added)
+SELECT request_id, model_name, coalesce(reload, 'unchanged') AS reload,
+    CASE WHEN version_no IS NOT NULL THEN 'ok'
+        WHEN request_id IN (SELECT request_id FROM request_rows) THEN 'unavailable' ELSE 'rejected'
+    END AS status,
+    version_no, model_uri, probabilities, labels
+FROM requests LEFT JOIN answers USING (request_id) LEFT JOIN reloads USING (model_name)"""
+
 REGISTER_UNGATED = f"""WITH {_LAST_VERSIONS},
 winners AS (
     SELECT * FROM ({MANIFEST_SCAN}) WHERE f1 IS NOT NULL

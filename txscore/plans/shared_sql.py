@@ -68,18 +68,18 @@ def ranking_areas(rows: str, keys: str) -> str:
         GROUP BY {keys})"""
 
 
-def scored(rows: str) -> str:
+def scored(rows: str, models: str = "model_versions") -> str:
     """``rows``, which have model_name, version_no and a ``features`` list, with their fraud probability."""
     return f"""inputs AS MATERIALIZED (
         SELECT row_number() OVER () AS row_no, r.*, intercept, weights, len(trees) AS n_trees,
             list_append(features[1:{len(COMPONENTS)}],
                 coalesce((features[-1] - amount_mean) / amount_scale, features[-1])) AS x
-        FROM {rows} r JOIN model_versions USING (model_name, version_no)),
+        FROM {rows} r JOIN {models} USING (model_name, version_no)),
     nodes AS MATERIALIZED (
         SELECT model_name, version_no, tree_no, unnest(range(len(tree))) AS node_no, unnest(tree, recursive := true)
         FROM (
             SELECT model_name, version_no, unnest(range(len(trees))) AS tree_no, unnest(trees) AS tree
-            FROM model_versions)),
+            FROM {models})),
     walk AS (
         SELECT row_no, unnest(range(n_trees)) AS tree_no, 0 AS node_no, 0::DOUBLE AS leaf_value FROM inputs
         UNION ALL

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from txscore.sources.tables import SCHEMAS
 from txscore.sources.versioned import VersionedTable
 
-# manifest_id names the manifest that a version came from, so that none is registered twice.
-REGISTRY_SCHEMA = f"{SCHEMAS['model_versions']}, manifest_id bigint"
+DECISION_SCHEMA = (
+    "model_name string, manifest_id bigint, metric string, min_delta double, outcome string, candidate_name string, "
+    "candidate_metric double, incumbent_version bigint, incumbent_metric double, new_version bigint, reason string, "
+    "promoted boolean, decided_at timestamp"
+)
+
+# A version that was added here names its manifest, so that none is registered twice. A promoted one also keeps the
+# gate's decision, and the version that was serving until then.
+REGISTRY_SCHEMA = (
+    f"{SCHEMAS['model_versions']}, manifest_id bigint, decision struct<{DECISION_SCHEMA}>, fallback_version bigint"
+)
 
 
 class Registry:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +15,7 @@ from txscore.frames import broadcast_if_small
 from txscore.operators.requests import distinct_requests, judge_requests, parse_requests
 from txscore.operators.scoring import VERSION_KEY, Scorer, answer_requests, predicted_label, unanswered
 from txscore.operators.versions import live_intervals, with_live_version
+from txscore.session import settings_applied
 from txscore.sources.registry import Registry
 from txscore.streaming.batches import Trigger, append_batch, cached, read_batches, start
 
@@ -22,14 +23,30 @@ PREDICTIONS_SCHEMA = (
     "request_id bigint, record_no int, model_name string, version_no bigint, probability double, label int"
 )
 
+# These streams remember every request id, which outgrows the default state store on the heap.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def score_with_production(requests: DataFrame, scorer: Scorer, folder: str, trigger: Trigger = None) -> StreamingQuery:
     """Score with the models that ``scorer`` loaded before the stream began."""
+    return _serve(requests, partial(_answer, scorer), folder, trigger)
 
-    def answer(judged: DataFrame) -> DataFrame:
-        return answer_requests(judged.join(scorer.available, "model_name", "left"), scorer)
 
-    return _serve(requests, answer, folder, trigger)
+def score_with_stage(
+    requests: DataFrame, registry: Registry, stage: str, folder: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Score with whichever versions are in a stage when a batch begins, for stages that have no promotion times."""
+
+    @lru_cache(maxsize=1)
+    def load(revision: int) -> Scorer:
+        return Scorer.for_stage(registry.read(revision), stage)
+
+    return _serve(requests, lambda judged: _answer(load(registry.revision()), judged), folder, trigger)
 
 
 def score_with_live_versions(
@@ -59,6 +76,10 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{folder}/predictions", PREDICTIONS_SCHEMA)
 
 
+def _answer(scorer: Scorer, judged: DataFrame) -> DataFrame:
+    return answer_requests(judged.join(scorer.available, "model_name", "left"), scorer)
+
+
 def _serve(
     requests: DataFrame, answer: Callable[[DataFrame], DataFrame], folder: str, trigger: Trigger
 ) -> StreamingQuery:
@@ -72,7 +93,8 @@ def _serve(
 
     # A redelivery can come at any time, so no watermark bounds the state. It holds ids only, never payloads.
     thinned = requests.mapInArrow(_without_repeats, requests.schema)
-    return start(distinct_requests(thinned), handle, folder, trigger)
+    with settings_applied(requests.sparkSession, DISK_STATE):
+        return start(distinct_requests(thinned), handle, folder, trigger)
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
