@@ -32,12 +32,12 @@ def test_two_writers_cannot_take_the_same_revision(spark, tmp_path):
     assert values_of(second.read()) == [(1,)]
 
 
-def test_a_bucketed_commit_replaces_only_its_buckets(spark, tmp_path):
+def test_a_commit_can_keep_the_oldest_layers(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "n bigint")
-    for revision, values in enumerate([(1, 2, 3), (5,)], 1):
-        table.commit(numbers(spark, *values).withColumn("bucket", F.col("n") % 2), revision)
-    assert values_of(table.read()) == [(2,), (5,)]
-    assert values_of(table.read(revision=1, buckets=[1, 7])) == [(1,), (3,)]
+    for revision in (1, 2, 3):
+        table.commit(numbers(spark, revision), revision, kept_layers=1)
+    assert values_of(table.read()) == [(1,), (3,)]
+    assert values_of(table.read(revision=2, skip_layers=1)) == [(2,)]
 
 
 def test_a_writer_frees_only_superseded_folders_of_its_own(spark, tmp_path, monkeypatch):
@@ -47,6 +47,7 @@ def test_a_writer_frees_only_superseded_folders_of_its_own(spark, tmp_path, monk
     for revision in range(2, 6):
         table.commit(numbers(spark, revision), revision)
     assert len(list(tmp_path.glob("rows-*"))) == 3
+    assert table.unused_folders() == [f"{tmp_path}/{name}" for name in table.layers(1)]
     assert [values_of(table.read(revision)) for revision in (1, 4, 5)] == [[(1,)], [(4,)], [(5,)]]
 
 

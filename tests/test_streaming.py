@@ -77,6 +77,8 @@ def test_each_request_is_scored_once_across_restarts_replays_and_redeliveries(sp
     assert values_of(predictions, "request_id", "record_no", "label") == [(1, 0, 0), (1, 1, 1), (3, 0, 1)]
     quarantine = spark.read.parquet(f"{feed.output}/quarantine")
     assert values_of(quarantine, "request_id", "reasons") == [(2, ["missing_amount"]), (4, ["no_live_model"])]
+    assert "RocksDB" in (tmp_path / "output/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_running_stream_follows_promotions_and_scores_late_requests_by_their_time(spark, tmp_path):
@@ -134,10 +136,20 @@ def test_an_older_metric_never_replaces_a_newer_one(spark, tmp_path):
     feed.process(logged("a", 0.9, hours=1), logged("b", NAN), logged("b", 0.7, "recall"))
     feed.replay_last_batch()
     stored = upsert.current_metrics_table(spark, feed.output)
-    current = by_key(stored.read(), "run_id", "metric")
+    current = by_key(upsert.read_current_metrics(spark, feed.output), "run_id", "metric")
     assert (len(current), current["a", "f1"]["metric_value"], stored.revision()) == (53, 0.5, 2)
     assert math.isnan(current["b", "f1"]["metric_value"])
-    assert len(set(stored.read(2).inputFiles()) - set(stored.read(1).inputFiles())) <= 2
+    assert set(stored.read(1).inputFiles()) < set(stored.read(2).inputFiles())
+    assert stored.read(2, skip_layers=1).count() == 3
+
+
+def test_many_small_batches_are_compacted_into_few_layers(spark, tmp_path):
+    stored = upsert.current_metrics_table(spark, str(tmp_path))
+    for batch_id in range(12):
+        batch = table(spark, "run_metrics", [logged(f"run-{batch_id % 5}", batch_id, hours=batch_id)])
+        upsert.upsert(stored, batch, batch_id)
+        assert len(stored.layers(batch_id + 1)) <= 3
+    assert values_of(upsert.read_current_metrics(spark, str(tmp_path)), "metric_value") == [(n,) for n in range(7, 12)]
 
 
 def test_arrivals_retrain_on_everything_so_far_and_register_once(spark, tmp_path):

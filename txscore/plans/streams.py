@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from txscore.operators.scoring import Scorer
 from txscore.plans.inputs import house_retraining, read_archive
-from txscore.schema import LOGISTIC
 from txscore.settings import TuneSettings
 from txscore.sources.deliveries import read_catalog
 from txscore.sources.registry import Registry
@@ -16,9 +15,6 @@ from txscore.sources.tables import read_table
 from txscore.streaming import ingest, monitors, retraining, scoring, upsert
 from txscore.streaming.backfill import backfill, instalment_at, time_cuts
 
-# Deliveries arrive often, so the retraining that follows each one searches the family that is quick to fit.
-ARRIVAL_SEARCH = TuneSettings(families=[LOGISTIC])
-
 
 def score_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Score requests as they arrive, with the Production models loaded once."""
@@ -79,11 +75,11 @@ def run_metrics_upsert_stream(spark: SparkSession, tables: str, output: str | No
     output = output or new_folder(spark, "tracking")
     logged = read_table(spark, tables, "run_metrics")
     backfill(logged, lambda stream: upsert.track_current_metrics(stream, output), output)
-    return upsert.current_metrics_table(spark, output).read()
+    return upsert.read_current_metrics(spark, output)
 
 
 def retrain_on_arrival(
-    spark: SparkSession, tables: str, output: str | None = None, search: TuneSettings = ARRIVAL_SEARCH
+    spark: SparkSession, tables: str, output: str | None = None, search: TuneSettings = TuneSettings()
 ) -> DataFrame:
     """Retrain on all deliveries so far and gate the candidate whenever new deliveries arrive."""
     house = house_retraining(spark, tables, output, search)

@@ -9,14 +9,12 @@ from __future__ import annotations
 import bisect
 import itertools
 from collections import deque
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore.frames import local_table
 from txscore.sources import files
 
-BUCKET = "bucket"
 KEPT_REVISIONS = 10
 
 
@@ -39,39 +37,40 @@ class VersionedTable:
         beyond = next(filter(is_free, (1 << bit for bit in itertools.count())))
         return bisect.bisect_left(range(1, beyond), True, key=is_free)
 
-    def read(self, revision: int | None = None, buckets: Iterable[int] | None = None) -> DataFrame:
-        """The rows of a revision, by default the latest; of a bucketed table, optionally only some buckets."""
-        parts = self._parts(self.revision() if revision is None else revision)
-        wanted = parts.keys() if buckets is None else parts.keys() & {f"{BUCKET}={number}" for number in buckets}
-        if not wanted:
+    def read(self, revision: int | None = None, skip_layers: int = 0) -> DataFrame:
+        """The rows of a revision, by default the latest, optionally without its oldest layers."""
+        folders = list(self.layers(self.revision() if revision is None else revision))[skip_layers:]
+        if not folders:
             return local_table(self.spark, [], self.schema)
-        folders = (f"{self.path}/{parts[part]}/{part}" for part in sorted(wanted))
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def commit(self, frame: DataFrame, revision: int) -> None:
-        """Publish ``frame`` as the next ``revision``, which fails if another writer has taken that number.
+    def layers(self, revision: int) -> dict[str, int]:
+        """The folders that hold a revision's rows, oldest first, each with the size that its writer stated."""
+        return files.read_json(self.spark, self._revision_file(revision)) if revision else {}
+
+    def commit(self, frame: DataFrame, revision: int, kept_layers: int = 0, size: int = 0) -> None:
+        """Publish the next ``revision``, which fails if another writer has taken that number.
 
-        A frame with a ``bucket`` column replaces only the buckets that it holds; any other, the whole table.
+        It has the oldest ``kept_layers`` of the revision before, and ``frame`` in place of all others.
         """
-        earlier, folder = self._parts(revision - 1), files.OwnFolder(self.spark, self.path, "rows")
-        if BUCKET in frame.columns:
-            frame.write.parquet(folder.path, partitionBy=BUCKET)
-            parts = earlier | dict.fromkeys(files.entries(self.spark, folder.path), folder.name)
-        else:
-            frame.write.parquet(folder.path)
-            parts = {"": folder.name}
-        files.publish_json(self.spark, self._revision_file(revision), parts)
+        folder = files.OwnFolder(self.spark, self.path, "rows")
+        frame.write.parquet(folder.path)
+        layers = dict(itertools.islice(self.layers(revision - 1).items(), kept_layers)) | {folder.name: size}
+        files.publish_json(self.spark, self._revision_file(revision), layers)
         self._written.append(folder)
-        self._recently_used.append(set(parts.values()))
+        self._recently_used.append(set(layers))
         self._remove_superseded()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no recent revision needs. A writer frees only its own, so restarts leave some behind."""
+        latest = self.revision()
+        needed = set().union(*map(self.layers, range(max(latest - KEPT_REVISIONS, 0) + 1, latest + 1)))
+        names = files.entries(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name.startswith("rows-") and name not in needed]
+
     def _revision_file(self, revision: int) -> str:
         return f"{self.path}/revisions/{revision:012d}.json"
 
-    def _parts(self, revision: int) -> dict[str, str]:
-        """The folder that holds each bucket, or the whole table under the empty name."""
-        return files.read_json(self.spark, self._revision_file(revision)) if revision else {}
-
     def _remove_superseded(self) -> None:
         """Free the folders that this object wrote and that none of its recent revisions needs."""
         needed = set().union(*self._recently_used)

@@ -1,43 +1,43 @@
-"""The table of every run's current metric values, merged from the stream of logged metrics."""
+"""The table of every run's current metric values, merged from the stream of logged metrics.
+
+Rewriting the table for every batch would make a small batch cost as much as the whole table. It is kept in layers
+instead, each several times the size of the next. A batch is merged only with the newest layers that are about its own
+size, so a row is rewritten a logarithmic number of times, and readers settle the few layers among themselves.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txscore.operators.history import current_metrics
-from txscore.sources import files
 from txscore.sources.tables import SCHEMAS
-from txscore.sources.versioned import BUCKET, VersionedTable
+from txscore.sources.versioned import VersionedTable
 from txscore.streaming.batches import Trigger, is_applied, start
 
+LAYER_GROWTH = 2
 
-def track_current_metrics(
-    run_metrics: DataFrame, folder: str, trigger: Trigger = None, n_buckets: int | None = None
-) -> StreamingQuery:
-    """Upsert each batch into a table that is bucketed by run, rewriting only the buckets that it touches.
 
-    ``n_buckets``, by default the cluster's number of cores, is fixed when the table is created. More buckets
-    make a small batch cheaper.
-    """
-    spark, layout = run_metrics.sparkSession, f"{folder}/layout.json"
-    if not files.exists(spark, layout):
-        files.publish_json(spark, layout, {"n_buckets": n_buckets or spark.sparkContext.defaultParallelism})
-    n_buckets = files.read_json(spark, layout)["n_buckets"]
-    table = current_metrics_table(spark, folder)
-    return start(run_metrics, lambda batch, batch_id: upsert(table, batch, batch_id, n_buckets), folder, trigger)
+def track_current_metrics(run_metrics: DataFrame, folder: str, trigger: Trigger = None) -> StreamingQuery:
+    """Upsert each batch of logged metrics into the table in ``folder``."""
+    table = current_metrics_table(run_metrics.sparkSession, folder)
+    return start(run_metrics, lambda batch, batch_id: upsert(table, batch, batch_id), folder, trigger)
 
 
-def upsert(table: VersionedTable, batch: DataFrame, batch_id: int, n_buckets: int) -> None:
+def upsert(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of logged metrics into the table, unless that was already done."""
     if is_applied(table, batch_id):
         return
-    bucket = F.pmod(F.xxhash64("run_id"), F.lit(n_buckets)).cast("int")
-    touched = batch.agg(F.collect_set(bucket)).first()[0]
-    # The batch is reduced first, so one shuffle by bucket then serves both the merge and the write.
-    rivals = current_metrics(batch).unionByName(table.read(batch_id, touched)).withColumn(BUCKET, bucket)
-    table.commit(current_metrics(rivals.repartitionById(n_buckets, BUCKET), BUCKET), batch_id + 1)
+    kept_sizes, size = list(table.layers(batch_id).values()), batch.count()
+    while kept_sizes and kept_sizes[-1] <= LAYER_GROWTH * size:
+        size += kept_sizes.pop()
+    merged = current_metrics(batch.unionByName(table.read(batch_id, skip_layers=len(kept_sizes))))
+    table.commit(merged, batch_id + 1, len(kept_sizes), size)
+
+
+def read_current_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run and metric."""
+    return current_metrics(current_metrics_table(spark, folder).read())
 
 
 def current_metrics_table(spark: SparkSession, folder: str) -> VersionedTable:
