@@ -13,7 +13,7 @@ from txscore.functions.numeric import is_binary
 from txscore.operators.correlation import RANKED_COLUMNS, rank_all_features
 from txscore.operators.density import top_feature_densities
 from txscore.operators.features import class_moments
-from txscore.operators.profiling import duplicate_rows, label_counts, size_and_gaps
+from txscore.operators.profiling import duplicate_rows, size_and_balance
 from txscore.operators.quartiles import QUARTILES, box_statistics, labelled_amounts
 from txscore.schema import AMOUNT, LABEL
 from txscore.sources.tables import store_json
@@ -31,11 +31,14 @@ def explore(transactions: DataFrame, folder: str) -> DataFrame:
         store_json(top_feature_densities(transactions, moments=moments), f"{folder}/densities")
         return store_json(rank_all_features(moments), f"{folder}/correlations")
 
-    size, duplicates, balance, boxes, correlations = in_parallel(
+    def sizes() -> list[DataFrame]:
+        reports = zip(size_and_balance(transactions), ("size", "class_balance"))
+        return [store_json(report, f"{folder}/{name}") for report, name in reports]
+
+    (size, balance), duplicates, boxes, correlations = in_parallel(
         transactions.sparkSession,
-        lambda: store_json(size_and_gaps(transactions, transactions.columns), f"{folder}/size"),
+        sizes,
         lambda: store_json(duplicate_rows(transactions), f"{folder}/duplicates"),
-        lambda: store_json(label_counts(transactions), f"{folder}/class_balance"),
         lambda: store_json(box_statistics(labelled_amounts(transactions), AMOUNT, [LABEL]), f"{folder}/amounts"),
         correlations_and_densities,
     )

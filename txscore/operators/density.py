@@ -33,7 +33,7 @@ def top_feature_densities(transactions: DataFrame, k: int = 6, moments: DataFram
         moments = broadcast_if_small(class_moments(transactions, RANKED_COLUMNS))
     top = rank_all_features(moments).where((F.col("rank_no") <= k) & F.col("abs_r").isNotNull())
     columns = [row.feature for row in top.select("feature").collect()]
-    centres = feature_values(transactions, columns).groupBy(*CURVE, "value").agg(F.count("*").alias("weight"))
+    centres = feature_values(transactions, columns).withColumn("weight", F.lit(1))
     return _sum_kernels(centres, _grids(moments, columns), EXACT_REACH)
 
 

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.frames import broadcast_if_small
+from txscore.frames import broadcast_or_none
 from txscore.functions.numeric import nan_to_null, ratio
 from txscore.schema import LABEL, REQUIRED_COLUMNS
+from txscore.sources.scratch import checkpoint
 
 SMALL_SAMPLE_ROWS = 1000
 MAX_BROADCAST_HASHES = 2_000_000
@@ -66,10 +67,22 @@ def duplicates_by_scope(frame: DataFrame, content: Sequence[str] = REQUIRED_COLU
 
 def label_counts(transactions: DataFrame) -> DataFrame:
     """Rows per label and their percentage of the whole table. Labels 0 and 1 are listed even when absent."""
-    expected = transactions.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), F.lit(0))
-    weighted = transactions.select(nan_to_null(LABEL).alias(LABEL), F.lit(1).alias("weight")).union(expected)
-    counts = weighted.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(F.sum("weight").alias("n_rows"))
-    return counts.withColumn("percent", ratio(100.0 * F.col("n_rows"), _row_count(transactions)))
+    counts = transactions.groupBy(nan_to_null(LABEL).alias(LABEL)).agg(F.count("*").alias("n_rows"))
+    return _balance(counts, _row_count(transactions))
+
+
+def size_and_balance(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``size_and_gaps`` over all columns, and ``label_counts``, from one scan."""
+    by_label = checkpoint(size_and_gaps(transactions, transactions.columns, [LABEL]))
+    size = by_label.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "null_cells", "rows_with_gaps")))
+    balance = _balance(by_label.select(LABEL, "n_rows"), size.select("n_rows").scalar())
+    return size.withColumn("is_small", F.col("n_rows") < SMALL_SAMPLE_ROWS), balance
+
+
+def _balance(counts: DataFrame, n_rows: Column) -> DataFrame:
+    expected = counts.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), F.lit(0))
+    listed = counts.where(F.col(LABEL).isNotNull()).union(expected).groupBy(LABEL).agg(F.sum("n_rows").alias("n_rows"))
+    return listed.withColumn("percent", ratio(100.0 * F.col("n_rows"), n_rows))
 
 
 def _nans_as_nulls(frame: DataFrame) -> DataFrame:
@@ -79,14 +92,15 @@ def _nans_as_nulls(frame: DataFrame) -> DataFrame:
 
 
 def _possible_repeats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct rows, with their ``copies``, whose hash over ``columns`` occurs more than once.
+    """Distinct rows with their ``copies``, among them all whose values in ``columns`` occur more than once.
 
-    All other rows are certainly unique, and only their hashes are shuffled. Copies are counted inside each
-    task first, so a row with a billion of them crosses the network once per task.
+    If the repeated hashes are few enough to broadcast, all other rows stay where they are and only their hashes are
+    shuffled. Either way copies are counted inside each task first, so a row crosses the network once per task.
     """
-    hashed = _nans_as_nulls(frame).withColumn("row_hash", F.xxhash64(*columns))
-    repeated = hashed.groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
-    suspects = hashed.join(broadcast_if_small(repeated, MAX_BROADCAST_HASHES), "row_hash", "left_semi")
+    suspects = _nans_as_nulls(frame).withColumn("row_hash", F.xxhash64(*columns))
+    repeated = suspects.groupBy("row_hash").count().where(F.col("count") > 1).select("row_hash")
+    if (few := broadcast_or_none(repeated, MAX_BROADCAST_HASHES)) is not None:
+        suspects = suspects.join(few, "row_hash", "left_semi")
     return suspects.groupBy(frame.columns).agg(F.count("*").alias("copies"))
 
 
