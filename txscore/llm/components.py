@@ -23,7 +23,7 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     """For a table of two id columns, each linked ``node`` with the smallest id of its ``component``."""
     links, rounds = links.toDF("one", "other"), []
     while True:
-        merged = links.mapInArrow(_merge_held_links, "node long, root long")
+        merged = steps.in_few_tasks(links).mapInArrow(_merge_held_links, "node long, root long")
         seen = steps.store(merged.groupBy("node").agg(F.collect_set("root").alias("roots")))
         rounds.append(seen.select("node", F.array_min("roots").alias("component")))
         disputed = seen.where(F.size("roots") > 1)

@@ -50,10 +50,14 @@ class Steps:
 
     A stored table outlives any executor, so the shuffle files behind it are freed at once. Storing a summary also
     lets adaptive execution split the hot keys of a join with it, which it cannot do directly above an aggregate.
+
+    Steps that are all narrower than their ``source`` table take no more tasks than it does, and so leave no swarm
+    of tiny files where shuffles have many partitions.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, source: DataFrame | None = None) -> None:
         self._tables: list[ScratchTable] = []
+        self._max_tasks = None if source is None else source.rdd.getNumPartitions()
 
     def __enter__(self) -> Steps:
         return self
@@ -62,7 +66,10 @@ class Steps:
         for table in self._tables:
             table.remove()
 
+    def in_few_tasks(self, frame: DataFrame) -> DataFrame:
+        return frame.coalesce(self._max_tasks) if self._max_tasks else frame
+
     def store(self, frame: DataFrame) -> DataFrame:
         with settings_applied(frame.sparkSession, _FREE_SHUFFLES):
-            self._tables.append(ScratchTable(frame))
+            self._tables.append(ScratchTable(self.in_few_tasks(frame)))
         return self._tables[-1].frame

@@ -54,7 +54,7 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
     texts, threshold = spread(identified_texts(documents)), threshold - _ROUNDING
-    with Steps() as steps:
+    with Steps(texts) as steps:
         sign = partial(_sign, shingle_words=shingle_words, n_bands=n_bands, band_slots=band_slots)
         signed = steps.store(texts.mapInArrow(sign, "doc_id long, digest binary, buckets array<long>"))
         copies, distinct = _collapse_copies(signed, steps)
