@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import corpus, in_any_order, prose, stored, table, tuples
 from txscore.llm import bin_genetics as genetics
 from txscore.llm.packing import Islands, assemble_sequences, evolve_packing, pack_pieces
+from txscore.llm.plain_words import has_plain_words
 from txscore.llm.queries import TOKENIZER_FILE, packed_documents
 from txscore.llm.tokens import token_pieces
 
@@ -77,6 +79,20 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert tuples(found) == in_any_order(pieces_by_brute_force(rows, tokenizer_file(name), 64))
 
 
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(spark):
+    characters = map(chr, range(0x500))
+    rows = [(ord(one), f"{one} Ab{one} {one}{one}c, É{one}?! a.{one} word,{one}") for one in characters]
+    found = token_pieces(corpus(spark, rows), tokenizer_file(), 64)
+    assert tuples(found) == in_any_order(pieces_by_brute_force(rows, tokenizer_file(), 64))
+
+
+def test_the_short_cut_is_taken_only_where_it_is_exact():
+    definition = Path(tokenizer_file()).read_text(encoding="utf-8")
+    assert has_plain_words(definition)
+    assert not has_plain_words(definition.replace('"NFC"', '"NFD"'))
+    assert not has_plain_words(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+
+
 def test_sequences_hold_each_piece_at_its_offset(spark, many_partitions):
     rows = [(number, prose(number, number % 40)) for number in range(120)] + [(500, "same")] * 60
     packed = pack_pieces(token_pieces(corpus(spark, rows), tokenizer_file(), 64), 64)

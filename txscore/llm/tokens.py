@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from txscore.frames import spread
 from txscore.llm.arrays import as_lists, bounds_of, flat, list_sizes, owners, portions, ranges, text_slices
 from txscore.llm.corpus import identified_texts
+from txscore.llm.plain_words import PLAIN_WORD, PlainWordEncoder, has_plain_words
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -34,14 +35,18 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_length: int = 20
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and the ``ids`` as
     little-endian 32-bit numbers. An empty text is the end id alone, and repeated rows each give their pieces.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    content = Path(tokenizer_file).read_text(encoding="utf-8")
+    definition, short_cut = documents.sparkSession.sparkContext.broadcast(content), has_plain_words(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encoder = _word_by_word if _ignores_spacing(tokenizer) else _text_by_text
-        for doc_ids, ids in encoder(tokenizer, batches):
+        if _ignores_spacing(tokenizer):
+            encoded = _word_by_word(tokenizer, PlainWordEncoder(tokenizer) if short_cut else None, batches)
+        else:
+            encoded = _text_by_text(tokenizer, batches)
+        for doc_ids, ids in encoded:
             yield _cut(doc_ids, ids, max_length, end_id)
 
     texts = identified_texts(documents).withColumn("text", F.make_valid_utf8("text"))
@@ -63,12 +68,12 @@ def _text_by_text(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> It
         yield rows["doc_id"], _encode_each(tokenizer, rows["text"].to_pylist())
 
 
-def _word_by_word(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+def _word_by_word(
+    tokenizer: Tokenizer, plain: PlainWordEncoder | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, pa.Array]]:
     for rows in text_slices(batches, _VOCABULARY_BYTES):
         word_numbers, vocabulary = _numbered_words(rows["text"])
-        calls = range(0, len(vocabulary), _WORDS_PER_CALL)
-        encoded = [_encode_words(tokenizer, vocabulary.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls]
-        ids_of_word = pa.chunked_array(encoded, _IDS).combine_chunks()
+        ids_of_word = _encode_vocabulary(tokenizer, plain, vocabulary)
         for first, last in portions(list_sizes(word_numbers) + 1, _UNITS_AT_A_TIME):
             texts = word_numbers[first:last]
             ids = ids_of_word.take(texts.flatten())
@@ -82,6 +87,16 @@ def _numbered_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
     return as_lists(bounds_of(list_sizes(words)), numbered.indices), numbered.dictionary
 
 
+def _encode_vocabulary(tokenizer: Tokenizer, plain: PlainWordEncoder | None, words: pa.Array) -> pa.ListArray:
+    if plain is None:
+        calls = (words.slice(first, _WORDS_PER_CALL).to_pylist() for first in range(0, len(words), _WORDS_PER_CALL))
+        return pa.chunked_array([_encode_words(tokenizer, call) for call in calls], _IDS).combine_chunks()
+    is_plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    encoded = [plain.encode(words.filter(is_plain)), _encode_vocabulary(tokenizer, None, words.filter(~is_plain))]
+    places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+    return pa.concat_arrays(encoded).take(places)
+
+
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """The ids of each word. One call for all is quickest, and serves unless a word holds the separator itself."""
     joined = "".join(f"{word} {_SEPARATOR} " for word in words)
