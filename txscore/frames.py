@@ -8,13 +8,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
+_SLOT_BYTES = 8
 
 
 def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
@@ -35,11 +36,35 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def broadcast_or_none(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """The frame as a table to broadcast, or None if it turns out too large for that."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    """The frame as a table to broadcast, or None if it turns out too large for that.
+
+    An executor weighs the rows and blanks those beyond the byte limit, so that wide rows are never fetched in vain.
+    """
+    so_far = Window.partitionBy(F.spark_partition_id()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fits = F.sum(_bytes_in(F.col("row"), frame.schema)).over(so_far) <= MAX_BROADCAST_BYTES
+    head = frame.limit(max_rows + 1).select(F.struct("*").alias("row"))
+    rows = head.select(F.when(fits, F.col("row")).alias("row")).toArrow()["row"]
+    if len(rows) > max_rows or rows.null_count:
         return None
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    return F.broadcast(frame.sparkSession.createDataFrame(pa.table(rows.flatten(), frame.columns), frame.schema))
+
+
+def _bytes_in(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: a slot for each scalar or list, and the content of texts and lists."""
+    zero = F.lit(0).cast("long")
+    match kind:
+        case StructType():
+            return sum((_bytes_in(value[field.name], field.dataType) for field in kind), zero)
+        case ArrayType():
+            content = F.aggregate(value, zero, lambda total, element: total + _bytes_in(element, kind.elementType))
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_in(F.map_entries(value), ArrayType(entry))
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case _:
+            return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, zero) + _SLOT_BYTES
 
 
 def join_groups(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
