@@ -3,11 +3,17 @@
 A notice is rarely a whole document, so every sentence, line and paragraph is compared too. Dice can reach ``t`` only
 between sets whose sizes lie within a factor of ``(2 - t) / t``. Passages therefore join the templates on a class of
 sizes, and one that no template is near in size meets none. No text is shuffled.
+
+The overlap of two such sets lies within that factor of either size too, which spares most of the work and loses no
+match: a document is cut into passages only if it has one of a template's telling bigrams, and a passage is compared
+only if enough of its bigrams occur in some template.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +28,8 @@ MAX_TEMPLATE_CHARACTERS = 16 << 20
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"[.!?] +(?=\p{Lu})"
 _WORD = r"[\p{L}\p{N}]+"
+# Keeps an overlap of exactly the least share from being rounded below it.
+_ROUNDING = 1e-9
 
 
 def find_licences(
@@ -35,14 +43,17 @@ def find_licences(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
-    templates = standard_templates() if templates is None else templates
-    known = _templates_by_size(documents.sparkSession, templates, threshold)
-    passages = _with_bigrams(_passages(spread(identified_texts(documents))), "passage")
-    size = F.size("bigrams")
+    known = _template_bigrams(documents.sparkSession, standard_templates() if templates is None else templates)
+    least_share, size = threshold / (2 - threshold) * (1 - _ROUNDING), F.size("bigrams")
+    bigram_lists = [row.template for row in known.collect()]
+    telling = chain.from_iterable(_telling(bigrams, least_share) for bigrams in bigram_lists)
+    suspects = _with_bigrams(spread(identified_texts(documents)), "text").where(_count_among(telling) > 0)
+    passages = _with_bigrams(_passages(suspects), "passage")
+    passages = passages.where(_count_among(chain.from_iterable(bigram_lists)) >= least_share * size)
     dice = 2 * F.size(F.array_intersect("bigrams", "template")) / (size + F.size("template"))
     matches = (
         passages.withColumn("size_class", _size_class(size))
-        .join(F.broadcast(known), "size_class")
+        .join(F.broadcast(_by_size(known, least_share)), "size_class")
         .where(size.between(F.col("fewest"), F.col("most")))
         .select("doc_id", "passage", "licence", dice.alias("dice"))
         .where(F.col("dice") >= threshold)
@@ -69,24 +80,48 @@ def _passages(texts: DataFrame) -> DataFrame:
 
 
 def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
-    """Add the set of hashed word ``bigrams`` to the rows that have any."""
+    """Add the normalised ``words`` and the set of their hashed ``bigrams`` to the rows that have any."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     rows = with_column_once(rows, "words", F.regexp_extract_all(spelled, F.lit(_WORD), 0)).where(F.size("words") > 1)
-    words = F.col("words")
-    bigrams = F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.xxhash64(words[before], word))
-    return with_column_once(rows, "bigrams", F.array_distinct(bigrams)).drop("words")
+    return with_column_once(rows, "bigrams", F.array_distinct(_of_neighbours(F.col("words"), F.xxhash64)))
+
+
+def _of_neighbours(words: Column, value: Callable[[Column, Column], Column]) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: value(words[before], word))
 
 
-def _templates_by_size(spark: SparkSession, templates: Iterable[tuple[str, str]], threshold: float) -> DataFrame:
-    """Each template's bigrams, once for every size class in which a passage could match it."""
+def _template_bigrams(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> DataFrame:
+    """Each ``licence`` with the distinct bigrams of its ``template``, the longest first."""
     records = [{"licence": name, "text": text} for name, text in templates if name is not None and text]
     if sum(len(record["text"]) for record in records) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
-    size, ratio = F.size("bigrams"), (2 - threshold) / threshold
-    fewest, most = F.greatest(F.floor(size / ratio), F.lit(1)), F.ceil(size * ratio)
-    return _with_bigrams(local_table(spark, records, "licence string, text string"), "text").select(
+
+    def measured(one: Column, other: Column) -> Column:
+        return F.struct(F.length(F.concat(one, other)).alias("length"), F.xxhash64(one, other).alias("bigram"))
+
+    by_length = F.sort_array(F.array_distinct(_of_neighbours(F.col("words"), measured)), asc=False)
+    texts = local_table(spark, records, "licence string, text string")
+    return _with_bigrams(texts, "text").select("licence", by_length["bigram"].alias("template"))
+
+
+def _telling(longest_first: list[int], least_share: float) -> list[int]:
+    """One bigram more than a match may lack of a template. Long bigrams are chosen because they tend to be rare."""
+    return longest_first[: len(longest_first) - math.ceil(least_share * len(longest_first)) + 1]
+
+
+def _count_among(wanted: Iterable[int]) -> Column:
+    """How many of a row's ``bigrams`` are wanted. As SQL text, a long list reaches the JVM in one call."""
+    listed = ", ".join(f"{bigram}L" for bigram in sorted(set(wanted))) or "null"
+    return F.expr(f"size(filter(bigrams, bigram -> bigram in ({listed})))")
+
+
+def _by_size(templates: DataFrame, least_share: float) -> DataFrame:
+    """Each template once for every size class in which a passage could match it."""
+    size = F.size("template")
+    fewest, most = F.ceil(size * least_share), F.floor(size / least_share)
+    return templates.select(
         "licence",
-        F.col("bigrams").alias("template"),
+        "template",
         fewest.alias("fewest"),
         most.alias("most"),
         F.explode(F.sequence(_size_class(fewest), _size_class(most))).alias("size_class"),
