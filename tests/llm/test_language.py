@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import corpus, prose, stored, table, tuples
-from txscore.llm.language import fit_languages, identify_languages
+from txscore.llm.language import fit_languages, identify_languages, smallest_keys
 from txscore.llm.ngram_vectors import count_ngrams
 from txscore.llm.queries import document_languages
 
@@ -77,3 +77,14 @@ def test_query_is_accurate_on_held_out_documents(spark, tables):
     assert len(found) == len(truth) and held_out == [row for row in found if row.held_out]
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.97
     assert np.mean([row.rejected for row in found]) < 0.01
+
+
+def test_the_sample_is_each_languages_smallest_distinct_keys(spark):
+    spread_out = np.random.default_rng(0).integers(-(2**63), 2**63, 3000).tolist()
+    keys = [spread_out + [min(spread_out)] * 1000, [2**63 - 1, 0, -(2**63)], list(range(200))]
+    rows = [(number, key) for number, own in enumerate(keys) for key in own]
+    expected = [
+        (number, key, draw) for number, own in enumerate(keys) for draw, key in enumerate(sorted(set(own))[:50], 1)
+    ]
+    keyed = spark.createDataFrame(rows, "number long, key long")
+    assert sorted(tuples(smallest_keys(keyed, 50))) == expected

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from txscore.frames import local_table, spread
 from txscore.llm.arrays import as_lists, bounds_of, decoded, flat, list_sizes, text_slices
-from txscore.llm.corpus import text_key
+from txscore.llm.corpus import Steps, text_key
 from txscore.llm.ngram_vectors import FEATURE_BITS, N_FEATURES, Vectors, count_ngrams, spherical_k_means
+from txscore.sources.scratch import materialize
 
 UNDETERMINED = "und"
 # The model is broadcast. With four centroids each, this allows 256 languages.
@@ -122,13 +123,30 @@ def _document_shares(rows: DataFrame, longest_ngram: int) -> np.ndarray:
     return np.bincount(summed["feature"].to_numpy(), summed["share"].to_numpy(), N_FEATURES)
 
 
+def smallest_keys(keyed: DataFrame, n_keys: int) -> DataFrame:
+    """For each language ``number``, so many of its smallest distinct ``key`` hashes, with their rank as ``draw``.
+
+    The keys are first counted in ranges that double in width. Only the ranges that the answer reaches are ranked, so
+    a task meets about twice ``n_keys`` of a language's keys at most, however large the language is.
+    """
+    from_lowest = F.shiftright("key", 11) + (1 << 52) + 1
+    language = Window.partitionBy("number")
+    below = F.sum("count").over(language.orderBy("range")) - F.col("count")
+    with Steps() as steps:
+        keys = steps.store(keyed.select("number", "key").distinct()).withColumn("range", F.ceil(F.log2(from_lowest)))
+        reached = keys.groupBy("number", "range").count().withColumn("below", below).where(F.col("below") < n_keys)
+        # At most 54 ranges for each of a bounded number of languages.
+        lowest = keys.join(F.broadcast(reached), ["number", "range"], "left_semi")
+        ranked = lowest.select("number", "key", F.row_number().over(language.orderBy("key")).alias("draw"))
+        return materialize(ranked.where(F.col("draw") <= n_keys))
+
+
 def _cluster(
     rows: DataFrame, idf: np.ndarray, k: int, sample_rows: int, longest_ngram: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The centroids, and the language number of each. The sample is drawn on hashes, so only its texts are shuffled."""
     keyed = rows.select("number", "text", text_key().alias("key"))
-    draw = F.row_number().over(Window.partitionBy("number").orderBy("key"))
-    drawn = keyed.select("number", "key").distinct().withColumn("draw", draw).where(F.col("draw") <= sample_rows)
+    drawn = smallest_keys(keyed, sample_rows)
     # At most sample_rows keys for each of a bounded number of languages.
     sample = keyed.join(F.broadcast(drawn), ["number", "key"])
 
