@@ -4,6 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import CLASHING_NAMES, corpus, prose, stored, table, tuples, words_of
+from txscore.llm import decontamination
 from txscore.llm.alignment import EDIT, MATCH, local_alignment
 from txscore.llm.decontamination import drop_contaminated, find_leaks
 from txscore.llm.queries import benchmark_leaks
@@ -61,6 +62,29 @@ def test_an_edited_copy_in_a_third_of_the_rows_and_in_a_long_text(spark, many_pa
     assert sorted(tuples(kept, "doc_id", "text")) == [row for row in rows if row[0] % 3]
 
 
+def test_hundreds_of_differently_edited_copies_and_excerpts_are_all_found(spark):
+    # The edits are made up for the test: each copy has other words in place of every fourth.
+    edited, quoted = prose(1, 40).split(), prose(2, 60).split()
+    texts = [" ".join(f"x{n}y{at}" if at % 4 == 3 else word for at, word in enumerate(edited)) for n in range(300)]
+    excerpts = [[f"x{n}y{at}" if at % 5 == 4 else word for at, word in enumerate(quoted[20:39])] for n in range(300)]
+    texts += [" ".join([prose(n + 10, 5), *excerpt, prose(n + 900, 5)]) for n, excerpt in enumerate(excerpts)]
+    found = find_leaks(corpus(spark, enumerate(texts)), items(spark, enumerate(map(" ".join, (edited, quoted)))))
+    expected = {(n, 0, 51 / 80) for n in range(300)} | {(n, 1, 29 / 120) for n in range(300, 600)}
+    assert set(tuples(found, "doc_id", "item_id", "score")) == expected
+
+
+def test_items_with_one_stock_phrase_match_brute_force_when_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_PER_PART", 100)
+    rng, stock = np.random.default_rng(0), "which of the following".split()
+    drawn = [stock + [f"w{word}" for word in rng.integers(0, 3 + n % 9, 16)] for n in range(72)]
+    benchmark, texts = drawn[:12], drawn[12:]
+    points = {(n, k): points_by_brute_force(benchmark[k], texts[n]) for n in range(60) for k in range(12)}
+    expected = {(*pair, value / 40) for pair, value in points.items() if value >= 20}
+    documents = corpus(spark, enumerate(map(" ".join, texts)))
+    found = find_leaks(documents, items(spark, enumerate(map(" ".join, benchmark))))
+    assert expected and set(tuples(found, "doc_id", "item_id", "score")) == expected
+
+
 @pytest.mark.parametrize("n_documents, n_items", [(0, 1), (1, 0)])
 def test_empty_tables(spark, n_documents, n_items):
     rows = [(1, prose(1, 30))]

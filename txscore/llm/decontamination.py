@@ -1,30 +1,48 @@
-"""Finding copies of benchmark items in a corpus, edited ones included: seed with rare n-grams, then align.
+"""Finding copies of benchmark items in a corpus, edited ones included: seed with n-grams, then align.
 
-An n-gram's frequency is the number of different pairs of words that the corpus has around it. A stock phrase has
-many, while a phrase from a leaked item has few however often the item was copied, so it stays a seed.
+Every n-gram of an item is a seed, however common: edited copies make common exactly the n-grams that they keep. A
+passage that shares only a stock phrase with an item is spared the alignment by an upper bound on its points.
 
-The corpus is scanned twice, behind a Bloom filter each time, and only the documents with seeds are shuffled.
+The items are broadcast in parts of bounded size. The corpus is scanned once for each part, and seeds are counted and
+aligned within that scan, so only the copies found are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.frames import broadcast_if_small, spread
-from txscore.llm.alignment import MATCH, local_alignment
-from txscore.llm.arrays import as_lists, bounds_of, decoded, mix, text_slices
+from txscore.llm.alignment import EDIT, MATCH, local_alignment
+from txscore.llm.arrays import (
+    as_lists,
+    bounds_of,
+    decoded,
+    flat,
+    list_sizes,
+    owners,
+    portions,
+    ranges,
+    run_bounds,
+    text_slices,
+)
 from txscore.llm.corpus import Steps, beside_texts, identified_texts, text_key, text_or_empty
 from txscore.llm.key_filter import KeyFilter
 from txscore.llm.words import Words
 from txscore.sources.scratch import materialize
 
+# About so many words of the benchmark are broadcast at a time. Their index takes some 80 MB.
+WORDS_PER_PART = 1 << 21
+
 _MIN_SEEDS = 2
+_CELLS_AT_A_TIME = 1 << 19
 _COPIES = "doc_id long, item_key long, score double, start long, end long"
 
 
@@ -33,15 +51,13 @@ class LeakRule:
     """What counts as a copy of an item.
 
     An alignment must be worth ``threshold`` of a perfect copy, but never less than ``min_words`` equal words (or the
-    whole of a shorter item); one worth ``sure_words`` always counts. Seeds are the n-grams of ``seed_words`` words
-    whose frequency, in corpus and benchmark, is at most ``rare_frequency``, and in any case each item's rarer half.
+    whole of a shorter item); one worth ``sure_words`` always counts. Seeds are the n-grams of ``seed_words`` words.
     """
 
     threshold: float = 0.5
     min_words: int = 8
     sure_words: int = 13
     seed_words: int = 3
-    rare_frequency: int = 32
 
     def points_needed(self, n_words: int) -> float:
         return MATCH * min(max(self.threshold * n_words, min(n_words, self.min_words)), self.sure_words)
@@ -59,10 +75,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     named = named.withColumn("item_key", text_key())
     with Steps() as steps:
         items = steps.store(_item_words(named.select("item_key", "text").distinct(), rule))
-        seeds = steps.store(_rare_seeds(texts, items, rule))
-        suspects = steps.store(_suspects(texts, KeyFilter(seeds.select("gram")), rule))
-        passages = suspects.drop("hits").join(beside_texts(_candidates(suspects, seeds, items)), ["doc_id", "text_key"])
-        copies = steps.store(passages.mapInArrow(lambda batches: _align(batches, rule), _COPIES))
+        n_parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / WORDS_PER_PART)
+        parts = (items.where(F.pmod("item_key", F.lit(n_parts)) == number) for number in range(n_parts))
+        copies = reduce(DataFrame.union, (_copies(texts, part, rule, steps) for part in parts))
         return materialize(
             copies.join(broadcast_if_small(named.select("item_key", "item_id").distinct()), "item_key")
             .groupBy("doc_id", "item_id")
@@ -90,32 +105,87 @@ def _item_words(items: DataFrame, rule: LeakRule) -> DataFrame:
     return items.mapInArrow(split, "item_key long, words array<long>, grams array<long>")
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each ``gram`` that is a seed of an item, with its first ``item_place``."""
-    grams = items.select("item_key", F.posexplode("grams").alias("item_place", "gram"))
-    in_items = KeyFilter(grams.select("gram"))
+class _ItemIndex:
+    """Some items, looked up by their n-grams.
+
+    A *passage* is a column of four numbers: its item, its text, and the index range of its words among those of all
+    the texts at hand.
+    """
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
+        self.keys, self._words = items["item_key"].to_numpy(), flat(items["words"])
+        self._lengths = list_sizes(items["words"])
+        self._bounds = bounds_of(self._lengths)
+        self.points_needed = np.array([rule.points_needed(length) for length in self._lengths.tolist()])
+        self._vocabulary = np.unique(self._words ^ np.repeat(self.keys, self._lengths))
+        grams, counts = flat(items["grams"]), list_sizes(items["grams"])
+        order, holders = np.argsort(grams, kind="stable"), owners(counts)
+        firsts = order[run_bounds(grams[order], holders[order])[:-1]]
+        self._grams, self._holders, self._places = grams[firsts], holders[firsts], ranges(0, counts)[firsts]
+
+    def words_of(self, item: int) -> np.ndarray:
+        return self._words[self._bounds[item] : self._bounds[item + 1]]
+
+    def passages(self, words: Words, grams: np.ndarray, texts: np.ndarray, firsts: np.ndarray) -> Iterator[list[int]]:
+        """The passages that have several seeds of an item among the given n-grams, and could be worth enough."""
+        for entries, hits in self._seeds(grams):
+            found = self._around_seeds(words, self._holders[entries], texts[hits], firsts[hits] - self._places[entries])
+            for first, last in portions(found[3] - found[2], _CELLS_AT_A_TIME):
+                some = found[:, first:last]
+                yield from some.T[self._most_points(words, some) >= self.points_needed[some[0]]].tolist()
+
+    def _seeds(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pair the index's entries with equal n-grams, a few items at a time, since many may share a stock phrase."""
+        order = np.argsort(grams)
+        runs = run_bounds(grams[order])
+        low, high = (np.searchsorted(self._grams, grams[order[runs[:-1]]], side) for side in ("left", "right"))
+        entries = ranges(low, high - low)
+        by_item = np.argsort(self._holders[entries])
+        entries, run = entries[by_item], owners(high - low)[by_item]
+        counts, items = np.diff(runs)[run], run_bounds(self._holders[entries])
+        for first, last in portions(np.diff(bounds_of(counts)[items]), _CELLS_AT_A_TIME):
+            own = slice(items[first], items[last])
+            yield np.repeat(entries[own], counts[own]), order[ranges(runs[run[own]], counts[own])]
+
+    def _around_seeds(self, words: Words, items: np.ndarray, texts: np.ndarray, origins: np.ndarray) -> np.ndarray:
+        """Cluster seeds by the ``origins`` at which they say the item begins, and leave its length for insertions."""
+        order = np.lexsort((origins, texts, items))
+        items, texts, origins = items[order], texts[order], origins[order]
+        clusters = run_bounds(items, texts, np.cumsum(np.diff(origins, prepend=0) > self._lengths[items]))
+        enough = np.diff(clusters) >= _MIN_SEEDS
+        first, last = clusters[:-1][enough], clusters[1:][enough] - 1
+        items, texts = items[first], texts[first]
+        starts = np.maximum(origins[first] - self._lengths[items], words.bounds[texts])
+        ends = np.minimum(origins[last] + 2 * self._lengths[items], words.bounds[texts + 1])
+        return np.stack((items, texts, starts, ends))
+
+    def _most_points(self, words: Words, passages: np.ndarray) -> np.ndarray:
+        """What no alignment exceeds: the best stretch of each passage, were every word that its item has a match."""
+        items, _, starts, ends = passages
+        sizes = ends - starts
+        keys = words.hashes[ranges(starts, sizes)] ^ np.repeat(self.keys[items], sizes)
+        shared = self._vocabulary.take(np.searchsorted(self._vocabulary, keys), mode="clip") == keys
+        gains = np.where(shared, MATCH, -EDIT)
+        # Each passage begins below all earlier sums, so that one running minimum serves them all.
+        sums = np.cumsum(gains) - owners(sizes) * (MATCH * sizes.max())
+        return np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), bounds_of(sizes)[:-1])
+
+
+def _copies(texts: DataFrame, items: DataFrame, rule: LeakRule, steps: Steps) -> DataFrame:
+    """Each text's best copy of each of the items, which must be few enough to broadcast."""
+    in_items = KeyFilter(items.select(F.explode("grams")))
+    index = texts.sparkSession.sparkContext.broadcast(_ItemIndex(items.toArrow(), rule))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             words = Words(decoded(rows["text"]))
-            found, holders, firsts = _accepted_grams(words, in_items, rule)
-            before = np.where(firsts > words.bounds[holders], words.hashes[firsts - 1], 0)
-            following = firsts + rule.seed_words
-            after = np.where(following < words.bounds[holders + 1], words.hashes.take(following, mode="clip"), 0)
-            yield pa.record_batch({"gram": found, "surrounding": mix(before).view(np.int64) ^ after})
-
-    uses = texts.select("text").mapInArrow(surroundings, "gram long, surrounding long")
-    uses = uses.union(grams.select("gram", "item_key"))
-    frequencies = uses.groupBy("gram").agg(F.approx_count_distinct("surrounding", 0.1).alias("frequency"))
-    by_rarity = Window.partitionBy("item_key").orderBy("frequency")
-    return (
-        grams.join(frequencies, "gram")
-        .groupBy("item_key", "gram", "frequency")
-        .agg(F.min("item_place").alias("item_place"))
-        .withColumn("is_rarer", (F.percent_rank().over(by_rarity) <= 0.5) | (F.rank().over(by_rarity) <= _MIN_SEEDS))
-        .where(F.col("is_rarer") | (F.col("frequency") <= rule.rare_frequency))
-        .select("gram", "item_key", "item_place")
-    )
+            passages = index.value.passages(words, *_accepted_grams(words, in_items, rule))
+            if copies := _align(rows["doc_id"].to_pylist(), words, passages, index.value):
+                yield pa.RecordBatch.from_pylist(copies)
+
+    stored = steps.store(texts.mapInArrow(scan, _COPIES))
+    index.unpersist()
+    return stored
 
 
 def _accepted_grams(words: Words, wanted: KeyFilter, rule: LeakRule) -> list[np.ndarray]:
@@ -124,60 +194,17 @@ def _accepted_grams(words: Words, wanted: KeyFilter, rule: LeakRule) -> list[np.
     return [column[accepted] for column in grams]
 
 
-def _suspects(texts: DataFrame, seeds: KeyFilter, rule: LeakRule) -> DataFrame:
-    """The documents with several seeds, and their ``hits``: each such n-gram and the number of its first word."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words = Words(decoded(rows["text"]))
-            found, holders, firsts = _accepted_grams(words, seeds, rule)
-            hits = pa.StructArray.from_arrays([found, firsts - words.bounds[holders]], ["gram", "place"])
-            counts = np.bincount(holders, minlength=len(rows))
-            yield rows.append_column("hits", as_lists(bounds_of(counts), hits)).filter(counts >= _MIN_SEEDS)
-
-    suspects = texts.mapInArrow(scan, "doc_id long, text string, hits array<struct<gram:long,place:long>>")
-    return suspects.withColumn("text_key", text_key())
-
-
-def _candidates(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, the items that it has several seeds of, with the ``origins`` at which these say the item begins."""
-    return (
-        suspects.select("doc_id", "text_key", F.inline("hits"))
-        .join(broadcast_if_small(seeds), "gram")
-        .repartition("doc_id", "text_key")
-        .groupBy("doc_id", "text_key", "item_key")
-        .agg(F.collect_set(F.struct((F.col("place") - F.col("item_place")).alias("origin"), "place")).alias("seeds"))
-        .where(F.size("seeds") >= _MIN_SEEDS)
-        .join(broadcast_if_small(items.select("item_key", "words")), "item_key")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("item_key", "words", F.col("seeds.origin").alias("origins"))).alias("items"))
-    )
-
-
-def _align(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        words, copies = Words(decoded(rows["text"])), []
-        starts, ends = words.places()
-        for number, (doc_id, items) in enumerate(zip(rows["doc_id"].to_pylist(), rows["items"])):
-            own = words.of_text(number)
-            for item in items:
-                item_words, origins = (item[name].values.to_numpy() for name in ("words", "origins"))
-                points, first, last = _best_copy(item_words, words.hashes[own], np.sort(origins))
-                if points and points >= rule.points_needed(len(item_words)):
-                    place = {"start": int(starts[own][first]), "end": int(ends[own][last - 1])}
-                    score = points / (MATCH * len(item_words))
-                    copies.append({"doc_id": doc_id, "item_key": item["item_key"].as_py(), "score": score} | place)
-        if copies:
-            yield pa.RecordBatch.from_pylist(copies)
-
-
-def _best_copy(item: np.ndarray, words: np.ndarray, origins: np.ndarray) -> tuple[int, int, int]:
-    """Align the item with the passage around each cluster of seeds, leaving its own length of room for insertions."""
-    best = (0, 0, 0)
-    for cluster in np.split(origins, np.flatnonzero(np.diff(origins) > len(item)) + 1):
-        if len(cluster) >= _MIN_SEEDS and best[0] < MATCH * len(item):
-            skipped = max(int(cluster[0]) - len(item), 0)
-            points, first, last = local_alignment(item, words[skipped : cluster[-1] + 2 * len(item)])
-            if points > best[0]:
-                best = points, skipped + first, skipped + last
-    return best
+def _align(doc_ids: list[int], words: Words, passages: Iterator[list[int]], index: _ItemIndex) -> list[dict]:
+    """For each text and item, the best and then earliest alignment that is worth enough."""
+    (starts, ends), best = words.places(), {}
+    for item, text, skipped, end in passages:
+        to_beat = best[text, item]["score"] if (text, item) in best else 0
+        if to_beat == 1:
+            continue
+        item_words = index.words_of(item)
+        points, first, last = local_alignment(item_words, words.hashes[skipped:end])
+        score = points / (MATCH * len(item_words))
+        if score > to_beat and points >= index.points_needed[item]:
+            place = {"start": int(starts[skipped + first]), "end": int(ends[skipped + last - 1])}
+            best[text, item] = {"doc_id": doc_ids[text], "item_key": int(index.keys[item]), "score": score} | place
+    return list(best.values())
