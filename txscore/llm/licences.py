@@ -7,6 +7,9 @@ sizes, and one that no template is near in size meets none. No text is shuffled.
 The overlap of two such sets lies within that factor of either size too, which spares most of the work and loses no
 match: a document is cut into passages only if it has one of a template's telling bigrams, and a passage is compared
 only if enough of its bigrams occur in some template.
+
+A notice may also share its sentence with other words, or run over several lines. So each template is compared with
+every window of as many words that has enough of its bigrams, wherever sentences and lines end.
 """
 
 from __future__ import annotations
@@ -15,11 +18,11 @@ import math
 from collections.abc import Callable, Iterable
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txscore.frames import local_table, spread, with_column_once
-from txscore.llm.corpus import identified_texts
+from txscore.llm.corpus import identified_texts, text_key
 from txscore.llm.licence_templates import standard_templates
 
 # The templates are broadcast. This is several times the text of all licences that SPDX lists.
@@ -40,12 +43,16 @@ def find_licences(
     ``templates`` pairs licence names with texts. A passage counts for the template that it is most like, on a tie for
     the first name, if their Dice coefficient reaches ``threshold``. Case, punctuation, comment markers and the spelling
     of "licence" don't count, and fewer than two words match nothing. Rows that share an id are one document.
+
+    A window counts unless a better one matches some of the same words. It is given as its normalised words, and only
+    if it is more like the licence than any whole sentence, line or paragraph.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
     known = _template_bigrams(documents.sparkSession, standard_templates() if templates is None else templates)
     least_share, size = threshold / (2 - threshold) * (1 - _ROUNDING), F.size("bigrams")
-    bigram_lists = [row.template for row in known.collect()]
+    listed = known.collect()
+    bigram_lists = [row.template for row in listed]
     telling = chain.from_iterable(_telling(bigrams, least_share) for bigrams in bigram_lists)
     suspects = _with_bigrams(spread(identified_texts(documents)), "text").where(_count_among(telling) > 0)
     passages = _with_bigrams(_passages(suspects), "passage")
@@ -58,7 +65,11 @@ def find_licences(
         .select("doc_id", "passage", "licence", dice.alias("dice"))
         .where(F.col("dice") >= threshold)
     )
-    return _best(_best(matches, "passage", "licence"), "licence", "passage")
+    whole = _best(matches, "passage", "licence").withColumn("is_window", F.lit(False))
+    windows = _matching_windows(_windows(suspects, listed, least_share), known, threshold)
+    windows = _unbeaten(windows, max((row.width for row in listed), default=1)).withColumn("is_window", F.lit(True))
+    found = whole.unionByName(windows).withColumn("source", F.struct("is_window", "passage"))
+    return _best(found, "licence", "source").select("doc_id", "licence", "dice", "source.passage")
 
 
 def label_licences(documents: DataFrame, **settings) -> DataFrame:
@@ -79,6 +90,78 @@ def _passages(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.explode(F.array_distinct(parts)).alias("passage"))
 
 
+def _windows(texts: DataFrame, templates: list[Row], least_share: float) -> DataFrame:
+    """The ``start`` and ``width``, in bigrams, of each window with enough bigrams of the templates of that width."""
+    by_width: dict[int, list[list[int]]] = {}
+    for row in templates:
+        by_width.setdefault(row.width, []).append(row.template)
+    records = (
+        {"width": width, "wanted": sorted(set(chain(*lists))), "needed": math.ceil(least_share * min(map(len, lists)))}
+        for width, lists in by_width.items()
+    )
+    shapes = local_table(texts.sparkSession, records, "width int, wanted array<long>, needed int")
+    width, needed, own, sequence = map(F.col, ("width", "needed", "own", "sequence"))
+
+    def starts_up_to(place: Column, number: Column) -> Column:
+        """The windows whose first wanted bigram stands at this place."""
+        first = F.greatest(F.get(own, number - 1) + 1, own[number + needed - 1] - width + 1, F.lit(1))
+        last = F.least(place, F.size(sequence) - width + 1)
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    known = _listed(chain.from_iterable(row.template for row in templates))
+    rows = texts.select("doc_id", text_key().alias("text_key"), "words")
+    rows = with_column_once(rows, "sequence", _of_neighbours(F.col("words"), F.xxhash64))
+    places = F.expr(f"filter(sequence(1, size(sequence)), place -> sequence[place - 1] in ({known}))")
+    rows = with_column_once(rows, "places", places)
+    rows = rows.withColumn("width", F.explode(F.lit(sorted(by_width)).cast("array<int>")))
+    rows = rows.join(F.broadcast(shapes), "width").where(F.size("places") >= needed)
+    rows = with_column_once(rows, "own", F.filter("places", lambda at: F.array_contains("wanted", sequence[at - 1])))
+    leading = F.slice(own, 1, F.greatest(F.size(own) - needed + 1, F.lit(0)))
+    rows = with_column_once(rows, "starts", F.flatten(F.transform(leading, starts_up_to)))
+    return rows.select("doc_id", "text_key", "words", "sequence", "width", F.explode("starts").alias("start"))
+
+
+def _matching_windows(windows: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """Each window with each template that it matches, and the places of the ``first`` and ``last`` bigram shared.
+
+    A window may cut off the word that tells two licences apart, so ``rank`` settles ties by what stands around it.
+    """
+    start, width, shared = F.col("start"), F.col("width"), F.array_intersect("run", "template")
+    dice = 2 * F.size(shared) / (F.size(F.array_distinct("run")) + F.size("template"))
+    margin = F.ceil(width / 2).cast("int")
+    cut = windows.withColumns(
+        {
+            "run": F.slice("sequence", start, width),
+            "around": F.slice("sequence", F.greatest(start - margin, F.lit(1)), width + 2 * margin),
+            "passage": F.array_join(F.slice("words", start, width + 1), " "),
+        }
+    ).drop("words", "sequence")
+    first, last = (start + F.array_position("run", F.element_at(shared, end)) - 1 for end in (1, -1))
+    rank = F.struct(-dice, -F.size(F.array_intersect("around", "template")), "licence")
+    return (
+        cut.join(F.broadcast(templates), "width")
+        .where(dice >= threshold)
+        .withColumns({"dice": dice, "first": first, "last": last, "rank": rank})
+        .select("doc_id", "text_key", "passage", "licence", "dice", "first", "last", "rank")
+    )
+
+
+def _unbeaten(windows: DataFrame, widest: int) -> DataFrame:
+    """The windows that no better one overlaps. Each meets only those of its own stretch of text and the two beside."""
+
+    def beats(rival: Column) -> Column:
+        return (rival["rank"] < F.col("rank")) & (rival["first"] <= F.col("last")) & (rival["last"] >= F.col("first"))
+
+    home = F.floor(F.col("first") / widest)
+    rivals = F.collect_set(F.struct("rank", "first", "last")).over(Window.partitionBy("doc_id", "text_key", "stretch"))
+    return (
+        windows.withColumn("stretch", F.explode(F.sequence(home - 1, home + 1)))
+        .withColumn("rivals", rivals)
+        .where((F.col("stretch") == home) & ~F.exists("rivals", beats))
+        .select("doc_id", "passage", "licence", "dice")
+    )
+
+
 def _with_bigrams(rows: DataFrame, text: str) -> DataFrame:
     """Add the normalised ``words`` and the set of their hashed ``bigrams`` to the rows that have any."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
@@ -91,7 +174,7 @@ def _of_neighbours(words: Column, value: Callable[[Column, Column], Column]) ->
 
 
 def _template_bigrams(spark: SparkSession, templates: Iterable[tuple[str, str]]) -> DataFrame:
-    """Each ``licence`` with the distinct bigrams of its ``template``, the longest first."""
+    """Each ``licence`` with the distinct bigrams of its ``template``, the longest first, and its ``width`` in all."""
     records = [{"licence": name, "text": text} for name, text in templates if name is not None and text]
     if sum(len(record["text"]) for record in records) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARACTERS} characters")
@@ -101,7 +184,8 @@ def _template_bigrams(spark: SparkSession, templates: Iterable[tuple[str, str]])
 
     by_length = F.sort_array(F.array_distinct(_of_neighbours(F.col("words"), measured)), asc=False)
     texts = local_table(spark, records, "licence string, text string")
-    return _with_bigrams(texts, "text").select("licence", by_length["bigram"].alias("template"))
+    width = F.size("words") - 1
+    return _with_bigrams(texts, "text").select("licence", by_length["bigram"].alias("template"), width.alias("width"))
 
 
 def _telling(longest_first: list[int], least_share: float) -> list[int]:
@@ -110,9 +194,13 @@ def _telling(longest_first: list[int], least_share: float) -> list[int]:
 
 
 def _count_among(wanted: Iterable[int]) -> Column:
-    """How many of a row's ``bigrams`` are wanted. As SQL text, a long list reaches the JVM in one call."""
-    listed = ", ".join(f"{bigram}L" for bigram in sorted(set(wanted))) or "null"
-    return F.expr(f"size(filter(bigrams, bigram -> bigram in ({listed})))")
+    """How many of a row's ``bigrams`` are wanted."""
+    return F.expr(f"size(filter(bigrams, bigram -> bigram in ({_listed(wanted)})))")
+
+
+def _listed(bigrams: Iterable[int]) -> str:
+    """As SQL text, a long list reaches the JVM in one call."""
+    return ", ".join(f"{bigram}L" for bigram in sorted(set(bigrams))) or "null"
 
 
 def _by_size(templates: DataFrame, least_share: float) -> DataFrame:
