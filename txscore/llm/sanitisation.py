@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txscore.frames import broadcast_if_small, spread
-from txscore.llm.arrays import as_lists, bounds_of, decoded, mix, owners, text_slices
+from txscore.llm.arrays import as_lists, bounds_of, decoded, mix, owners, ranges, run_bounds, text_slices
 from txscore.llm.corpus import Steps, beside_texts, identified_texts, text_key, unused_names
 from txscore.llm.identifiers import KINDS, canonical, find_identifiers
 from txscore.llm.key_filter import KeyFilter
@@ -31,6 +31,7 @@ from txscore.sources.scratch import materialize
 SPAN_KINDS = (*KINDS, "protected", "term")
 _SPAN = "kind:string,start:long,end:long,replacement:string"
 _TERMS_AT_A_TIME = 1 << 21
+_PAIRS_AT_A_TIME = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,9 @@ class Policy:
     """What is protected, and when a term gives it away.
 
     Entities are the direct identifiers and the phrases in ``protected``. A term occurs with an entity if it stands
-    within ``window`` words of it. It must do so in ``min_support`` different wordings, so that neither chance nor the
-    copies of one text can condemn it. ``broader`` maps words to more general terms; any other word is generalised to
-    its first ``stem_length`` characters, the way postcodes are.
+    anywhere in the same document. It must do so with ``min_support`` different wordings of the ``window`` words on
+    either side of the entity, so that neither chance nor the copies of one text can condemn it. ``broader`` maps words
+    to more general terms; any other word is generalised to its first ``stem_length`` characters, the way postcodes are.
     """
 
     threshold: float = 0.9
@@ -93,7 +94,7 @@ class _Reader:
     def __init__(self, policy: Policy) -> None:
         phrases = "|".join(map(re.escape, sorted(filter(None, policy.protected), key=len, reverse=True)))
         self._protected = re.compile(rf"(?<!\w)(?:{phrases})(?!\w)", re.IGNORECASE) if phrases else None
-        self._stem_length = policy.stem_length
+        self._stem_length, self._window = policy.stem_length, policy.window
         narrow = Words(list(policy.broader))
         if (narrow.counts != 1).any():
             raise ValueError("only single words can be given a broader term")
@@ -109,6 +110,23 @@ class _Reader:
         terms[listed] = [_hashed(self._broader[word].encode()) for word in words.hashes[listed].tolist()]
         return terms
 
+    def mentions(self, texts: list[str]) -> Iterator[tuple[dict[int, int], np.ndarray]]:
+        """For each text with entities: a hash of the wording around each of them, and all terms outside them."""
+        found = [(text, entities) for text in texts if (entities := self.entities(text))]
+        if not found:
+            return
+        words = Words([text for text, _ in found])
+        (starts, ends), terms = words.places(), np.column_stack((words.hashes, self.broader_terms(words)))
+        for number, (text, entities) in enumerate(found):
+            own = words.of_text(number)
+            free = _outside(starts[own], ends[own], entities)
+            free_terms, free_starts, windows = terms[own][free], starts[own][free], {}
+            for kind, start, end in entities:
+                place = np.searchsorted(free_starts, start)
+                window = free_terms[max(place - self._window, 0) : place + self._window]
+                windows.setdefault(_hashed(canonical(kind, text[start:end]).encode()), []).append(window)
+            yield {entity: _hashed(np.unique(np.concatenate(parts))) for entity, parts in windows.items()}, free_terms
+
     def generalised(self, word: str, term: int) -> str:
         return self._broader.get(term) or (f"{word[: self._stem_length]}*" if word[self._stem_length :] else "[term]")
 
@@ -120,44 +138,70 @@ def _disclosing_terms(texts: DataFrame, policy: Policy, steps: Steps) -> DataFra
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"), support)
     entities = steps.store(entities.where(F.col("support") >= policy.min_support).drop("support"))
     pairs = steps.store(
-        mentions.join(entities, "entity")
-        .select("entity", "n_entity", "wording", F.explode("terms").alias("term"))
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("n_both"), support)
+        _co_occurrences(texts, KeyFilter(entities.select("entity")), policy)
+        .groupBy("entity", "term")
+        .agg(F.sum("n").alias("n_both"), support)
         .where(F.col("support") >= policy.min_support)
     )
     frequencies = steps.store(_document_frequencies(texts, KeyFilter(pairs.select("term")), policy))
     information = -F.log(F.col("n_entity") / max(texts.count(), 1))
     disclosure = F.try_divide(F.log(F.col("n_both") / F.col("n_term")) + information, information)
-    return pairs.join(frequencies, "term").where(disclosure >= policy.threshold).select("term").distinct()
+    measured = pairs.join(broadcast_if_small(entities), "entity").join(frequencies, "term")
+    return measured.where(disclosure >= policy.threshold).select("term").distinct()
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """One row for each ``entity`` of each document, with the ``terms`` near it and a hash of this ``wording``."""
+    """One row for each ``entity`` of each document, with a hash of the ``wording`` around it."""
+    reader = _Reader(policy)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            if found := [pair for wordings, _ in reader.mentions(decoded(rows["text"])) for pair in wordings.items()]:
+                yield pa.record_batch(list(np.array(found, np.int64).T), ["entity", "wording"])
+
+    return texts.select("text").mapInArrow(scan, "entity long, wording long")
+
+
+def _co_occurrences(texts: DataFrame, wanted: KeyFilter, policy: Policy) -> DataFrame:
+    """Counts ``n`` that add up to the number of documents with both a wanted ``entity`` and a ``term``.
+
+    A tally gives a pair's whole count on its first row. It names no more than ``min_support`` of the pair's wordings,
+    since these already prove its support.
+    """
     reader = _Reader(policy)
 
+    def tallied(held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        entities, wordings, lists = zip(*held)
+        sizes = list(map(len, lists))
+        columns = np.stack((np.repeat(entities, sizes), np.concatenate(lists), np.repeat(wordings, sizes)))
+        columns = columns[:, np.lexsort(columns[::-1])]
+        totals = np.diff(run_bounds(*columns[:2]))
+        columns = columns[:, run_bounds(*columns)[:-1]]
+        n_wordings = np.diff(run_bounds(*columns[:2]))
+        numbers = ranges(0, n_wordings)
+        columns = np.vstack((columns, np.repeat(totals, n_wordings) * (numbers == 0)))
+        proof = columns[:, numbers < max(policy.min_support, 1)]
+        return pa.record_batch(list(proof), ["entity", "term", "wording", "n"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
         for rows in text_slices(batches):
-            found = [(text, entities) for text in decoded(rows["text"]) if (entities := reader.entities(text))]
-            if not found:
-                continue
-            words = Words([text for text, _ in found])
-            (starts, ends), terms = words.places(), np.column_stack((words.hashes, reader.broader_terms(words)))
-            names, nearby = [], []
-            for number, (text, entities) in enumerate(found):
-                own = words.of_text(number)
-                free = _outside(starts[own], ends[own], entities)
-                free_terms, free_starts, windows = terms[own][free], starts[own][free], {}
-                for kind, start, end in entities:
-                    place = np.searchsorted(free_starts, start)
-                    window = free_terms[max(place - policy.window, 0) : place + policy.window]
-                    windows.setdefault(canonical(kind, text[start:end]), []).append(window)
-                names += [_hashed(name.encode()) for name in windows]
-                nearby += [np.unique(np.concatenate(parts)) for parts in windows.values()]
-            lists = as_lists(bounds_of(np.array([len(terms) for terms in nearby])), np.concatenate(nearby))
-            yield pa.record_batch({"entity": names, "wording": [_hashed(terms) for terms in nearby], "terms": lists})
-
-    return texts.select("text").mapInArrow(scan, "entity long, wording long, terms array<long>")
+            for wordings, terms in reader.mentions(decoded(rows["text"])):
+                entities = np.fromiter(wordings, np.int64)
+                accepted = entities[wanted.accepts(entities)].tolist()
+                if not accepted or not terms.size:
+                    continue
+                distinct = np.unique(terms)
+                for entity in accepted:
+                    held.append((entity, wordings[entity], distinct))
+                    n_held += len(distinct)
+                    if n_held >= _PAIRS_AT_A_TIME:
+                        yield tallied(held)
+                        held, n_held = [], 0
+        if held:
+            yield tallied(held)
+
+    return texts.select("text").mapInArrow(scan, "entity long, term long, wording long, n long")
 
 
 def _document_frequencies(texts: DataFrame, wanted: KeyFilter, policy: Policy) -> DataFrame:
