@@ -6,7 +6,8 @@ slice no longer depends on the incumbent that it began with.
 
 1. Every slice lists its *openers*, the few candidates that could be its first promotion, each with the
    incumbent that the slice would then end with.
-2. One short walk per model over these lists finds the incumbent that each slice really begins with.
+2. The openers stay in their slices, which are asked whom they would end with if they began with a given
+   incumbent, until the answers link up from a model's first slice to its last.
 3. Every slice is replayed from that incumbent.
 """
 
@@ -17,9 +18,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txscore.frames import local_table
 from txscore.operators.manifests import ARRIVAL_ORDER
 from txscore.operators.ordering import SLICE, in_slices, one_task_per_slice, running_sums
 from txscore.schema import ARCHIVED, PRODUCTION
@@ -46,9 +48,7 @@ def replay_promotions(nominees: DataFrame) -> DataFrame:
         f"{KEY_SCHEMA}, metric string, min_delta double, candidate_metric double, "
         f"metrics {METRICS_TYPE}, place bigint",
     )
-    beginnings = openers.groupBy("model_name").applyInArrow(_beginnings, f"{KEY_SCHEMA}, beginning {METRICS_TYPE}")
-    # Only the first model in a slice can have begun in an earlier one, so this is at most one row per slice.
-    inherited = F.broadcast(beginnings.where(F.col("beginning").isNotNull()))
+    inherited = F.broadcast(_beginnings(checkpoint(openers)))
     decisions = slices.join(inherited, SLICE_KEY, "left").groupBy(SLICE_KEY).applyInArrow(
         _decisions,
         f"{KEY_SCHEMA}, written_at bigint, manifest_id bigint, candidate_metric double, "
@@ -134,18 +134,44 @@ def _openers(candidates: pa.Table) -> pa.Table:
     )
 
 
-def _beginnings(openers: pa.Table) -> pa.Table:
-    """The incumbent's metrics at the start of each of a model's slices; null for the first."""
-    queue = _Queue(openers, (SLICE, "place"))
-    starts = np.unique(queue.table[SLICE].to_numpy(), return_index=True)[1]
-    beginnings, holder, next_holder = [], None, 0
-    for start in starts:
-        if next_holder is not None and next_holder < start:
-            holder = next_holder
-            next_holder = queue.first_to_beat(queue.metrics_at(holder), start)
-        beginnings.append(holder)
-    metrics = queue.table["metrics"].take(pa.array(beginnings, pa.int64()))
-    return queue.table.select(SLICE_KEY).take(starts).append_column("beginning", metrics)
+def _beginnings(openers: DataFrame) -> DataFrame:
+    """The incumbent's metrics at the start of each of a model's slices but the first.
+
+    Only the first model in a slice can have begun in an earlier one, so this is at most one row per slice. Every pass
+    asks the slices whose presumed beginning has changed, and settles at least one more slice of each model.
+    """
+    following = F.lead(SLICE).over(Window.partitionBy("model_name").orderBy(SLICE))
+    links = openers.select(SLICE_KEY).distinct().withColumn("following", following).dropna(subset="following")
+    links = sorted(links.collect(), key=lambda link: link[SLICE])
+    successors = {(model, number): (model, later) for model, number, later in links}
+
+    def as_table(incumbents: dict) -> DataFrame:
+        records = (dict(zip(SLICE_KEY, key), beginning=metrics) for key, metrics in incumbents.items())
+        return local_table(openers.sparkSession, records, f"{KEY_SCHEMA}, beginning {METRICS_TYPE}")
+
+    # An incumbent is known by the slice and place of the opener that led to it, since metrics may hold NaN.
+    beginnings, origins, answers, asked = {}, {}, {}, list(successors)
+    while asked:
+        questions = F.broadcast(as_table({key: beginnings.get(key) for key in asked}))
+        passing = one_task_per_slice(openers.join(questions, SLICE_KEY)).groupBy(SLICE_KEY)
+        passing = passing.applyInArrow(_first_passing, f"{KEY_SCHEMA}, place bigint, metrics {METRICS_TYPE}")
+        answers |= dict.fromkeys(asked) | {(row.model_name, row[SLICE]): row for row in passing.collect()}
+        before = dict(origins)
+        for key, successor in successors.items():
+            if answer := answers[key]:
+                origins[successor], beginnings[successor] = (key, answer.place), answer.metrics
+            else:
+                origins[successor], beginnings[successor] = origins.get(key), beginnings.get(key)
+        asked = [key for key in successors if origins.get(key) != before.get(key)]
+    return as_table(beginnings)
+
+
+def _first_passing(openers: pa.Table) -> pa.Table:
+    """The first of a slice's openers to beat the incumbent that it is presumed to begin with, if any does."""
+    queue = _Queue(openers, ("place",))
+    first = queue.first_to_beat(dict(openers["beginning"][0].as_py() or ()), 0)
+    chosen = pa.array([] if first is None else [first], pa.int64())
+    return queue.table.select([*SLICE_KEY, "place", "metrics"]).take(chosen)
 
 
 def _decisions(candidates: pa.Table) -> pa.Table:
