@@ -1,17 +1,48 @@
 """What a pass over the training rows may cost: work in the tasks, bytes moved and memory."""
 
 import gc
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txscore.models import growth
+from txscore.models.boosting import fit_boosted
 from txscore.models.growth import BoostingParams, GrowingTree
-from txscore.models.passes import CachedRows
+from txscore.models.passes import CachedRows, TrainingSet
 from txscore.models.trees import Forest, new_leaves
 from txscore.schema import FEATURES
 
 
+def noisy_training_set(spark, n_rows):
+    rows = spark.range(n_rows, numPartitions=8).withColumns({name: F.randn(99 * n) for n, name in enumerate(FEATURES)})
+    return TrainingSet.of(rows.withColumn("class_label", (F.col("v1") + F.randn(-99) > 1).cast("int")).checkpoint())
+
+
+@pytest.fixture(scope="module")
+def data(spark):
+    return noisy_training_set(spark, 96_000)
+
+
+@contextmanager
+def traffic(spark):
+    """The bytes that the jobs of a block have ``fetched`` and ``shuffled``, once it is left."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    status = context._jsc.sc()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, status.statusTracker().getJobIdsForTag(tag))
+    for stage in map(status.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        moved.update(fetched=stage.resultSize(), shuffled=stage.shuffleWriteBytes())
+
+
 def full_tree(random, depth, n_bins):
     nodes, splits = new_leaves(2 ** (depth + 1) - 1), np.arange(2**depth - 1)
     nodes["feature"][splits] = random.integers(len(FEATURES), size=len(splits))
@@ -44,3 +75,9 @@ def test_workers_do_not_search_their_modules_for_garbage_after_every_pass(spark)
     exempt = cached.sum(lambda batches: {0: np.array([float(gc.get_freeze_count()) for _ in batches])}, 1)
     cached.close()
     assert exempt[0] > 10_000
+
+
+def test_a_fit_fetches_trees_and_no_histograms(spark, data):
+    with traffic(spark) as moved:
+        fit_boosted(data, [BoostingParams("boosted_depth", 3, 7, 0.1)])
+    assert 0 < moved["fetched"] < 4e6
