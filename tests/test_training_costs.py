@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txscore.models import growth
+from txscore.models import boosting, growth, passes
 from txscore.models.boosting import fit_boosted
 from txscore.models.growth import BoostingParams, GrowingTree
 from txscore.models.passes import CachedRows, TrainingSet
@@ -81,3 +81,44 @@ def test_a_fit_fetches_trees_and_no_histograms(spark, data):
     with traffic(spark) as moved:
         fit_boosted(data, [BoostingParams("boosted_depth", 3, 7, 0.1)])
     assert 0 < moved["fetched"] < 4e6
+
+
+def test_the_trials_of_a_search_move_their_histograms_about_once(spark, data):
+    trials = [BoostingParams("boosted_depth", 6, 6, 0.05 * n) for n in range(1, 9)]
+    histograms, rows = 6 * 63 * len(FEATURES) * 64 * 16, data.n_rows * (len(FEATURES) + 13)
+    with traffic(spark) as moved, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+        fit_boosted(data, trials)
+    assert 0 < moved.total() < 1.2 * len(trials) * (histograms + rows)
+
+
+def test_slices_grow_slower_than_the_rows_until_every_core_has_one():
+    layouts = [boosting._layout(12 * 10**power, n_models=10, cores=12) for power in range(3, 8)]
+    assert layouts == [(1, 10), (2, 6), (4, 3), (12, 1), (12, 1)]
+
+
+def test_models_do_not_depend_on_slices_shares_or_merging(data, monkeypatch):
+    settings = [
+        BoostingParams("boosted_depth", 3, 2, 0.3, subsample=0.8, colsample_bytree=0.8),
+        BoostingParams("boosted_leaves", 1, 3, 0.2, num_leaves=5),
+    ]
+
+    def nodes(layout):
+        monkeypatch.setattr(boosting, "_layout", lambda *_: layout)
+        return np.concatenate([tree for model in fit_boosted(data, settings) for tree in model.trees])
+
+    whole = nodes((1, 1))
+    monkeypatch.setattr(passes, "FAN_IN", 4)
+    monkeypatch.setattr(passes, "NUMBERS_PER_REDUCER", 1)
+    assert np.array_equal(nodes((3, 2)), whole)
+
+
+def test_sums_that_travel_in_units_stay_exact(spark):
+    counts = np.array([0, 1, -1, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**32, 2**51 + 1, -(2**51) - 1])
+    arrays = {0: (counts + 1j * counts[::-1]) * growth.ERROR_UNIT, 1: np.zeros(3, complex)}
+    cached = CachedRows(spark.range(2, numPartitions=2))
+    totals = cached.reduce(
+        lambda batches: list(batches) and arrays, lambda _, total: total, {0: 10, 1: 3}, complex, growth.ERROR_UNIT
+    )
+    cached.close()
+    assert all(np.array_equal(np.frombuffer(totals[key], complex), 2 * array) for key, array in arrays.items())
