@@ -122,3 +122,17 @@ def test_sums_that_travel_in_units_stay_exact(spark):
     )
     cached.close()
     assert all(np.array_equal(np.frombuffer(totals[key], complex), 2 * array) for key, array in arrays.items())
+
+
+def test_a_task_receives_its_blocks_a_few_at_a_time(spark):
+    def batch_sizes(batches):
+        return {0: np.array([float(batch.num_rows) for batch in batches])}
+
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    cached = CachedRows(spark.range(40, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 1 << 20, "x")))
+    summed = cached.sum(batch_sizes, 40)[0]
+    reduced = np.frombuffer(cached.reduce(batch_sizes, lambda _, total: total, {0: 40})[0])
+    cached.close()
+    assert summed.sum() == reduced.sum() == 40
+    assert max(*summed, *reduced) <= 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
