@@ -9,12 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import random_txns, table
+from txscore.jobs.preprocess import preprocess
+from txscore.jobs.retrain import Retraining
+from txscore.jobs.workspace import Workspace
 from txscore.models import boosting, growth, passes
 from txscore.models.boosting import fit_boosted
 from txscore.models.growth import BoostingParams, GrowingTree
 from txscore.models.passes import CachedRows, TrainingSet
+from txscore.models.spaces import Range
 from txscore.models.trees import Forest, new_leaves
 from txscore.schema import FEATURES
+from txscore.settings import Settings, TrainSettings, TuneSettings
+
+DEEP_TREES = {"boosted_depth": {"n_estimators": Range(10, 10), "max_depth": Range(7, 7)}}
 
 
 def noisy_training_set(spark, n_rows):
@@ -136,3 +144,12 @@ def test_a_task_receives_its_blocks_a_few_at_a_time(spark):
     assert summed.sum() == reduced.sum() == 40
     assert max(*summed, *reduced) <= 5
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
+def test_a_retraining_fetches_no_histograms(spark, tmp_path):
+    workspace, families = Workspace(spark, str(tmp_path)), list(DEEP_TREES)
+    settings = Settings(tune=TuneSettings(families, n_trials=1, spaces=DEEP_TREES), train=TrainSettings(families))
+    preprocess(workspace, table(spark, "card_txns", random_txns(5000)))
+    with traffic(spark) as moved:
+        Retraining(workspace, settings).run(["tune", "train"])
+    assert 0 < moved["fetched"] < 6e6
