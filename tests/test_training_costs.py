@@ -17,6 +17,7 @@ from txscore.models import boosting, growth, passes
 from txscore.models.boosting import fit_boosted
 from txscore.models.growth import BoostingParams, GrowingTree
 from txscore.models.passes import CachedRows, TrainingSet
+from txscore.models.search import search
 from txscore.models.spaces import Range
 from txscore.models.trees import Forest, new_leaves
 from txscore.schema import FEATURES
@@ -153,3 +154,10 @@ def test_a_retraining_fetches_no_histograms(spark, tmp_path):
     with traffic(spark) as moved:
         Retraining(workspace, settings).run(["tune", "train"])
     assert 0 < moved["fetched"] < 6e6
+
+
+def test_a_search_fetches_no_histograms(spark, data):
+    with traffic(spark) as moved:
+        trials = search(data, table(spark, "card_txns", random_txns(50)), DEEP_TREES, n_trials=2, trials_per_wave=2)
+    assert len(trials) == 2
+    assert 0 < moved["fetched"] < 6e6
