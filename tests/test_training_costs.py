@@ -15,12 +15,13 @@ from txscore.jobs.retrain import Retraining
 from txscore.jobs.workspace import Workspace
 from txscore.models import boosting, growth, passes
 from txscore.models.boosting import fit_boosted
+from txscore.models.families import Recipe, fit_models
 from txscore.models.growth import BoostingParams, GrowingTree
 from txscore.models.passes import CachedRows, TrainingSet
 from txscore.models.search import search
 from txscore.models.spaces import Range
 from txscore.models.trees import Forest, new_leaves
-from txscore.schema import FEATURES
+from txscore.schema import FAMILIES, FEATURES
 from txscore.settings import Settings, TrainSettings, TuneSettings
 
 DEEP_TREES = {"boosted_depth": {"n_estimators": Range(10, 10), "max_depth": Range(7, 7)}}
@@ -161,3 +162,11 @@ def test_a_search_fetches_no_histograms(spark, data):
         trials = search(data, table(spark, "card_txns", random_txns(50)), DEEP_TREES, n_trials=2, trials_per_wave=2)
     assert len(trials) == 2
     assert 0 < moved["fetched"] < 6e6
+
+
+def test_fitting_all_families_together_fetches_no_histograms_and_restores_the_session(spark, data):
+    settings = spark.conf.getAll
+    with traffic(spark) as moved:
+        fit_models(data, [Recipe(family, {"n_estimators": 2}) for family in FAMILIES])
+    assert 0 < moved["fetched"] < 6e6
+    assert spark.conf.getAll == settings
