@@ -170,3 +170,10 @@ def test_fitting_all_families_together_fetches_no_histograms_and_restores_the_se
         fit_models(data, [Recipe(family, {"n_estimators": 2}) for family in FAMILIES])
     assert 0 < moved["fetched"] < 6e6
     assert spark.conf.getAll == settings
+
+
+def test_a_leaf_limited_fit_fetches_no_histograms(spark, data):
+    with traffic(spark) as moved:
+        (model,) = fit_boosted(data, [BoostingParams("boosted_leaves", 3, 6, 0.1, num_leaves=16)])
+    assert [len(tree) for tree in model.trees] == [31] * 3
+    assert 0 < moved["fetched"] < 4e6
