@@ -13,6 +13,7 @@ from txscore.models.growth import BoostingParams
 from txscore.models.passes import TrainingSet
 from txscore.operators.quartiles import box_statistics
 from txscore.operators.validation import usable_rows
+from txscore.sources.documents import read_documents, table_documents, write_documents
 from txscore.sources.snapshot import read_snapshot, write_snapshot
 
 
@@ -42,6 +43,11 @@ def test_splits_ranks_and_counts_survive_failed_tasks(spark, tmp_path, many_part
     assert write_snapshot(flaky, f"{tmp_path}/snapshot") == read_snapshot(spark, f"{tmp_path}/snapshot").count() == 400
 
 
+def test_documents_of_a_failed_task_are_counted_once(spark, tmp_path):
+    flaky = table_documents(failing_once(table(spark, "card_txns", random_txns(40)).coalesce(2)))
+    assert write_documents(flaky, str(tmp_path)) == read_documents(spark, str(tmp_path)).count() == 40
+
+
 def test_boosting_survives_losing_its_cached_rows(spark, monkeypatch):
     data = TrainingSet.of(usable_rows(table(spark, "card_txns", random_txns(600))))
     data = replace(data, rows=data.rows.repartition(2).checkpoint())

@@ -7,8 +7,11 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from tests.builders import INF, NAN, archive_of, archived, at, by_key, csv_text, random_txns, table, txn, values_of
+from tests.costs import work_done
 from tests.sql_check import assert_same_rows, run_sql
 from txscore.jobs.ingest import ingest, load_snapshot
 from txscore.jobs.workspace import Workspace
@@ -16,11 +19,13 @@ from txscore.operators.validation import delivery_verdicts
 from txscore.plans.ingestion import document_sink, ingest_to_store
 from txscore.plans.ingestion_sql import CSV_SCAN, INGEST_JOB
 from txscore.schema import CANONICAL_COLUMNS, CANONICAL_FIELDS, REQUIRED_COLUMNS, REQUIRED_FIELDS
+from txscore.session import settings_applied
 from txscore.settings import IngestSettings
 from txscore.sources import documents
 from txscore.sources.deliveries import from_lines
 from txscore.sources.snapshot import read_snapshot, write_snapshot
 from txscore.sources.stores import FolderStore, insert_documents
+from txscore.sources.tables import store_parquet
 
 
 def lines_under(folder):
@@ -53,6 +58,34 @@ def test_documents_are_strict_json_with_every_column(spark):
     assert document | {"booked_at": datetime.fromisoformat(document["booked_at"])} == row | {"v1": None, "v2": None}
 
 
+def test_documents_are_counted_without_being_read_again(spark, tmp_path):
+    stored = store_parquet(table(spark, "card_txns", random_txns(50)), f"{tmp_path}/transactions")
+    with work_done(spark) as work:
+        assert documents.write_documents(documents.table_documents(stored), f"{tmp_path}/documents") == 50
+    assert work["rows_read"] == 50
+
+
+def test_an_export_counts_repeated_and_empty_rows_and_replaces_the_last(spark, tmp_path, caplog):
+    odd = [txn(1), txn(1), txn(2, None, amount=NAN, model_name="two\nlines\r"), {"id": 3}]
+    for rows in (odd, []):
+        store_parquet(table(spark, "card_txns", rows), f"{tmp_path}/card_txns.parquet")
+        with caplog.at_level(logging.INFO, "txscore"):
+            exported = document_sink(spark, str(tmp_path), str(tmp_path))
+        assert f"exported {len(rows)} documents" in caplog.text
+        assert values_of(exported, "id", "model_name") == [(row["id"], row.get("model_name")) for row in rows]
+    assert documents.write_documents(documents.table_documents(table(spark, "card_txns", [])), f"{tmp_path}/none") == 0
+
+
+def test_an_export_follows_the_sessions_settings_and_leaves_it_fit_for_mllib(spark, tmp_path):
+    transactions = table(spark, "card_txns", random_txns(50))
+    with settings_applied(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        documents.write_documents(documents.table_documents(transactions.coalesce(1)), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 5
+    vectors = VectorAssembler(inputCols=["v1"], outputCol="features").transform(transactions)
+    model = LogisticRegression(labelCol="class_label", maxIter=1).fit(vectors)
+    assert len(model.transform(vectors.repartition(2)).select("prediction").collect()) == 50
+
+
 def test_a_store_is_dropped_once_and_receives_bounded_batches(spark, tmp_path):
     class FolderCollection:
         def drop(self):

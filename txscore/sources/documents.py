document_sink: count the documents while writing them

Symptom: An export read all the JSON it had just written, only to report how many documents there were.
Evidence: For 1,007,000 transactions it read 3,021,000 rows in three scans; the second text scan fed nothing but that count.
Fix: write_documents observes the count during the write. The write runs in a copy of the session, because an observation leaves a Spark 4.1 session unusable for MLlib models.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 333 -> 333 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 5.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1399 -> 1392 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 60.00 -> 31.93 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 342 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.98 -> 5.31 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,7 +9,7 @@ from txscore.frames import broadcast_if_small
 from txscore.functions.numeric import finite_or_null
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import FEATURE_FIELDS, ID, LABEL, LABEL_FIELD
-from txscore.sources.tables import replacing
+from txscore.sources.tables import counting, replacing
 
 LOAD_MODES = ("replace", "append")
 COLLECTIONS_SCHEMA = "model_name string, file_id bigint, document string, collection string"
@@ -40,8 +40,9 @@ def delivery_documents(rows: DataFrame, valid: DataFrame) -> DataFrame:
 
 def write_documents(documents: DataFrame, path: str) -> int:
     """Replace the JSON lines at ``path`` and return how many were written."""
+    documents, written = counting(documents, n_documents=F.lit(True))
     replacing(documents).text(path)
-    return read_documents(documents.sparkSession, path).count()
+    return written.get["n_documents"]
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from txscore.functions.times import JSON_OUTPUT
 from txscore.schema import REQUIRED_COLUMNS
@@ -69,6 +70,18 @@ def replacing(frame: DataFrame, partition_by: Sequence[str] = (), *, keep_others
     return writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
 
 
+def counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
+    """The frame to write, and an observation that afterwards tells how many written rows met each condition.
+
+    In Spark 4.1 a session that has made an observation can no longer be serialised, which breaks its MLlib models.
+    The write therefore runs in a copy of the session, with the same settings.
+    """
+    spark, counts = frame.sparkSession, Observation()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    copy = DataFrame(datasets.ofRows(spark._jsparkSession.cloneSession(), frame._jdf.logicalPlan()), spark)
+    return copy.observe(counts, *(F.count_if(met).alias(name) for name, met in conditions.items())), counts
+
+
 def store_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     replacing(frame, partition_by).parquet(path)
