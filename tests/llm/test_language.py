@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -38,6 +39,25 @@ def test_ngram_counts_match_those_of_the_padded_words():
         assert sorted(counts[bounds[number] : bounds[number + 1]]) == sorted(grams.values())
 
 
+@pytest.mark.parametrize("longest", [1, 2, 3, 6])
+def test_a_texts_ngrams_do_not_depend_on_its_neighbours(longest):
+    texts = ["", "a", "a", "1", "", "a\0a", "İ漢😀é  b", " a.", "?"]
+    bounds, features, counts = count_ngrams(texts, longest)
+    for text, first, last in zip(texts, bounds, bounds[1:]):
+        alone = count_ngrams([text], longest)
+        assert np.array_equal(features[first:last], alone.features) and np.array_equal(counts[first:last], alone.values)
+        assert (last > first) == any(map(str.isalpha, text))
+
+
+def test_counting_ngrams_makes_few_copies_of_a_text():
+    text = prose(1, 50_000)
+    tracemalloc.start()
+    count_ngrams([text], 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40 * len(text)
+
+
 def test_new_texts_of_any_length_are_identified_and_kept(spark, model):
     cases = [(lang, prose(1000 + n, n, letters)) for lang, letters in ALPHABETS for n in (3, 40, 60_000)]
     found = identify_languages(corpus(spark, enumerate(text for _, text in cases)), model).orderBy("doc_id").collect()

op7: count character n-grams with fewer copies and smaller sorts

Symptom: Language identification spent most of its Python time counting n-grams.
Evidence: In a profile, count_ngrams dominated: it rolled, filtered and copied whole arrays for every n-gram length, then sorted the keys of all texts together.
Fix: Hash in place, mark the places without an n-gram instead of filtering them out, and sort each text's features on their own. Features and counts are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 537 -> 360 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.43 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3861 -> 1895 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.32 -> 24.31 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 282 -> 202 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.72 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,7 @@ from txscore.llm.words import folded_characters
 
 FEATURE_BITS = 16
 N_FEATURES = 1 << FEATURE_BITS
+NO_NGRAM = N_FEATURES
 # Knuth's multiplicative hashing constant for 32 bits.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -41,28 +42,41 @@ class Vectors(NamedTuple):
         return products.clip(0, 1)
 
 
-def count_ngrams(texts: Sequence[str], longest: int) -> Vectors:
-    """The counts of all n-grams of up to ``longest`` characters, for fewer than 2^16 texts.
+def hash_ngrams(texts: Sequence[str], longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all n-grams of up to ``longest`` characters, and the bounds of each text among them.
 
-    Letters are taken in lower case, and whatever stands between words as one gap. A text without letters has none.
+    Letters are taken in lower case, and whatever stands between words as one gap. Each character has a place for
+    every length, which holds ``NO_NGRAM`` if no such n-gram ends there. Every text has at least one of those.
     """
     codes, bounds = folded_characters(texts, "L")
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(bounds))
+    is_letter, hashes = codes != 0, codes * _MULTIPLIER
+    by_length = [_features(hashes, is_letter)]
     # An n-gram is named by where it ends: at a letter, or at the gap just behind one. It never crosses a gap.
-    ends = np.flatnonzero(codes | np.roll(codes, 1))
-    codes, rows = codes[ends], rows[ends]
-    hashes = codes * _MULTIPLIER
-    keys, whole = [(rows | hashes >> 32 - FEATURE_BITS)[codes != 0]], np.ones(len(codes), bool)
+    whole = is_letter | np.roll(is_letter, 1)
     for back in range(1, longest):
-        earlier = np.roll(codes, back)
-        hashes = ((hashes ^ hashes >> 15) + earlier + np.uint32(back << 24)) * _MULTIPLIER
-        keys.append((rows | hashes >> 32 - FEATURE_BITS)[whole])
-        whole &= earlier != 0
-    keys = np.sort(np.concatenate(keys))
-    runs = run_bounds(keys)
-    distinct = keys[runs[:-1]].astype(np.int64)
-    row_bounds = np.searchsorted(distinct, np.arange(len(texts) + 1) << FEATURE_BITS)
-    return Vectors(row_bounds, distinct & N_FEATURES - 1, np.diff(runs))
+        hashes ^= hashes >> 15
+        hashes[back:] += codes[:-back]
+        hashes += np.uint32(back << 24)
+        hashes *= _MULTIPLIER
+        by_length.append(_features(hashes, whole))
+        whole &= np.roll(is_letter, back)
+    return np.column_stack(by_length).ravel(), bounds * len(by_length)
+
+
+def _features(hashes: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> 32 - FEATURE_BITS, ~whole * np.uint32(NO_NGRAM))
+
+
+def count_ngrams(texts: Sequence[str], longest: int) -> Vectors:
+    """The counts of all n-grams of up to ``longest`` characters. A text without letters has none."""
+    features, bounds = hash_ngrams(texts, longest)
+    for first, last in pairwise(bounds.tolist()):
+        features[first:last].sort()
+    # Each text now ends with NO_NGRAM, so no run of a feature reaches into the next text.
+    runs = run_bounds(features)
+    is_ngram = features[runs[:-1]] != NO_NGRAM
+    starts = runs[:-1][is_ngram]
+    return Vectors(np.searchsorted(starts, bounds), features[starts].astype(np.int64), np.diff(runs)[is_ngram])
 
 
 def spherical_k_means(vectors: Vectors, k: int, min_members: int = 5, max_rounds: int = 20) -> np.ndarray:
