@@ -85,6 +85,20 @@ def test_partitioning_does_not_change_the_model(spark, training, model):
     np.testing.assert_allclose(other.centroids, model.centroids, atol=1e-6)
 
 
+def test_a_fit_scans_the_texts_four_times(spark, training):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = labelled(spark, training).select("text", "lang")
+    rows = rows.repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    fit_languages(rows.mapInArrow(counted, rows.schema), sample_rows=50)
+    assert n_read.value == 4 * len(training)
+
+
 def test_empty_tables(spark, model):
     judged = identify_languages(corpus(spark, [(1, "text")]), fit_languages(labelled(spark, [])))
     assert tuples(judged, "lang_pred", "rejected") == [("und", True)]

op7: count languages and draw their samples from one scan

Symptom: fit_languages decoded every text once to count the languages, and again to hash it for the sample.
Evidence: On 0.51 GB those two scans took 3.9 and 3.8 task seconds, though a language and a hash per row serve both.
Fix: Keep those two narrow columns from one scan, and take the counts and the sample keys from them.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 537 -> 360 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.43 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3861 -> 1895 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 36.32 -> 24.31 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 282 -> 202 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.72 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,7 +18,7 @@ from txscore.frames import local_table, spread
 from txscore.llm.arrays import as_lists, bounds_of, decoded, flat, list_sizes, text_slices
 from txscore.llm.corpus import Steps, text_key
 from txscore.llm.ngram_vectors import FEATURE_BITS, N_FEATURES, Vectors, count_ngrams, spherical_k_means
-from txscore.sources.scratch import materialize
+from txscore.sources.scratch import checkpoint, materialize
 
 UNDETERMINED = "und"
 # The model is broadcast. With four centroids each, this allows 256 languages.
@@ -62,7 +62,9 @@ def fit_languages(
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = spread(rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
     most = MAX_MODEL_BYTES // (4 * N_FEATURES * centroids_per_language)
-    counts = dict(rows.groupBy("lang").count().limit(most + 1).collect())
+    # One scan of the texts serves both to count each language and to draw its sample.
+    keys = checkpoint(rows.select("lang", text_key().alias("key")))
+    counts = dict(keys.groupBy("lang").count().limit(most + 1).collect())
     if len(counts) > most:
         raise ValueError(f"a model has room for {most} languages with {centroids_per_language} centroids each")
     languages = tuple(sorted(counts))
@@ -72,7 +74,8 @@ def fit_languages(
 
     frequencies = _document_shares(rows, longest_ngram) / max(len(languages), 1)
     idf = 1 - np.log(frequencies + 1 / (sum(counts.values()) + 1))
-    centroids, owners = _cluster(rows, idf, centroids_per_language, sample_rows, longest_ngram)
+    drawn = smallest_keys(keys.join(F.broadcast(numbered), "lang"), sample_rows)
+    centroids, owners = _cluster(rows, drawn, idf, centroids_per_language, longest_ngram)
     model = LanguageModel(longest_ngram, languages, idf, centroids, owners)
     return replace(model, typical_cosines=_typical_cosines(rows, model))
 
@@ -142,11 +145,10 @@ def smallest_keys(keyed: DataFrame, n_keys: int) -> DataFrame:
 
 
 def _cluster(
-    rows: DataFrame, idf: np.ndarray, k: int, sample_rows: int, longest_ngram: int
+    rows: DataFrame, drawn: DataFrame, idf: np.ndarray, k: int, longest_ngram: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The centroids, and the language number of each. The sample is drawn on hashes, so only its texts are shuffled."""
     keyed = rows.select("number", "text", text_key().alias("key"))
-    drawn = smallest_keys(keyed, sample_rows)
     # At most sample_rows keys for each of a bounded number of languages.
     sample = keyed.join(F.broadcast(drawn), ["number", "key"])
 
