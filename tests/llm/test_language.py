@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import corpus, prose, stored, table, tuples
-from txscore.llm.language import fit_languages, identify_languages, smallest_keys
+from txscore.llm.language import LanguageModel, drop_rejected, fit_languages, identify_languages, smallest_keys
 from txscore.llm.ngram_vectors import count_ngrams
 from txscore.llm.queries import document_languages
 
@@ -113,6 +113,35 @@ def test_query_is_accurate_on_held_out_documents(spark, tables):
     assert np.mean([row.rejected for row in found]) < 0.01
 
 
+def test_query_measures_each_text_once_and_judges_odd_rows_as_a_plain_fit_does(spark, training, tmp_path, monkeypatch):
+    odd = [("", "bb"), ("42", "und"), ("abc", "und"), (None, None), (prose(1, 99, "αβγ"), None), (prose(2, 99), "aa")]
+    rows = [(number % 300 or None, *row) for number, row in enumerate(training + odd)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    documents = documents.selectExpr("*", "crc32(string(doc_id)) % 4 = 2 AS held_out")
+    plain = identify_languages(documents, fit_languages(documents.where("NOT held_out"))).drop("text", "lang")
+    expected, n_measured, nearest = tuples(plain), spark.sparkContext.accumulator(0), LanguageModel.nearest
+
+    def counted(model, texts):
+        n_measured.add(len(texts))
+        return nearest(model, texts)
+
+    monkeypatch.setattr(LanguageModel, "nearest", counted)
+    assert tuples(document_languages(spark, str(tmp_path))) == expected
+    assert n_measured.value == len(rows)
+
+
+def test_query_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert document_languages(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("judge", [identify_languages, drop_rejected])
+def test_a_verdict_calls_python_once(spark, model, judge, capsys):
+    judge(corpus(spark, [(1, "text")]), model).explain()
+    assert capsys.readouterr().out.count("<lambda>(") == 1
+
+
 def test_the_sample_is_each_languages_smallest_distinct_keys(spark):
     spread_out = np.random.default_rng(0).integers(-(2**63), 2**63, 3000).tolist()
     keys = [spread_out + [min(spread_out)] * 1000, [2**63 - 1, 0, -(2**63)], list(range(200))]

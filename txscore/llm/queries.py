@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txscore.frames import spread
 from txscore.llm.decontamination import find_leaks
 from txscore.llm.identifiers import KINDS
-from txscore.llm.language import fit_languages, identify_languages
+from txscore.llm.language import NEAREST, calibrated, fit_languages, identify_languages, measure_texts, training_label
 from txscore.llm.licences import label_licences
 from txscore.llm.line_dedup import remove_repeated_lines
 from txscore.llm.near_duplicates import near_duplicate_classes
@@ -21,7 +21,7 @@ from txscore.llm.repeats import remove_repeated_passages
 from txscore.llm.sanitisation import find_personal_data
 from txscore.llm.tokens import token_pieces
 from txscore.llm.warc import page_chunks, read_archives, resolve_payloads, write_archives
-from txscore.sources.scratch import new_folder
+from txscore.sources.scratch import materialize, new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
@@ -90,8 +90,12 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's language, by a model that never saw the held-out quarter."""
     documents = read_corpus_table(spark, tables, "documents")
     documents = documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
-    model = fit_languages(documents.where(~F.col("held_out")))
-    return identify_languages(spread(documents.select("doc_id", "held_out", "text")), model).drop("text")
+    model = fit_languages(documents.where(~F.col("held_out")), calibrate=False)
+    # Calibration and the verdicts need the same cosines, so every text is measured once for both.
+    texts = spread(documents.select("doc_id", "held_out", "text", training_label().alias("lang")))
+    measured = materialize(measure_texts(texts, model))
+    model = calibrated(model, measured.where(~F.col("held_out")))
+    return identify_languages(measured, model, nearest=F.col(NEAREST)).drop("lang", NEAREST)
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
