@@ -2,16 +2,19 @@
 
 import pytest
 
-from tests.builders import csv_text, logged, random_txns, table, values_of, version
+from tests.builders import csv_text, logged, random_txns, table, txn, values_of, version
 from tests.costs import work_done
 from txscore import frames
 from txscore.jobs.ingest import ingest, load_snapshot
+from txscore.jobs.preprocess import load_side, preprocess
 from txscore.jobs.register import register
 from txscore.jobs.retrain import Retraining
+from txscore.jobs.tune import tune
 from txscore.jobs.workspace import Workspace
+from txscore.operators.sampling import issue_tickets, tuning_roles
 from txscore.schema import REQUIRED_COLUMNS
 from txscore.settings import IngestSettings, RegisterSettings, Settings, TrainSettings, TuneSettings
-from txscore.sources.tables import read_as
+from txscore.sources.tables import read_as, store_parquet
 
 ONE_TRIAL = TuneSettings(["logistic"], n_trials=1)
 
@@ -56,3 +59,15 @@ def test_each_snapshot_reads_only_the_deliveries_of_its_layout(spark, tmp_path):
         ingest(workspace, IngestSettings([f"{tmp_path}/landing"]))
     assert load_snapshot(workspace).count() == 1000
     assert 0 < work["rows_read"] < 4100, "headers, parsing, verdicts, and both snapshots together"
+
+
+def test_copies_are_looked_for_once_and_still_drawn_one_by_one(spark, tmp_path):
+    workspace, rows = Workspace(spark, str(tmp_path)), [*random_txns(30_000), *[txn(1)] * 40, *[txn(None, 1)] * 40]
+    transactions = store_parquet(table(spark, "card_txns", rows).coalesce(1), f"{tmp_path}/input")
+    with work_done(spark) as work:
+        preprocess(workspace, transactions)
+        tune(workspace, "a", ONE_TRIAL)
+    train_rows = issue_tickets(load_side(workspace, "train"), ONE_TRIAL.seed)
+    expected, shown = tuning_roles(train_rows).where("side <> 'train_only'"), ("ticket", "id", "side")
+    assert values_of(spark.read.parquet(workspace.path("tune", "rows")), *shown) == values_of(expected, *shown)
+    assert 0 < work["rows_shuffled"] < 1.5 * len(rows)
