@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import csv_text, logged, random_txns, table, txn, values_of, version
+from tests.builders import NAN, csv_text, logged, random_txns, table, txn, values_of, version
 from tests.costs import work_done
 from txscore import frames
 from txscore.jobs.ingest import ingest, load_snapshot
@@ -71,3 +71,16 @@ def test_copies_are_looked_for_once_and_still_drawn_one_by_one(spark, tmp_path):
     expected, shown = tuning_roles(train_rows).where("side <> 'train_only'"), ("ticket", "id", "side")
     assert values_of(spark.read.parquet(workspace.path("tune", "rows")), *shown) == values_of(expected, *shown)
     assert 0 < work["rows_shuffled"] < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize(("n_usable", "n_unusable"), [(200, 3), (0, 3), (0, 0)])
+def test_preprocess_counts_its_output_without_reading_it(spark, tmp_path, n_usable, n_unusable):
+    rows = [*random_txns(200)[:n_usable], *[txn(None, None, v1=NAN)] * n_unusable]
+    transactions = store_parquet(table(spark, "card_txns", rows), f"{tmp_path}/input")
+    workspace = Workspace(spark, f"{tmp_path}/work")
+    with work_done(spark) as work:
+        preprocess(workspace, transactions)
+    sizes = {f"{side}_rows": load_side(workspace, side).count() for side in ("train", "test")}
+    assert sum(sizes.values()) == n_usable
+    assert workspace.summary("preprocess") == sizes | {"quarantined_rows": n_unusable}
+    assert work["rows_read"] <= 2 * len(rows)
