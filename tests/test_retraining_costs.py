@@ -84,3 +84,10 @@ def test_preprocess_counts_its_output_without_reading_it(spark, tmp_path, n_usab
     assert sum(sizes.values()) == n_usable
     assert workspace.summary("preprocess") == sizes | {"quarantined_rows": n_unusable}
     assert work["rows_read"] <= 2 * len(rows)
+
+
+def test_finished_stages_are_checked_in_one_listing(spark, trained):
+    with work_done(spark) as work:
+        results = trained.run(["preprocess", "tune", "train"])
+    assert [result.action for result in results] == ["skipped"] * 3
+    assert 0 < work["jobs"] <= 2

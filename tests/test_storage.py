@@ -61,6 +61,16 @@ def test_fingerprints_follow_the_files(spark, tmp_path):
     assert files.fingerprint(spark, str(tmp_path)) != before
 
 
+def test_fingerprints_taken_together_equal_those_taken_alone(spark, tmp_path):
+    root = tmp_path / "train/é [1]+%20"
+    for name in ("train/tune/a", "train/side=b/c", "tune/a", "hidden/_SUCCESS", "a+b c/d", "file", "unasked/a"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(name)
+    for names in (["train", "tune", "hidden", "a+b c", "file", "absent"], ["hidden"], ["absent"]):
+        alone = {name: files.fingerprint(spark, f"{root}/{name}") for name in names}
+        assert files.fingerprints(spark, f"{root}/", names) == alone
+
+
 def test_intermediate_tables_live_in_the_shared_checkpoint_folder(spark):
     stored = scratch.materialize(numbers(spark, 1))
     assert all(Path(spark.conf.get("spark.checkpoint.dir")).name in path for path in stored.inputFiles())
